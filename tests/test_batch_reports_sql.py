@@ -1,0 +1,27 @@
+"""Each batch report equals its reference SQL, run by DuckDB over the same table."""
+
+from __future__ import annotations
+
+import duckdb
+import pytest
+
+from fleetpulse.plans import batch
+from fleetpulse.plans.batch_sql import BATCH_REPORT_SQL
+from tests.conftest import normalized_rows
+
+
+@pytest.fixture(scope="module")
+def duck(sf001):
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW delivery_orders AS SELECT * FROM read_parquet('{sf001}/delivery_orders.parquet')")
+    yield con
+    con.close()
+
+
+@pytest.mark.parametrize("name", sorted(BATCH_REPORT_SQL))
+def test_report_matches_sql(spark, sf001, duck, name):
+    got = getattr(batch, name)(spark, sf001)
+    expected = duck.execute(BATCH_REPORT_SQL[name]).fetchall()
+    assert len(got.columns) == len(duck.description)
+    assert [c for c in got.columns] == [d[0] for d in duck.description]
+    assert normalized_rows(got.collect()) == normalized_rows(expected)
