@@ -166,8 +166,9 @@ DURATION_BY_FACTOR_SQL = (
 
 FACTOR_SPREAD_RANKING_SQL = (
     f"WITH s AS ({DURATION_BY_FACTOR_SQL}), f AS (SELECT factor, CAST(count(*) AS BIGINT) AS levels, "
-    "arg_min(level, (-avg_min, level IS NULL, level)) AS slowest_level, "
-    "arg_min(level, (avg_min, level IS NULL, level)) AS fastest_level, "
+    # The level is wrapped in a struct so that a null level can be the answer.
+    "arg_min({'l': level}, (-avg_min, level IS NULL, level)).l AS slowest_level, "
+    "arg_min({'l': level}, (avg_min, level IS NULL, level)).l AS fastest_level, "
     "CAST(round(max(CAST(avg_min AS DECIMAL(20,2))) - min(CAST(avg_min AS DECIMAL(20,2))), 2) AS DOUBLE) AS spread "
     "FROM s GROUP BY factor) SELECT *, CAST(row_number() OVER (ORDER BY spread DESC, factor) AS INT) AS rank "
     "FROM f ORDER BY rank"
