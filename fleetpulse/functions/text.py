@@ -27,11 +27,11 @@ def strip_spaces(c: Column) -> Column:
 
 
 def clock_hour(c: Column) -> Column:
-    return F.regexp_extract(c, _CLOCK_PATTERN, 1).cast("int")
+    return F.regexp_extract(c, _CLOCK_PATTERN, 1).try_cast("int")
 
 
 def clock_minute(c: Column) -> Column:
-    return F.regexp_extract(c, _CLOCK_PATTERN, 2).cast("int")
+    return F.regexp_extract(c, _CLOCK_PATTERN, 2).try_cast("int")
 
 
 def is_clock_time(c: Column) -> Column:

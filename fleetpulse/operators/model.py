@@ -32,9 +32,10 @@ def fit_delivery_time_model(train: DataFrame) -> tuple[PipelineModel, float]:
     """Fit the model on training orders; returns it with the rating fill value."""
     rating_fill = train.agg(F.avg("rating")).first()[0]
     rating_fill = float(rating_fill) if rating_fill is not None else 0.0
-    indexers = [
-        StringIndexer(inputCol=c, outputCol=f"{c}_index", handleInvalid="keep") for c in CATEGORIES
-    ]
+    # One indexer over all categories fits every vocabulary in a single pass.
+    indexer = StringIndexer(
+        inputCols=list(CATEGORIES), outputCols=[f"{c}_index" for c in CATEGORIES], handleInvalid="keep"
+    )
     encoder = OneHotEncoder(
         inputCols=[f"{c}_index" for c in CATEGORIES],
         outputCols=[f"{c}_onehot" for c in CATEGORIES],
@@ -44,7 +45,7 @@ def fit_delivery_time_model(train: DataFrame) -> tuple[PipelineModel, float]:
         inputCols=[f"{c}_onehot" for c in CATEGORIES] + ["rating_value"], outputCol="features"
     )
     regression = LinearRegression(labelCol=LABEL, featuresCol="features", regParam=0.0)
-    pipeline = Pipeline(stages=[*indexers, encoder, assembler, regression])
+    pipeline = Pipeline(stages=[indexer, encoder, assembler, regression])
     return pipeline.fit(model_features(train, rating_fill)), rating_fill
 
 
