@@ -222,7 +222,7 @@ def duration_distribution(df: DataFrame, exact: bool = False) -> DataFrame:
     """
     x = F.col(MEASURE)
     if exact:
-        quantiles = [nearest_rank_quantile(x, q).alias(name) for q, name in zip(QUANTILES, QUANTILE_NAMES)]
+        quantiles = [nearest_rank_quantile(MEASURE, q).alias(name) for q, name in zip(QUANTILES, QUANTILE_NAMES)]
     else:
         sketch = F.percentile_approx(x, list(QUANTILES), SKETCH_ACCURACY)
         quantiles = [sketch.getItem(i).alias(name) for i, name in enumerate(QUANTILE_NAMES)]
@@ -245,15 +245,13 @@ def duration_distribution(df: DataFrame, exact: bool = False) -> DataFrame:
     )
 
 
-def nearest_rank_quantile(c: Column, q: float) -> Column:
-    """Aggregate: the smallest value with at least ``q * n`` values at or below it.
+def nearest_rank_quantile(column: str, q: float) -> Column:
+    """Aggregate: the smallest value of ``column`` with at least ``q * n`` values at or below it.
 
     Spark's ``percentile_disc`` keeps a value-to-count map per task, so its
     state is bounded by the number of distinct delivery times, not by rows.
     """
-    return F.percentile_disc(c, F.lit(q)) if hasattr(F, "percentile_disc") else F.expr(
-        f"percentile_disc({q}) WITHIN GROUP (ORDER BY {MEASURE})"
-    )
+    return F.expr(f"percentile_disc({float(q)!r}) WITHIN GROUP (ORDER BY `{column}`)")
 
 
 def with_p90(df: DataFrame, q: float = 0.9) -> DataFrame:
@@ -262,7 +260,7 @@ def with_p90(df: DataFrame, q: float = 0.9) -> DataFrame:
     The threshold is one aggregated row, joined by broadcast: its size is fixed
     at one row whatever the input size, and it never passes through the driver.
     """
-    threshold = df.agg(nearest_rank_quantile(F.col(MEASURE), q).cast("double").alias("p90"))
+    threshold = df.agg(nearest_rank_quantile(MEASURE, q).cast("double").alias("p90"))
     return df.crossJoin(F.broadcast(threshold))
 
 
