@@ -11,8 +11,6 @@ from fleetpulse.functions.numbers import (
     half_up_round,
 )
 from fleetpulse.functions.text import (
-    clock_hour,
-    clock_minute,
     duration_minutes,
     is_clock_time,
     missing_to_null,
@@ -22,8 +20,6 @@ from fleetpulse.functions.text import (
 )
 
 __all__ = [
-    "clock_hour",
-    "clock_minute",
     "duration_minutes",
     "exact_sum",
     "half_up_mean",

@@ -9,12 +9,18 @@ from pyspark.sql import functions as F
 
 from fleetpulse.schema import MISSING_TOKENS
 
-# Hour and minute of one or two digits each, nothing else around them.
-_CLOCK_PATTERN = r"^([0-9]{1,2}):([0-9]{1,2})$"
+# Hour and minute of one or two digits each, nothing else around them, and a
+# real time of day: hour 0-23, minute 0-59.
+_VALID_CLOCK = r"^([01]?[0-9]|2[0-3]):[0-5]?[0-9]$"
 
 # Every "(min)" marker and the white space right after it.
 _MINUTES_MARKER = r"\(min\)\s*"
 
+# Exact decimal type a duration is read through: text that is not a finite
+# number (NaN, Infinity, words) does not parse, so one cast both reads and
+# validates the value.
+_DURATION_DECIMAL = "decimal(38,10)"
+
 
 def missing_to_null(c: Column, tokens: Iterable[str] = MISSING_TOKENS) -> Column:
     """Null where the text equals a missing-value token exactly, else the text."""
@@ -26,26 +32,20 @@ def strip_spaces(c: Column) -> Column:
     return F.trim(c)
 
 
-def clock_hour(c: Column) -> Column:
-    return F.regexp_extract(c, _CLOCK_PATTERN, 1).try_cast("int")
-
-
-def clock_minute(c: Column) -> Column:
-    return F.regexp_extract(c, _CLOCK_PATTERN, 2).try_cast("int")
-
-
 def is_clock_time(c: Column) -> Column:
     """True iff the text is H:M with one or two digits each, hour 0-23, minute 0-59.
 
-    Null input gives false, so the result can be used directly as a filter.
+    One regular expression decides it; null input gives false, so the result
+    can be used directly as a filter.
     """
-    shaped = F.coalesce(c.rlike(_CLOCK_PATTERN), F.lit(False))
-    return shaped & (clock_hour(c) <= 23) & (clock_minute(c) <= 59)
+    return F.coalesce(c.rlike(_VALID_CLOCK), F.lit(False))
 
 
 def normalized_clock(c: Column) -> Column:
     """Rewrite a valid H:M clock time as HH:mm:ss (``9:5`` gives ``09:05:00``)."""
-    return F.format_string("%02d:%02d:00", clock_hour(c), clock_minute(c))
+    hour = F.lpad(F.substring_index(c, ":", 1), 2, "0")
+    minute = F.lpad(F.substring_index(c, ":", -1), 2, "0")
+    return F.concat(hour, F.lit(":"), minute, F.lit(":00"))
 
 
 def duration_minutes(c: Column, strict: bool = False) -> Column:
@@ -59,8 +59,7 @@ def duration_minutes(c: Column, strict: bool = False) -> Column:
     text = F.regexp_replace(F.regexp_replace(c, _MINUTES_MARKER, ""), r"^\s+|\s+$", "")
     if strict:
         return text.cast("double")
-    value = text.try_cast("double")
-    return F.when(~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))), value)
+    return text.try_cast(_DURATION_DECIMAL).cast("double")
 
 
 def utc_seconds_timestamp(c: Column) -> Column:

@@ -77,11 +77,12 @@ def parse_order_date(df: DataFrame, strict: bool = True) -> DataFrame:
     """
     parsed = F.try_to_date(F.col("order_date"), DATE_PATTERN)
     if strict:
-        checked = F.when(
-            parsed.isNull() & F.col("order_date").isNotNull(),
+        # The error branch is reached only when the parse gave null for text.
+        failure = F.when(
+            F.col("order_date").isNotNull(),
             F.raise_error(F.concat(F.lit("invalid order_date: "), F.col("order_date"))),
-        ).otherwise(parsed)
-        return df.withColumn("order_date", checked.cast("date"))
+        ).cast("date")
+        return df.withColumn("order_date", F.coalesce(parsed, failure))
     return df.withColumn("order_date", parsed).where(F.col("order_date").isNotNull())
 
 

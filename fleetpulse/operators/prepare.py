@@ -37,8 +37,8 @@ def trim_dimensions(df: DataFrame, columns: Sequence[str] = REPORT_DIMENSIONS) -
 
 
 def positive_duration(c: Column) -> Column:
-    """The batch rule: a known duration above zero."""
-    return c.isNotNull() & (c > 0)
+    """The batch rule: a known duration above zero (false, never null, otherwise)."""
+    return F.coalesce(c > 0, F.lit(False))
 
 
 def filter_positive_duration(df: DataFrame) -> DataFrame:
