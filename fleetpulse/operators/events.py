@@ -85,10 +85,15 @@ def is_json_object(value: Column) -> Column:
 
 
 def decode_events(messages: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
-    """Message bytes to the ten event strings; numbers come back as their text."""
-    event = decoded_struct(F.col("value"))
-    return messages.select(
-        *keep, *[event.getField(src).alias(name) for src, name in DECODED_EVENT_FIELDS]
+    """Message bytes to the ten event strings; numbers come back as their text.
+
+    The value is parsed once into a struct column and then expanded; the
+    optimiser keeps the two projections apart rather than repeat the parse
+    for every field.
+    """
+    parsed = messages.select(*keep, decoded_struct(F.col("value")).alias("_event"))
+    return parsed.select(
+        *keep, *[F.col("_event").getField(src).alias(name) for src, name in DECODED_EVENT_FIELDS]
     )
 
 

@@ -26,7 +26,6 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from fleetpulse.functions import duration_minutes, exact_sum, half_up_mean, strip_spaces
-from fleetpulse.operators.events import decoded_struct
 from fleetpulse.streaming.jobs import DEFAULT_TRIGGER, _start
 
 # The per-key chooser runs in Python workers; ship this module's code with the
@@ -36,6 +35,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 DELTA_SCHEMA = "weather string, d_count long, d_minutes double"
 CHOICE_SCHEMA = "ts_us long, part int, off long, weather string, minutes double"
 TOTALS_SCHEMA = "weather string, count long, duration_total decimal(38,6), durations long"
+# The event fields the choice among copies needs, all read as text.
+_CANDIDATE_SCHEMA = "ID string, Weather_conditions string, `Time_taken (min)` string"
 
 
 def candidate_events(messages: DataFrame) -> DataFrame:
@@ -43,14 +44,20 @@ def candidate_events(messages: DataFrame) -> DataFrame:
 
     The duration may be null here: the choice among copies comes first.
     """
-    event = decoded_struct(F.col("value"))
-    return messages.select(
-        F.get_json_object(F.col("value").cast("string"), "$.ID").alias("order_key"),
+    # Parse each value once into a struct, then read its fields.
+    parsed = messages.select(
+        F.from_json(F.col("value").cast("string"), _CANDIDATE_SCHEMA).alias("_e"),
         F.unix_micros(F.col("timestamp")).alias("ts_us"),
         F.col("partition").alias("part"),
         F.col("offset").alias("off"),
-        strip_spaces(event.getField("Weather_conditions")).alias("weather"),
-        duration_minutes(event.getField("Time_taken (min)")).alias("minutes"),
+    )
+    return parsed.select(
+        F.col("_e.ID").alias("order_key"),
+        "ts_us",
+        "part",
+        "off",
+        strip_spaces(F.col("_e.Weather_conditions")).alias("weather"),
+        duration_minutes(F.col("_e").getField("Time_taken (min)")).alias("minutes"),
     )
 
 
