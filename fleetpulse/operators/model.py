@@ -10,6 +10,7 @@ no training row passes through the driver.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
@@ -29,7 +30,21 @@ def model_features(df: DataFrame, rating_fill: float) -> DataFrame:
 
 
 def fit_delivery_time_model(train: DataFrame) -> tuple[PipelineModel, float]:
-    """Fit the model on training orders; returns it with the rating fill value."""
+    """Fit the model on training orders; returns it with the rating fill value.
+
+    Fitting makes several passes (vocabularies, the rating mean, the
+    regression's statistics), so the narrow training projection is kept in
+    memory and on disk for the fit and released afterwards; a lost block is
+    recomputed from its lineage.
+    """
+    base = train.select(*CATEGORIES, "rating", LABEL).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _fit(base)
+    finally:
+        base.unpersist()
+
+
+def _fit(train: DataFrame) -> tuple[PipelineModel, float]:
     rating_fill = train.agg(F.avg("rating")).first()[0]
     rating_fill = float(rating_fill) if rating_fill is not None else 0.0
     # One indexer over all categories fits every vocabulary in a single pass.
