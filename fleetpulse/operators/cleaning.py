@@ -158,13 +158,28 @@ def rejected_orders(raw: DataFrame, valid_duration: Column) -> DataFrame:
     )
 
 
+def row_digest(columns: Sequence[str]) -> Column:
+    """SHA-256 of a row's values, with null distinct from every text, as 32 bytes.
+
+    Two rows get the same digest exactly when all their values are equal
+    (two nulls being equal), short of a SHA-256 collision.
+    """
+    encoded = F.to_json(F.array(*[F.col(c) for c in columns]), {"ignoreNullFields": "false"})
+    return F.unhex(F.sha2(encoded, 256))
+
+
 def order_id_duplicates(raw: DataFrame, columns: Sequence[str] = RAW_COLUMNS) -> DataFrame:
     """Order ids found on more than one row: copies and distinct versions.
 
-    Two aggregations: identical rows collapse map-side first, so a hot id or a
-    mass of exact copies shrinks before the second shuffle on ``order_id``.
+    Rows are reduced to ``(order_id, digest of the whole row)`` before any
+    shuffle, so the exchange carries an id and 32 bytes per distinct row
+    instead of twenty text columns. Identical rows collapse map-side, and the
+    second aggregation on ``order_id`` is partial too, so a hot id or a mass
+    of exact copies shrinks inside each task.
     """
-    versions = raw.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
+    versions = raw.select("order_id", row_digest(columns).alias("_row")).groupBy("order_id", "_row").agg(
+        F.count(F.lit(1)).alias("copies")
+    )
     return (
         versions.groupBy("order_id")
         .agg(F.sum("copies").cast("long").alias("copies"), F.count(F.lit(1)).alias("versions"))

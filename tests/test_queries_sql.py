@@ -44,7 +44,7 @@ def test_query_matches_sql(spark, sf001, duck, name, module, sql):
     assert normalized_rows(got.collect()) == normalized_rows(expected)
 
 
-ODD_CASES = [c for c in CASES if c[1] is not live or c[0] in ("decode_order_events", "undecodable_messages", "late_event_audit")]
+ODD_CASES = CASES
 
 
 @pytest.mark.parametrize("name,module,sql", ODD_CASES, ids=[c[0] for c in ODD_CASES])
