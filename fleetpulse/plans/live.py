@@ -35,6 +35,11 @@ def topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_order_stream(spark, fmt="parquet", path=data_dir, path_glob=f"{tables.ORDER_MESSAGES}.parquet")
 
 
+def _state_partitions(spark: SparkSession) -> int:
+    """State partitions for keyed streams: one per core the cluster offers."""
+    return spark.sparkContext.defaultParallelism
+
+
 def monitor_run(spark: SparkSession, data_dir: str) -> str:
     """Run the weather monitor over every message present; returns its output folder."""
     root = fresh_run_dir(spark, "weather-monitor")
@@ -117,7 +122,7 @@ def orders_per_minute_windows(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("orders"))
         .select(F.col("w.start").alias("window_start"), "orders")
     )
-    run_keyed_aggregate(counts, root, trigger=AVAILABLE_NOW).awaitTermination()
+    run_keyed_aggregate(counts, root, trigger=AVAILABLE_NOW, state_partitions=_state_partitions(spark)).awaitTermination()
     return read_latest_values(spark, root, ["window_start"], "window_start timestamp, orders long").orderBy(
         "window_start"
     )
@@ -136,7 +141,7 @@ def recent_weighted_mean(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "orders", "duration_total")
     )
-    run_keyed_aggregate(windows, root, trigger=AVAILABLE_NOW).awaitTermination()
+    run_keyed_aggregate(windows, root, trigger=AVAILABLE_NOW, state_partitions=_state_partitions(spark)).awaitTermination()
     latest = read_latest_values(
         spark, root, ["window_start"], "window_start timestamp, window_end timestamp, orders long, duration_total decimal(38,6)"
     )
@@ -157,7 +162,7 @@ def courier_live_stats(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("courier_id")
         .agg(F.count(F.lit(1)).alias("orders"), exact_sum(F.col("delivery_time_min")).alias("duration_total"))
     )
-    run_keyed_aggregate(per_courier, root, trigger=AVAILABLE_NOW).awaitTermination()
+    run_keyed_aggregate(per_courier, root, trigger=AVAILABLE_NOW, state_partitions=_state_partitions(spark)).awaitTermination()
     latest = read_latest_values(spark, root, ["courier_id"], "courier_id string, orders long, duration_total decimal(38,6)")
     return latest.select(
         "courier_id", "orders", half_up_mean(F.col("duration_total"), F.col("orders")).alias("avg_delivery_min")
@@ -167,7 +172,9 @@ def courier_live_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicated_weather_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-weather counts and means with every order ID counted once."""
     root = fresh_run_dir(spark, "dedup-weather")
-    dedup.run_deduplicated_weather_monitor(topic_stream(spark, data_dir), root, trigger=AVAILABLE_NOW).awaitTermination()
+    dedup.run_deduplicated_weather_monitor(
+        topic_stream(spark, data_dir), root, trigger=AVAILABLE_NOW, state_partitions=_state_partitions(spark)
+    ).awaitTermination()
     return dedup.read_deduplicated_stats(spark, root)
 
 

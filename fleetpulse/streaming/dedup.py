@@ -117,7 +117,11 @@ def totals_path(root: str, batch_id: int | None = None) -> str:
 
 
 def run_deduplicated_weather_monitor(
-    messages: DataFrame, root: str, checkpoint: str | None = None, trigger: str = DEFAULT_TRIGGER
+    messages: DataFrame,
+    root: str,
+    checkpoint: str | None = None,
+    trigger: str = DEFAULT_TRIGGER,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Fold each micro-batch's contributions into a new version of the totals.
 
@@ -150,7 +154,9 @@ def run_deduplicated_weather_monitor(
         merged.coalesce(1).write.mode("overwrite").parquet(totals_path(root, batch_id))
 
     writer = deduplicated_deltas(messages).writeStream.outputMode("append").foreachBatch(fold)
-    return _start(writer, checkpoint or f"{root.rstrip('/')}/_checkpoint", trigger)
+    return _start(
+        writer, checkpoint or f"{root.rstrip('/')}/_checkpoint", trigger, messages.sparkSession, state_partitions
+    )
 
 
 def read_deduplicated_stats(spark: SparkSession, root: str) -> DataFrame:

@@ -30,6 +30,9 @@ from fleetpulse.schema import MESSAGE_SCHEMA
 from fleetpulse.sources.monitor_files import append_history, write_snapshot
 
 AVAILABLE_NOW = "available-now"
+# The weather monitor's state is one row per weather value: a handful of
+# partitions holds it, whatever the session's shuffle setting.
+WEATHER_STATE_PARTITIONS = 4
 DEFAULT_TRIGGER = f"{TRIGGER_SECONDS} seconds"
 
 Clock = Callable[[], datetime]
@@ -67,13 +70,29 @@ def read_order_stream(
     return reader.load(path) if path else reader.load()
 
 
-def _start(writer, checkpoint: str, trigger: str) -> StreamingQuery:
+def _start(
+    writer, checkpoint: str, trigger: str, spark: SparkSession | None = None, state_partitions: int | None = None
+) -> StreamingQuery:
+    """Start a query; ``state_partitions`` sets its state partition count on first start.
+
+    Spark fixes a stateful query's partition count from the session setting
+    when the query first starts and keeps it in the checkpoint, so the
+    setting is applied only around ``start()`` and restored at once.
+    """
     writer = writer.option("checkpointLocation", checkpoint)
     if trigger == AVAILABLE_NOW:
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=trigger)
-    return writer.start()
+    if spark is None or state_partitions is None:
+        return writer.start()
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, previous)
 
 
 def run_weather_monitor(
@@ -82,6 +101,7 @@ def run_weather_monitor(
     checkpoint: str | None = None,
     trigger: str = DEFAULT_TRIGGER,
     clock: Clock = utc_now,
+    state_partitions: int | None = WEATHER_STATE_PARTITIONS,
 ) -> StreamingQuery:
     """Keep per-weather counts and mean minutes over the topic; publish each batch.
 
@@ -102,7 +122,9 @@ def run_weather_monitor(
             state.unpersist()
 
     writer = totals.writeStream.outputMode("complete").foreachBatch(publish)
-    return _start(writer, checkpoint or f"{root.rstrip('/')}/_checkpoint", trigger)
+    return _start(
+        writer, checkpoint or f"{root.rstrip('/')}/_checkpoint", trigger, messages.sparkSession, state_partitions
+    )
 
 
 def changes_path(root: str, batch_id: int | None = None) -> str:
@@ -115,6 +137,7 @@ def run_keyed_aggregate(
     root: str,
     checkpoint: str | None = None,
     trigger: str = DEFAULT_TRIGGER,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Run a streaming aggregation in update mode into a per-batch change log.
 
@@ -128,7 +151,9 @@ def run_keyed_aggregate(
         changed.write.mode("overwrite").parquet(changes_path(root, batch_id))
 
     writer = aggregated.writeStream.outputMode("update").foreachBatch(publish)
-    return _start(writer, checkpoint or f"{root.rstrip('/')}/_checkpoint", trigger)
+    return _start(
+        writer, checkpoint or f"{root.rstrip('/')}/_checkpoint", trigger, aggregated.sparkSession, state_partitions
+    )
 
 
 def read_latest_values(spark: SparkSession, root: str, keys: list[str], schema: str) -> DataFrame:
