@@ -74,6 +74,16 @@ def _rollup(state: DataFrame) -> DataFrame:
     )
 
 
+def running_total_orders(state: DataFrame) -> DataFrame:
+    """One row, ``total_orders``: the sum of all group counts, 0 with no groups."""
+    return _rollup(state).select(F.col("total").alias("total_orders"))
+
+
+def mean_of_group_means(state: DataFrame) -> DataFrame:
+    """One row: the unweighted mean of the non-null group means, half up; null with none."""
+    return _rollup(state).select(F.col("mean_of_means").alias("current_avg_delivery_min"))
+
+
 def build_snapshot(state: DataFrame, batch_id: int, updated_at: str) -> DataFrame:
     """The dashboard snapshot of one micro-batch, as one row.
 

@@ -100,14 +100,18 @@ def courier_stats(df: DataFrame) -> DataFrame:
     )
 
 
+def filter_min_orders(groups: DataFrame, n: int = 5) -> DataFrame:
+    """Keep groups with at least ``n`` orders (a HAVING on the ``orders`` column)."""
+    return groups.where(F.col("orders") >= n)
+
+
 def courier_scorecard(df: DataFrame, min_orders: int = 5) -> DataFrame:
     """``(courier_id, avg_rating, avg_min, orders)`` for couriers with ``min_orders`` or more.
 
     A null rating is left out of the rating mean but its order still counts.
     """
     return (
-        courier_stats(df)
-        .where(F.col("orders") >= min_orders)
+        filter_min_orders(courier_stats(df), min_orders)
         .select(
             "courier_id",
             half_up_mean(F.col("_rating_total"), F.col("_rated")).alias("avg_rating"),
@@ -254,19 +258,26 @@ def nearest_rank_quantile(column: str, q: float) -> Column:
     return F.expr(f"percentile_disc({float(q)!r}) WITHIN GROUP (ORDER BY `{column}`)")
 
 
-def with_p90(df: DataFrame, q: float = 0.9) -> DataFrame:
-    """Attach the exact nearest-rank ``q`` quantile of delivery time to every row.
+def with_p90(df: DataFrame, q: float = 0.9, exact: bool = True) -> DataFrame:
+    """Attach the ``q`` quantile of delivery time to every row, as column ``p90``.
 
-    The threshold is one aggregated row, joined by broadcast: its size is fixed
-    at one row whatever the input size, and it never passes through the driver.
+    Exact is the nearest-rank quantile; ``exact=False`` takes the sketch's
+    approximate value instead. The threshold is one aggregated row joined by
+    broadcast: its size is one row whatever the input, and it never passes
+    through the driver.
     """
-    threshold = df.agg(nearest_rank_quantile(MEASURE, q).cast("double").alias("p90"))
+    value = (
+        nearest_rank_quantile(MEASURE, q)
+        if exact
+        else F.percentile_approx(F.col(MEASURE), q, SKETCH_ACCURACY)
+    )
+    threshold = df.agg(value.cast("double").alias("p90"))
     return df.crossJoin(F.broadcast(threshold))
 
 
-def slow_tail_orders(df: DataFrame, q: float = 0.9) -> DataFrame:
+def slow_tail_orders(df: DataFrame, q: float = 0.9, exact: bool = True) -> DataFrame:
     """Prepared orders at or above the ``q`` quantile; ties at the cut all stay."""
-    return with_p90(df, q).where(F.col(MEASURE) >= F.col("p90")).select(
+    return with_p90(df, q, exact).where(F.col(MEASURE) >= F.col("p90")).select(
         "order_id", "courier_id", "weather", "traffic", "vehicle", MEASURE, "p90"
     )
 

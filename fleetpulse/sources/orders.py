@@ -66,9 +66,17 @@ def read_raw_orders(spark: SparkSession, path: str, fmt: str | None = None) -> D
     return null_missing_tokens(read_raw_table(spark, path, fmt))
 
 
-def read_clean_orders(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
-    """The clean orders table with its declared types; no inference pass."""
+def read_clean_orders(spark: SparkSession, path: str, fmt: str | None = None, infer: bool = False) -> DataFrame:
+    """The clean orders table with its declared types.
+
+    ``infer=True`` lets the CSV reader infer types instead (an extra pass, and
+    clock times may come back as timestamps); the declared schema is the default.
+    """
     kind = _format_of(path, fmt)
+    if kind == "csv" and infer:
+        return normalize_headers(
+            spark.read.option("header", True).option("inferSchema", True).option("escape", '"').csv(path)
+        )
     if kind == "csv":
         return spark.read.schema(CLEAN_SCHEMA).option("header", True).option("escape", '"').csv(path)
     df = spark.read.format(kind).load(path)

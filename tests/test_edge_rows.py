@@ -164,3 +164,19 @@ def test_empty_state_snapshot(spark):
     assert snap.current_avg_delivery_min is None
     entry = monitor.build_history_entry(state, 0, "2024-01-01T00:00:00Z").collect()[0]
     assert entry.weather_totals == {} and entry.total_orders == 0
+
+
+def test_running_total_and_mean_of_means(spark):
+    state = spark.createDataFrame(
+        [("Fog", 3, 40.0), (None, 1, 10.0), ("", 1, 0.0), ("Sunny", 2, 8.0)],
+        "weather string, count long, avg_delivery_min double",
+    )
+    assert monitor.running_total_orders(state).first()[0] == 7
+    assert monitor.mean_of_group_means(state).first()[0] == 14.5
+
+
+def test_approximate_slow_tail_uses_an_observed_value(spark):
+    rows = [(f"C{i}", 4.0, "Fog", "Jam", "scooter", float(v)) for i, v in enumerate([10, 20, 30, 40])]
+    df = _prepared(spark, rows).withColumn("order_id", F.col("courier_id"))
+    slow = reports.slow_tail_orders(df, exact=False).collect()
+    assert {r.p90 for r in slow} == {40.0} and len(slow) == 1
