@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetpulse.operators.events import decode_events, monitor_events
+from fleetpulse.operators.events import decode_events, monitor_events, undecodable_messages
 from fleetpulse.operators.monitor import (
     TRIGGER_SECONDS,
     build_history_entry,
@@ -168,3 +168,20 @@ def read_latest_values(spark: SparkSession, root: str, keys: list[str], schema:
     values = [c for c in log.columns if c not in keys and c != "batch"]
     newest = F.max_by(F.struct(*values), F.col("batch"))
     return log.groupBy(*keys).agg(newest.alias("_v")).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+
+
+def run_quarantine(
+    messages: DataFrame, target: str, checkpoint: str | None = None, trigger: str = DEFAULT_TRIGGER
+) -> StreamingQuery:
+    """Write the messages the monitor cannot count, with the reason, apart from its output.
+
+    A stateless append stream into Parquet files under ``target``; the file
+    sink's own log makes each micro-batch's files appear exactly once.
+    """
+    writer = (
+        undecodable_messages(messages)
+        .writeStream.outputMode("append")
+        .format("parquet")
+        .option("path", target)
+    )
+    return _start(writer, checkpoint or f"{target.rstrip('/')}_checkpoint", trigger)

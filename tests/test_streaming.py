@@ -147,3 +147,15 @@ def test_resend_with_earlier_timestamp_replaces_the_counted_copy(spark, tmp_path
     dedup.run_deduplicated_weather_monitor(stream, str(root), trigger=AVAILABLE_NOW).awaitTermination()
     got = {r.weather: (r["count"], r.avg_delivery_min) for r in dedup.read_deduplicated_stats(spark, str(root)).collect()}
     assert got == {"Sunny": (1, 50.0), "Fog": (1, 20.0), "Windy": (2, 6.0)}
+
+
+def test_quarantine_stream_writes_undecodable_messages(spark, tmp_path):
+    from fleetpulse.streaming.jobs import run_quarantine
+
+    source = tmp_path / "topic"
+    source.mkdir()
+    _write_batch(source, 0, [_event("Fog", 30), _event("Fog", None), _event("Sunny", "abc")], 0)
+    stream = read_order_stream(spark, fmt="parquet", path=str(source))
+    run_quarantine(stream, str(tmp_path / "bad"), checkpoint=str(tmp_path / "bad_checkpoint"), trigger=AVAILABLE_NOW).awaitTermination()
+    got = sorted((r.offset, r.reason) for r in spark.read.parquet(str(tmp_path / "bad")).collect())
+    assert got == [(1, "no_duration"), (2, "no_duration")]
