@@ -13,6 +13,7 @@ from fleetpulse.functions.numbers import (
 from fleetpulse.functions.text import (
     duration_minutes,
     is_clock_time,
+    minute_of_day,
     missing_to_null,
     normalized_clock,
     strip_spaces,
@@ -26,6 +27,7 @@ __all__ = [
     "half_up_ratio",
     "half_up_round",
     "is_clock_time",
+    "minute_of_day",
     "missing_to_null",
     "normalized_clock",
     "strip_spaces",

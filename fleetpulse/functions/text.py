@@ -48,6 +48,11 @@ def normalized_clock(c: Column) -> Column:
     return F.concat(hour, F.lit(":"), minute, F.lit(":00"))
 
 
+def minute_of_day(c: Column) -> Column:
+    """Minutes since midnight of a normalised HH:mm:ss clock time."""
+    return F.substring(c, 1, 2).cast("int") * 60 + F.substring(c, 4, 2).cast("int")
+
+
 def duration_minutes(c: Column, strict: bool = False) -> Column:
     """Delivery minutes from text such as ``24``, ``(min) 24`` or ``24 (min)``.
 

@@ -51,11 +51,14 @@ def filter_known_duration(df: DataFrame) -> DataFrame:
     return df.where(F.col("delivery_time_min").isNotNull())
 
 
-def prepare_orders(clean: DataFrame) -> DataFrame:
-    """The batch reports' valid records: positive duration, trimmed categories."""
+def prepare_orders(clean: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The batch reports' valid records: positive duration, trimmed categories.
+
+    ``keep`` names clean-order columns to carry along, such as the clock times.
+    """
     return (
         clean.transform(parse_duration)
         .transform(trim_dimensions)
         .transform(filter_positive_duration)
-        .select(*PREPARED_COLUMNS)
+        .select(*PREPARED_COLUMNS, *[c for c in keep if c not in PREPARED_COLUMNS])
     )

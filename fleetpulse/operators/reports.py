@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetpulse.functions import exact_sum, half_up_mean, half_up_ratio, half_up_round
+from fleetpulse.functions import exact_sum, half_up_mean, half_up_ratio, half_up_round, minute_of_day
 from fleetpulse.operators.ranking import top_k
 from fleetpulse.schema import FACTORS
 
@@ -321,3 +321,49 @@ def duration_quantiles_by_traffic(df: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("orders"), sketch.alias("_q"))
         .select("traffic", "orders", F.col("_q")[0].cast("double").alias("p50"), F.col("_q")[1].cast("double").alias("p90"))
     )
+
+
+def pickup_delay(ordered: Column, picked: Column) -> Column:
+    """Signed minutes from order to pickup, taken the short way round midnight.
+
+    A pickup at 00:05 of an order placed at 23:55 is 10 minutes; a pickup
+    clocked before its order gives a negative delay.
+    """
+    diff = minute_of_day(picked) - minute_of_day(ordered)
+    return F.pmod(diff + F.lit(720), F.lit(1440)) - F.lit(720)
+
+
+def pickup_delay_by_traffic(clean: DataFrame) -> DataFrame:
+    """Per traffic level (spaces trimmed): orders, mean and largest pickup delay.
+
+    Over every clean order, whatever its delivery time; the mean is rounded
+    half up to 2 places. Slowest pickup first.
+    """
+    delays = clean.select(
+        F.trim(F.col("traffic")).alias("traffic"),
+        pickup_delay(F.col("time_ordered"), F.col("time_picked")).alias("delay"),
+    )
+    return (
+        delays.groupBy("traffic")
+        .agg(
+            F.count(F.lit(1)).alias("orders"),
+            exact_sum(F.col("delay")).alias("_total"),
+            F.count(F.col("delay")).alias("_n"),
+            F.max("delay").cast("long").alias("max_pickup_min"),
+        )
+        .select(
+            "traffic",
+            "orders",
+            half_up_mean(F.col("_total"), F.col("_n")).alias("avg_pickup_min"),
+            "max_pickup_min",
+        )
+        .orderBy(F.col("avg_pickup_min").desc(), _asc("traffic"))
+    )
+
+
+def duration_by_hour_of_day(prepared_with_times: DataFrame) -> DataFrame:
+    """Mean delivery minutes and orders per hour of the order time (0-23), in hour order."""
+    with_hour = prepared_with_times.withColumn(
+        "hour", F.substring(F.col("time_ordered"), 1, 2).cast("int")
+    )
+    return grouped_summary(with_hour, ["hour"]).orderBy("hour")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.functions import duration_minutes
 from fleetpulse.operators import cleaning, reports
-from fleetpulse.operators.prepare import positive_duration
+from fleetpulse.operators.prepare import positive_duration, prepare_orders
 from fleetpulse.plans import tables
 
 
@@ -153,3 +153,14 @@ def bottleneck_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duration_quantiles_by_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.duration_quantiles_by_traffic(tables.prepared(spark, data_dir))
+
+
+def pickup_delay_by_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minutes from order to pickup per traffic level, over the clean orders."""
+    return reports.pickup_delay_by_traffic(tables.clean(spark, data_dir))
+
+
+def duration_by_hour_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean delivery minutes and orders per hour of the order time."""
+    prepared = prepare_orders(tables.clean(spark, data_dir), keep=("time_ordered",))
+    return reports.duration_by_hour_of_day(prepared)

@@ -267,7 +267,27 @@ BOTTLENECK_RATES_SQL = (
     "FROM prepared, t GROUP BY weather, traffic, vehicle"
 )
 
+_MINUTE_OF_DAY = "(CAST(substr({c}, 1, 2) AS INT) * 60 + CAST(substr({c}, 4, 2) AS INT))"
+
+PICKUP_DELAY_BY_TRAFFIC_SQL = (
+    f"WITH {CLEAN_CTE}, d AS (SELECT trim(traffic, ' ') AS traffic, "
+    f"(({_MINUTE_OF_DAY.format(c='time_picked')} - {_MINUTE_OF_DAY.format(c='time_ordered')} + 720) % 1440 + 1440) % 1440 - 720 "
+    "AS delay FROM clean) SELECT traffic, CAST(count(*) AS BIGINT) AS orders, "
+    f"{half_up_mean_sql('sum(CAST(delay AS DECIMAL(28,6)))', 'count(delay)')} AS avg_pickup_min, "
+    "CAST(max(delay) AS BIGINT) AS max_pickup_min FROM d GROUP BY traffic "
+    "ORDER BY avg_pickup_min DESC, traffic NULLS FIRST"
+)
+
+DURATION_BY_HOUR_OF_DAY_SQL = (
+    f"WITH {CLEAN_CTE}, p AS (SELECT CAST(substr(time_ordered, 1, 2) AS INT) AS hour, "
+    f"{_DURATION} AS delivery_time_min FROM clean WHERE {_DURATION} > 0) SELECT hour, "
+    f"{half_up_mean_sql('sum(CAST(delivery_time_min AS DECIMAL(28,6)))', 'count(delivery_time_min)')} AS avg_min, "
+    "CAST(count(*) AS BIGINT) AS orders FROM p GROUP BY hour ORDER BY hour"
+)
+
 BATCH_REPORT_SQL: dict[str, str] = {
+    "pickup_delay_by_traffic": PICKUP_DELAY_BY_TRAFFIC_SQL,
+    "duration_by_hour_of_day": DURATION_BY_HOUR_OF_DAY_SQL,
     "read_raw_orders": READ_RAW_ORDERS_SQL,
     "null_profile": NULL_PROFILE_SQL,
     "cleaning_funnel": CLEANING_FUNNEL_SQL,
