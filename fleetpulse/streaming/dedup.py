@@ -94,6 +94,21 @@ def _choose(
         yield pd.DataFrame({"weather": weathers, "d_count": counts, "d_minutes": deltas})
 
 
+_CANDIDATE_ROWS = "order_key string, ts_us long, part int, off long, weather string, minutes double"
+
+
+def _earliest_in_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Keep the earliest message of each key within one Arrow batch.
+
+    This runs before the shuffle, so a key shared by a mass of copies sends
+    at most one row per batch to the task that owns its state.
+    """
+    for pdf in batches:
+        if len(pdf):
+            ordered = pdf.sort_values(["order_key", "ts_us", "part", "off"], kind="mergesort")
+            yield ordered.drop_duplicates("order_key", keep="first")
+
+
 def deduplicated_deltas(messages: DataFrame) -> DataFrame:
     """Streaming contributions ``(weather, d_count, d_minutes)`` of each order once.
 
@@ -103,10 +118,11 @@ def deduplicated_deltas(messages: DataFrame) -> DataFrame:
     """
     events = candidate_events(messages)
     own_key = F.concat(F.lit("\u0000"), F.col("part").cast("string"), F.lit(":"), F.col("off").cast("string"))
-    keyed = events.where(F.col("order_key").isNotNull() | F.col("minutes").isNotNull()).withColumn(
-        "order_key", F.coalesce(F.col("order_key"), own_key)
+    keyed = events.where(F.col("order_key").isNotNull() | F.col("minutes").isNotNull()).select(
+        F.coalesce(F.col("order_key"), own_key).alias("order_key"), "ts_us", "part", "off", "weather", "minutes"
     )
-    return keyed.groupBy("order_key").applyInPandasWithState(
+    reduced = keyed.mapInPandas(_earliest_in_batch, _CANDIDATE_ROWS)
+    return reduced.groupBy("order_key").applyInPandasWithState(
         _choose, DELTA_SCHEMA, CHOICE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
 
