@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 import math
-from pathlib import Path
 
-import pytest
 from pyspark.sql import functions as F
 
 from fleetpulse.operators import events, reports
