@@ -262,9 +262,9 @@ def with_p90(df: DataFrame, q: float = 0.9, exact: bool = True) -> DataFrame:
     """Attach the ``q`` quantile of delivery time to every row, as column ``p90``.
 
     Exact is the nearest-rank quantile; ``exact=False`` takes the sketch's
-    approximate value instead. The threshold is one aggregated row joined by
-    broadcast: its size is one row whatever the input, and it never passes
-    through the driver.
+    approximate value instead. The threshold is a scalar subquery: one
+    aggregation job whose single value every task then reads, with no join
+    against the rows.
     """
     value = (
         nearest_rank_quantile(MEASURE, q)
@@ -272,7 +272,7 @@ def with_p90(df: DataFrame, q: float = 0.9, exact: bool = True) -> DataFrame:
         else F.percentile_approx(F.col(MEASURE), q, SKETCH_ACCURACY)
     )
     threshold = df.agg(value.cast("double").alias("p90"))
-    return df.crossJoin(F.broadcast(threshold))
+    return df.withColumn("p90", threshold.scalar())
 
 
 def slow_tail_orders(df: DataFrame, q: float = 0.9, exact: bool = True) -> DataFrame:

@@ -197,7 +197,8 @@ def batch_live_mean_check(spark: SparkSession, data_dir: str) -> DataFrame:
     live = mon.snapshot_kpis(read_snapshot(spark, monitor_run(spark, data_dir))).select(
         F.col("current_avg_delivery_min").alias("live_mean")
     )
-    live_row = live.unionByName(spark.createDataFrame([], "live_mean double")).agg(F.max("live_mean").alias("live_mean"))
-    both = batch_mean.crossJoin(F.broadcast(live_row))
+    # At most one snapshot row: its mean, or null when the monitor wrote none.
+    live_value = live.agg(F.max("live_mean").alias("live_mean"))
+    both = batch_mean.withColumn("live_mean", live_value.scalar())
     diff = F.col("live_mean").cast("decimal(20,2)") - F.col("batch_mean").cast("decimal(20,2)")
     return both.select("batch_mean", "live_mean", half_up_ratio(diff, F.lit(1), 2).alias("difference"))

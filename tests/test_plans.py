@@ -56,9 +56,10 @@ def test_courier_aggregation_is_partial_before_the_shuffle(spark, sf001):
     assert "partial_count" in plan and "hashpartitioning(courier_id" in plan
 
 
-def test_slow_tail_threshold_is_a_broadcast_single_row(spark, sf001):
+def test_slow_tail_threshold_is_a_scalar_subquery_not_a_join(spark, sf001):
     plan = _plan(batch.slow_tail_orders(spark, sf001))
-    assert "BroadcastNestedLoopJoin" in plan or "BroadcastExchange" in plan
+    assert "Subquery" in plan
+    assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
 
 
 def test_late_audit_windows_by_block_not_by_partition_alone(spark, sf001):
