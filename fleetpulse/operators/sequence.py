@@ -33,7 +33,9 @@ def running_max_before(
     """Add the greatest ``value_col`` among earlier rows of the same sequence.
 
     Earlier means a lower ``order_col`` within the same ``sequence_cols``; null
-    values never raise the maximum, and the first row gets null.
+    values never raise the maximum, and the first row gets null. The input is
+    read twice: once into a per-block maximum (combined map-side, so only one
+    row per block and task is shuffled) and once for the ordered window.
     """
     keyed = df.withColumn("_block", _block(order_col, block_size))
     seq = list(sequence_cols)
