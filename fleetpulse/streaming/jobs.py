@@ -156,20 +156,62 @@ def run_keyed_aggregate(
     )
 
 
+def compacted_path(root: str, upto: int | None = None) -> str:
+    base = f"{root.rstrip('/')}/compacted"
+    return base if upto is None else f"{base}/upto={upto}"
+
+
+def _change_log(spark: SparkSession, root: str, keys: list[str]) -> DataFrame | None:
+    """Changes after the newest compaction, plus that compaction, as one log."""
+    try:
+        changes = spark.read.parquet(changes_path(root))
+    except AnalysisException:
+        changes = None
+    try:
+        compacted = spark.read.parquet(compacted_path(root))
+    except AnalysisException:
+        return changes
+    newest = compacted.agg(F.max("upto")).scalar()
+    base = compacted.where(F.col("upto") == newest).withColumnRenamed("upto", "batch")
+    if changes is None:
+        return base
+    return base.unionByName(changes.where(F.col("batch") > newest))
+
+
 def read_latest_values(spark: SparkSession, root: str, keys: list[str], schema: str) -> DataFrame:
     """The current table of a change log: the newest value of every key.
 
+    Reads the newest compaction (if any) and only the changes logged after it.
     ``schema`` is the DDL of the logged rows, used when nothing was logged.
     """
-    try:
-        log = spark.read.parquet(changes_path(root))
-    except AnalysisException:
+    log = _change_log(spark, root, keys)
+    if log is None:
         return spark.createDataFrame([], schema)
     values = [c for c in log.columns if c not in keys and c != "batch"]
     newest = F.max_by(F.struct(*values), F.col("batch"))
     return log.groupBy(*keys).agg(newest.alias("_v")).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
+def compact_change_log(spark: SparkSession, root: str, keys: list[str], upto: int) -> str:
+    """Fold the log up to micro-batch ``upto`` into one table and return its folder.
+
+    ``upto`` must be a committed batch id (for example the query's last
+    progress). Readers then skip every change folder up to it; the folders
+    themselves are left for the operator's retention policy to remove.
+    Writing the same ``upto`` again replaces that compaction.
+    """
+    log = _change_log(spark, root, keys)
+    if log is None:
+        raise ValueError(f"nothing logged under {root}")
+    log = log.where(F.col("batch") <= upto)
+    values = [c for c in log.columns if c not in keys and c != "batch"]
+    newest = F.max_by(F.struct(*values), F.col("batch"))
+    folded = log.groupBy(*keys).agg(newest.alias("_v")).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+    target = compacted_path(root, upto)
+    folded.write.mode("overwrite").parquet(target)
+    return target
+
+
 def run_quarantine(
     messages: DataFrame, target: str, checkpoint: str | None = None, trigger: str = DEFAULT_TRIGGER
 ) -> StreamingQuery:

@@ -159,3 +159,24 @@ def test_quarantine_stream_writes_undecodable_messages(spark, tmp_path):
     run_quarantine(stream, str(tmp_path / "bad"), checkpoint=str(tmp_path / "bad_checkpoint"), trigger=AVAILABLE_NOW).awaitTermination()
     got = sorted((r.offset, r.reason) for r in spark.read.parquet(str(tmp_path / "bad")).collect())
     assert got == [(1, "no_duration"), (2, "no_duration")]
+
+
+def test_compaction_keeps_the_current_table(spark, tmp_path):
+    from fleetpulse.streaming.jobs import compact_change_log
+
+    source, root = tmp_path / "topic", tmp_path / "out"
+    source.mkdir()
+    _three_batches(source)
+    stream = read_order_stream(spark, fmt="parquet", path=str(source), max_files_per_trigger=1)
+    per_weather = monitor_events(decode_events(stream, keep=())).groupBy("weather").agg(
+        F.count(F.lit(1)).alias("orders"), exact_sum(F.col("delivery_time_min")).alias("total")
+    )
+    run_keyed_aggregate(per_weather, str(root), trigger=AVAILABLE_NOW).awaitTermination()
+    schema = "weather string, orders long, total decimal(38,6)"
+    before = {r.weather: (r.orders, r.total) for r in read_latest_values(spark, str(root), ["weather"], schema).collect()}
+    compact_change_log(spark, str(root), ["weather"], upto=1)
+    after = {r.weather: (r.orders, r.total) for r in read_latest_values(spark, str(root), ["weather"], schema).collect()}
+    assert after == before
+    assert {w: v[0] for w, v in after.items()} == {"Fog": 3, "Sunny": 2, None: 1, "": 1}
+    compact_change_log(spark, str(root), ["weather"], upto=2)
+    assert {r.weather: (r.orders, r.total) for r in read_latest_values(spark, str(root), ["weather"], schema).collect()} == before
