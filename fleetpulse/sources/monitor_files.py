@@ -41,19 +41,48 @@ def read_snapshot(spark: SparkSession, root: str) -> DataFrame:
         return spark.createDataFrame([], SNAPSHOT_SCHEMA)
 
 
+def history_compacted_path(root: str, upto: int | None = None) -> str:
+    base = f"{root.rstrip('/')}/history_compacted"
+    return base if upto is None else f"{base}/upto={upto}"
+
+
+def _read_entries(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.schema(HISTORY_SCHEMA).option("mode", "FAILFAST").json(path)
+    except AnalysisException:
+        return None
+
+
 def read_history(spark: SparkSession, root: str) -> DataFrame:
     """All history entries written under ``root``; empty when there are none.
 
+    Reads the newest compaction (if any) and the per-batch entries after it.
     A line that is not a history object fails the read.
     """
+    entries = _read_entries(spark, f"{history_path(root)}/*")
     try:
-        return (
-            spark.read.schema(HISTORY_SCHEMA)
-            .option("mode", "FAILFAST")
-            .json(f"{history_path(root)}/*")
-        )
+        compacted = spark.read.parquet(history_compacted_path(root))
     except AnalysisException:
-        return spark.createDataFrame([], HISTORY_SCHEMA)
+        compacted = None
+    if compacted is None:
+        return entries if entries is not None else spark.createDataFrame([], HISTORY_SCHEMA)
+    newest = compacted.agg(F.max("upto")).scalar()
+    base = compacted.where(F.col("upto") == newest).select(*HISTORY_SCHEMA.fieldNames())
+    if entries is None:
+        return base
+    return base.unionByName(entries.where(F.col("batch_id") > newest))
+
+
+def compact_history(spark: SparkSession, root: str, upto: int) -> str:
+    """Gather every history entry up to batch ``upto`` into one table; returns its folder.
+
+    Readers then skip the per-batch folders up to ``upto``; those folders are
+    left for a retention policy to remove.
+    """
+    gathered = read_history(spark, root).where(F.col("batch_id") <= upto)
+    target = history_compacted_path(root, upto)
+    gathered.coalesce(1).write.mode("overwrite").parquet(target)
+    return target
 
 
 def parse_history_lines(lines: DataFrame) -> DataFrame:

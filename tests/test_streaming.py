@@ -111,6 +111,13 @@ def test_three_batches_restart_and_replay(spark, tmp_path):
     assert sorted(r.batch_id for r in replayed) == [0, 1, 2]
     assert {r.batch_id: r.total_orders for r in replayed}[2] == 7
 
+    # Compacting the history keeps the same entries for readers.
+    from fleetpulse.sources.monitor_files import compact_history
+
+    compact_history(spark, str(root), upto=1)
+    compacted = sorted((r.batch_id, r.total_orders, r.avg_delivery_min) for r in read_history(spark, str(root)).collect())
+    assert compacted == [(0, 3, 27.5), (1, 6, 17.5), (2, 7, 14.5)]
+
 
 def test_final_state_equals_static_aggregate(spark, tmp_path):
     source, root = tmp_path / "topic", tmp_path / "out"
