@@ -75,13 +75,14 @@ def encode_clean_orders(clean: DataFrame, at: Column | None = None) -> DataFrame
 
 
 def decoded_struct(value: Column) -> Column:
-    """The event fields of a message value; all null when it is not one JSON object."""
-    return F.from_json(value.cast("string"), DECODE_SCHEMA)
+    """The event fields of a message value; all null unless it is one UTF-8 JSON object."""
+    return F.when(F.is_valid_utf8(value), F.from_json(value.cast("string"), DECODE_SCHEMA))
 
 
 def is_json_object(value: Column) -> Column:
-    """True iff the message value is one JSON object."""
-    return F.coalesce(F.json_object_keys(value.cast("string")).isNotNull(), F.lit(False))
+    """True iff the message value is valid UTF-8 holding one JSON object."""
+    is_object = F.is_valid_utf8(value) & F.json_object_keys(value.cast("string")).isNotNull()
+    return F.coalesce(is_object, F.lit(False))
 
 
 def decode_events(messages: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:

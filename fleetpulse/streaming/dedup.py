@@ -46,7 +46,9 @@ def candidate_events(messages: DataFrame) -> DataFrame:
     """
     # Parse each value once into a struct, then read its fields.
     parsed = messages.select(
-        F.from_json(F.col("value").cast("string"), _CANDIDATE_SCHEMA).alias("_e"),
+        F.when(
+            F.is_valid_utf8(F.col("value")), F.from_json(F.col("value").cast("string"), _CANDIDATE_SCHEMA)
+        ).alias("_e"),
         F.unix_micros(F.col("timestamp")).alias("ts_us"),
         F.col("partition").alias("part"),
         F.col("offset").alias("off"),

@@ -145,14 +145,21 @@ def test_slow_tail_keeps_ties(spark):
 
 def test_event_keys_and_decoding(spark):
     msgs = spark.createDataFrame(
-        [(0, 1, b"{bad"), (0, 2, b'{"Delivery_person_Ratings": 4.9, "Weather_conditions": " Fog ", "Time_taken (min)": "(min) 30"}'), (0, 3, None)],
+        [
+            (0, 1, b"{bad"),
+            (0, 2, b'{"Delivery_person_Ratings": 4.9, "Weather_conditions": " Fog ", "Time_taken (min)": "(min) 30"}'),
+            (0, 3, None),
+            # Made-up corrupt bytes: an object whose text is not valid UTF-8.
+            (0, 4, b'{"Weather_conditions": "\xff", "Time_taken (min)": "30"}'),
+        ],
         "partition int, offset long, value binary",
     )
     got = {r.offset: r for r in events.decode_events(msgs).collect()}
     assert all(getattr(got[1], c) is None for c in ("courier_id", "rating", "weather", "time_taken"))
     assert got[2].rating == "4.9" and got[2].weather == " Fog "
     bad = {r.offset: r.reason for r in events.undecodable_messages(msgs).collect()}
-    assert bad == {1: "malformed", 3: "malformed"}
+    assert bad == {1: "malformed", 3: "malformed", 4: "malformed"}
+    assert got[4].weather is None and got[4].time_taken is None
     keyed = events.key_events(spark.createDataFrame([("",), (None,), ("C1",)], "Delivery_person_ID string"))
     assert [r.key for r in keyed.collect()] == [None, None, "C1"]
 
