@@ -275,9 +275,17 @@ def with_p90(df: DataFrame, q: float = 0.9, exact: bool = True) -> DataFrame:
     return df.withColumn("p90", threshold.scalar())
 
 
+def filter_slow_tail(df: DataFrame, q: float = 0.9, exact: bool = True) -> DataFrame:
+    """Rows at or above the ``q`` quantile of delivery time, all columns kept, plus ``p90``.
+
+    Ties at the cut all stay, so the share can exceed ``1 - q``.
+    """
+    return with_p90(df, q, exact).where(F.col(MEASURE) >= F.col("p90"))
+
+
 def slow_tail_orders(df: DataFrame, q: float = 0.9, exact: bool = True) -> DataFrame:
     """Prepared orders at or above the ``q`` quantile; ties at the cut all stay."""
-    return with_p90(df, q, exact).where(F.col(MEASURE) >= F.col("p90")).select(
+    return filter_slow_tail(df, q, exact).select(
         "order_id", "courier_id", "weather", "traffic", "vehicle", MEASURE, "p90"
     )
 

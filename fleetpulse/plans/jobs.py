@@ -19,6 +19,7 @@ from fleetpulse.operators.events import encode_clean_orders, undecodable_message
 from fleetpulse.operators.prepare import positive_duration, prepare_orders
 from fleetpulse.plans import tables
 from fleetpulse.session import fresh_run_dir
+from fleetpulse.sources.topic import DEFAULT_TOPIC, publish_events
 from fleetpulse.sources.orders import (
     read_clean_orders,
     read_raw_orders,
@@ -133,23 +134,10 @@ def publish_clean_orders(
     fmt: str = "kafka",
     options: Mapping[str, str] | None = None,
     target: str | None = None,
-    topic: str = "delivery-orders",
+    topic: str = DEFAULT_TOPIC,
 ) -> None:
-    """Publish every clean order as a keyed JSON event to the order topic.
-
-    With Kafka every write waits for full acknowledgement (``acks=all``). Any
-    other format writes ``(key, value, topic)`` message files to ``target``.
-    """
-    events = encode_clean_orders(read_clean_orders(spark, clean_path)).select(
-        "key", "value", F.lit(topic).alias("topic")
-    )
-    if fmt == "kafka":
-        writer = events.write.format("kafka").option("kafka.acks", "all").option("topic", topic)
-        if options:
-            writer = writer.options(**options)
-        writer.save()
-    else:
-        events.write.mode("overwrite").format(fmt).save(target)
+    """Publish every clean order as a keyed JSON event to the order topic."""
+    publish_events(encode_clean_orders(read_clean_orders(spark, clean_path)), fmt, options, target, topic)
 
 
 def quarantine_undecodable(spark: SparkSession, messages: DataFrame, target: str) -> None:
