@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse.functions import missing_to_null
-from fleetpulse.schema import CLEAN_SCHEMA, RAW_COLUMNS, SOURCE_TO_CANONICAL
+from fleetpulse.schema import CLEAN_SCHEMA, RAW_COLUMNS, REQUIRED_COLUMNS, SOURCE_TO_CANONICAL
 
 
 def _format_of(path: str, fmt: str | None) -> str:
@@ -32,7 +32,8 @@ def read_raw_table(spark: SparkSession, path: str, fmt: str | None = None) -> Da
     """The raw order export as given: 20 string columns bound by header name.
 
     CSV is read with a header and no type inference; Parquet columns are
-    bound by name as well. A column absent from the file reads as null.
+    bound by name as well. A missing required column is an error; any other
+    absent column reads as null.
     """
     kind = _format_of(path, fmt)
     if kind == "csv":
@@ -48,6 +49,9 @@ def read_raw_table(spark: SparkSession, path: str, fmt: str | None = None) -> Da
         df = spark.read.format(kind).load(path)
     df = normalize_headers(df)
     present = set(df.columns)
+    missing = [c for c in REQUIRED_COLUMNS if c not in present]
+    if missing:
+        raise ValueError(f"raw order export {path} lacks required columns: {', '.join(missing)}")
     return df.select(
         [
             (F.col(c) if c in present else F.lit(None)).cast("string").alias(c)

@@ -35,3 +35,14 @@ def test_csv_headers_map_to_canonical_names_and_text_is_kept(spark, tmp_path):
     clean = {r.order_id: r for r in clean_orders(raw).collect()}
     assert sorted(clean) == ["0x1"]
     assert clean["0x1"].time_ordered == "09:05:00" and clean["0x1"].traffic == "Jam "
+
+
+def test_missing_required_column_is_an_error(spark, tmp_path):
+    import pytest
+
+    path = tmp_path / "raw.csv"
+    header = HEADER.replace(",Festival", "")
+    row = ROWS[0].replace(",No ,Urban", ",Urban")
+    path.write_text(header + "\n" + row + "\n")
+    with pytest.raises(ValueError, match="festival"):
+        read_raw_orders(spark, str(path))
