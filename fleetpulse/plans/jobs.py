@@ -62,9 +62,16 @@ def run_cleaning_job(
     return spark.createDataFrame(profile_rows, "column_name string, nulls long")
 
 
-def batch_reports(prepared: DataFrame) -> dict[str, DataFrame]:
-    """Every report folder of the batch job, keyed by folder name."""
-    by_factor = reports.duration_by_factor(prepared)
+def batch_reports(
+    prepared: DataFrame, by_factor: DataFrame | None = None, scorecard: DataFrame | None = None
+) -> dict[str, DataFrame]:
+    """Every report folder of the batch job, keyed by folder name.
+
+    ``by_factor`` and ``scorecard`` may be passed in already computed (see
+    ``run_batch_reports``); several folders are cut from each.
+    """
+    by_factor = by_factor if by_factor is not None else reports.duration_by_factor(prepared)
+    scorecard = scorecard if scorecard is not None else reports.courier_scorecard(prepared)
     out: dict[str, DataFrame] = {}
     for factor, folder in FACTOR_FOLDERS.items():
         if factor in prepared.columns:
@@ -73,7 +80,6 @@ def batch_reports(prepared: DataFrame) -> dict[str, DataFrame]:
                 .select(F.col("level").alias(factor), "avg_min", "orders")
                 .orderBy(F.col("avg_min").desc(), F.col(factor).asc_nulls_first())
             )
-    scorecard = reports.courier_scorecard(prepared)
     slow = reports.slow_tail_orders(prepared)
     out.update(
         {
@@ -98,12 +104,21 @@ def run_batch_reports(
 
     Prepared orders are written to ``work_dir`` as Parquet first: every report
     then scans only the columns it needs from that table instead of re-reading
-    and re-parsing the clean text, and the reports' lineage starts there.
+    and re-parsing the clean text, and the reports' lineage starts there. The
+    key-factor summary and the courier scorecard, each cut into several
+    folders, are written there once too.
     """
-    prepared_path = f"{work_dir.rstrip('/')}/prepared"
-    prepare_orders(read_clean_orders(spark, clean_path, clean_format)).write.mode("overwrite").parquet(prepared_path)
-    prepared = spark.read.parquet(prepared_path)
-    return write_reports(batch_reports(prepared), output_root)
+    work = work_dir.rstrip("/")
+    prepare_orders(read_clean_orders(spark, clean_path, clean_format)).write.mode("overwrite").parquet(
+        f"{work}/prepared"
+    )
+    prepared = spark.read.parquet(f"{work}/prepared")
+    reports.duration_by_factor(prepared).write.mode("overwrite").parquet(f"{work}/by_factor")
+    reports.courier_scorecard(prepared).write.mode("overwrite").parquet(f"{work}/scorecard")
+    folders = batch_reports(
+        prepared, spark.read.parquet(f"{work}/by_factor"), spark.read.parquet(f"{work}/scorecard")
+    )
+    return write_reports(folders, output_root)
 
 
 def delivery_batch_reports(spark: SparkSession, data_dir: str) -> DataFrame:
