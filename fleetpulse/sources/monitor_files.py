@@ -1,6 +1,7 @@
 """The live monitor's files: the latest snapshot and the per-batch history.
 
-The snapshot is one JSON document replaced after every micro-batch. The
+The snapshot is one JSON document replaced after every micro-batch (two
+alternating slots, so one complete snapshot is always readable). The
 history keeps one folder per micro-batch id, each overwritten when its batch
 runs again after a restart, so a replayed batch leaves exactly one entry.
 """
@@ -23,9 +24,21 @@ def history_path(root: str, batch_id: int | None = None) -> str:
     return base if batch_id is None else f"{base}/batch={batch_id:012d}"
 
 
-def write_snapshot(snapshot: DataFrame, root: str) -> None:
-    """Replace the latest snapshot with this one-row frame."""
-    snapshot.coalesce(1).write.mode("overwrite").json(snapshot_path(root))
+# Snapshots alternate between this many slots, so the previous one stays
+# readable while the next is written.
+SNAPSHOT_SLOTS = 2
+
+
+def write_snapshot(snapshot: DataFrame, root: str, batch_id: int) -> None:
+    """Replace the latest snapshot with this one-row frame.
+
+    The snapshot of batch ``n`` goes to slot ``n mod 2``: while it is being
+    written the other slot still holds the snapshot of batch ``n - 1``, so a
+    reader always finds a complete snapshot, and a replayed batch rewrites
+    its own slot.
+    """
+    target = f"{snapshot_path(root)}/slot={batch_id % SNAPSHOT_SLOTS}"
+    snapshot.coalesce(1).write.mode("overwrite").json(target)
 
 
 def append_history(entry: DataFrame, root: str, batch_id: int) -> None:
@@ -36,9 +49,10 @@ def append_history(entry: DataFrame, root: str, batch_id: int) -> None:
 def read_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """The latest snapshot as one typed row; no rows when none was written yet."""
     try:
-        return spark.read.schema(SNAPSHOT_SCHEMA).option("mode", "FAILFAST").json(snapshot_path(root))
+        slots = spark.read.schema(SNAPSHOT_SCHEMA).option("mode", "FAILFAST").json(f"{snapshot_path(root)}/*")
     except AnalysisException:
         return spark.createDataFrame([], SNAPSHOT_SCHEMA)
+    return slots.orderBy(F.col("batch_id").desc()).limit(1)
 
 
 def history_compacted_path(root: str, upto: int | None = None) -> str:

@@ -117,7 +117,7 @@ def run_weather_monitor(
         state = weather_stats(state_batch).persist()
         try:
             append_history(build_history_entry(state, batch_id, at), root, batch_id)
-            write_snapshot(build_snapshot(state, batch_id, at), root)
+            write_snapshot(build_snapshot(state, batch_id, at), root, batch_id)
         finally:
             state.unpersist()
 
