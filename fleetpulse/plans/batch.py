@@ -62,50 +62,62 @@ def category_domain_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duration_by_factor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean minutes and orders for every level of weather, traffic, vehicle, city and festival."""
     return reports.duration_by_factor(tables.prepared(spark, data_dir))
 
 
 def duration_by_order_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean minutes and orders per order type, slowest first."""
     return reports.duration_by_order_type(tables.prepared(spark, data_dir))
 
 
 def duration_by_vehicle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean minutes and orders per vehicle type, fastest first."""
     return reports.duration_by_vehicle(tables.prepared(spark, data_dir))
 
 
 def duration_by_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean minutes and orders per traffic density, slowest first."""
     return reports.duration_by_traffic(tables.prepared(spark, data_dir))
 
 
 def duration_by_festival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean minutes and orders on festival and on normal days."""
     return reports.duration_by_festival(tables.prepared(spark, data_dir))
 
 
 def duration_by_weather_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean minutes and orders for every observed weather and traffic pair, slowest first."""
     return reports.duration_by_weather_traffic(tables.prepared(spark, data_dir))
 
 
 def duration_by_order_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean minutes and orders per order date."""
     return reports.duration_by_order_date(tables.prepared(spark, data_dir))
 
 
 def worst_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten slowest weather and traffic pairs, with their position."""
     return reports.worst_conditions(reports.duration_by_weather_traffic(tables.prepared(spark, data_dir)))
 
 
 def courier_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean rating, mean minutes and orders of every courier with at least five orders."""
     return reports.courier_scorecard(tables.prepared(spark, data_dir))
 
 
 def top_couriers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten couriers with the highest mean rating."""
     return reports.top_couriers(reports.courier_scorecard(tables.prepared(spark, data_dir)))
 
 
 def bottom_couriers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten couriers with the lowest mean rating, a missing mean first."""
     return reports.bottom_couriers(reports.courier_scorecard(tables.prepared(spark, data_dir)))
 
 
 def busiest_couriers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten couriers with the most orders, with their mean minutes."""
     return reports.busiest_couriers(tables.prepared(spark, data_dir))
 
 
@@ -115,30 +127,37 @@ def courier_cohort_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rating_speed_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlation of courier mean rating with courier mean minutes."""
     return reports.rating_speed_correlation(tables.prepared(spark, data_dir))
 
 
 def festival_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean minutes on festival and normal days, and how much longer festivals take."""
     return reports.festival_gap(tables.prepared(spark, data_dir))
 
 
 def factor_spread_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Factors ranked by the spread between their slowest and fastest levels."""
     return reports.factor_spread_ranking(reports.duration_by_factor(tables.prepared(spark, data_dir)))
 
 
 def duration_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean, deviation, extremes and approximate quantiles of delivery minutes."""
     return reports.duration_distribution(tables.prepared(spark, data_dir))
 
 
 def duration_distribution_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean, deviation, extremes and exact nearest-rank quantiles of delivery minutes."""
     return reports.duration_distribution(tables.prepared(spark, data_dir), exact=True)
 
 
 def slow_tail_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prepared orders at or above the 90th percentile of delivery minutes."""
     return reports.slow_tail_orders(tables.prepared(spark, data_dir))
 
 
 def bottleneck_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Slow-tail orders per weather, traffic and vehicle combination, largest first."""
     return reports.bottleneck_conditions(reports.slow_tail_orders(tables.prepared(spark, data_dir)))
 
 
@@ -148,10 +167,12 @@ def top_bottlenecks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bottleneck_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each combination's orders that fall in the slow tail."""
     return reports.bottleneck_rates(tables.prepared(spark, data_dir))
 
 
 def duration_quantiles_by_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of delivery minutes per traffic level."""
     return reports.duration_quantiles_by_traffic(tables.prepared(spark, data_dir))
 
 

@@ -95,10 +95,12 @@ def weather_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weather_by_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live weather groups ranked by order count."""
     return mon.weather_by_volume(live_weather_monitor(spark, data_dir))
 
 
 def weather_by_duration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live weather groups ranked by mean minutes, slowest first."""
     return mon.weather_by_duration(live_weather_monitor(spark, data_dir))
 
 
