@@ -122,6 +122,7 @@ def busiest_couriers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def courier_cohort_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unweighted mean minutes of the top-rated and of the bottom-rated couriers."""
     scorecard = reports.courier_scorecard(tables.prepared(spark, data_dir))
     return reports.courier_cohort_gap(reports.top_couriers(scorecard), reports.bottom_couriers(scorecard))
 
@@ -162,6 +163,7 @@ def bottleneck_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_bottlenecks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten combinations holding the most slow-tail orders."""
     slow = reports.slow_tail_orders(tables.prepared(spark, data_dir))
     return reports.top_bottlenecks(reports.bottleneck_conditions(slow))
 
