@@ -49,16 +49,21 @@ def read_order_stream(
     path: str | None = None,
     path_glob: str | None = None,
     max_files_per_trigger: int | None = None,
+    max_offsets_per_trigger: int | None = None,
 ) -> DataFrame:
     """Subscribe to the order topic from the earliest offset.
 
     With ``fmt="kafka"`` pass ``kafka.bootstrap.servers`` and ``subscribe`` in
-    ``options``. Any other format reads message files with the Kafka columns
-    from ``path`` (optionally filtered by ``path_glob``), oldest first.
+    ``options``; ``max_offsets_per_trigger`` caps how many messages one
+    micro-batch takes, so a backlog is worked off in bounded batches. Any
+    other format reads message files with the Kafka columns from ``path``
+    (optionally filtered by ``path_glob``), oldest first.
     """
     reader = spark.readStream.format(fmt)
     if fmt == "kafka":
         reader = reader.option("startingOffsets", "earliest")
+        if max_offsets_per_trigger:
+            reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
     else:
         reader = reader.schema(MESSAGE_SCHEMA).option("latestFirst", "false")
         if path_glob:
