@@ -172,12 +172,16 @@ def courier_live_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_weather_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-weather counts and means with every order ID counted once."""
+    """Per-weather counts and means with every order id counted once.
+
+    The stream keeps each order's earliest copy in JVM state and logs the
+    changes; the totals are taken over the newest copy per id when read.
+    """
     root = fresh_run_dir(spark, "dedup-weather")
-    dedup.run_deduplicated_weather_monitor(
+    dedup.run_earliest_copy_log(
         topic_stream(spark, data_dir), root, trigger=AVAILABLE_NOW, state_partitions=_state_partitions(spark)
     ).awaitTermination()
-    return dedup.read_deduplicated_stats(spark, root)
+    return dedup.read_stats_from_earliest_copies(spark, root)
 
 
 def late_event_audit(spark: SparkSession, data_dir: str, lag_seconds: int = 600) -> DataFrame:

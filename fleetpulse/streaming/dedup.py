@@ -3,13 +3,22 @@
 A resent message carries the same order ``ID`` as the original. Among the
 messages of one ID the one with the earliest broker timestamp counts (ties:
 lower partition, then lower offset), and it can arrive after another copy
-was already counted. A keyed state per ID remembers the message that counts
-now; when a better one arrives the operator emits a retraction of the old
-contribution and the new one. The contributions are folded into a small
-per-weather totals table, one version per micro-batch.
-
-The state grows with the number of distinct order IDs. Use the RocksDB state
-store provider for large topics.
+was already counted. Two jobs keep that rule, with different costs:
+
+``run_earliest_copy_log`` keeps each order's earliest copy with a built-in
+streaming aggregation (JVM state, combined map-side) and logs the ids each
+micro-batch changes; totals are computed when read, in one pass over the
+ids. Cheap per message; the query over the whole topic uses it.
+
+``run_deduplicated_weather_monitor`` keeps running per-weather totals up to
+date on every micro-batch: a keyed state per ID remembers the copy that
+counts, and when a better one arrives it emits a retraction of the old
+contribution and the new one, folded into a small totals table per batch.
+Reads are constant-cost, but every message passes through a per-key Python
+function.
+
+Both keep state per distinct order ID; use the RocksDB state store provider
+for large topics.
 """
 
 from __future__ import annotations
@@ -190,3 +199,47 @@ def read_deduplicated_stats(spark: SparkSession, root: str) -> DataFrame:
         F.col("count").cast("long"),
         half_up_mean(F.col("duration_total"), F.col("durations")).alias("avg_delivery_min"),
     )
+
+
+def run_earliest_copy_log(
+    messages: DataFrame,
+    root: str,
+    checkpoint: str | None = None,
+    trigger: str = DEFAULT_TRIGGER,
+    state_partitions: int | None = None,
+) -> StreamingQuery:
+    """Keep each order's earliest message in JVM state, as an update-mode change log.
+
+    The earliest copy is the minimum of ``(timestamp, partition, offset,
+    weather, minutes)`` per order id, a combinable aggregate: copies of a hot
+    id are reduced map-side before the shuffle. Each micro-batch logs only
+    the ids whose earliest copy it changed. Per-weather totals are computed
+    when read (``read_stats_from_earliest_copies``): per-trigger cost stays
+    proportional to the batch, reads cost one pass over the ids, bounded by
+    ``compact_change_log``.
+    """
+    from fleetpulse.streaming.jobs import run_keyed_aggregate
+
+    events = candidate_events(messages)
+    own_key = F.concat(F.lit("\u0000"), F.col("part").cast("string"), F.lit(":"), F.col("off").cast("string"))
+    keyed = events.where(F.col("order_key").isNotNull() | F.col("minutes").isNotNull()).select(
+        F.coalesce(F.col("order_key"), own_key).alias("order_key"),
+        F.struct("ts_us", "part", "off", "weather", "minutes").alias("copy"),
+    )
+    earliest = keyed.groupBy("order_key").agg(F.min("copy").alias("earliest"))
+    return run_keyed_aggregate(earliest, root, checkpoint, trigger, state_partitions)
+
+
+def read_stats_from_earliest_copies(spark: SparkSession, root: str) -> DataFrame:
+    """``(weather, count, avg_delivery_min)`` over the earliest copy of every order."""
+    from fleetpulse.streaming.jobs import read_latest_values
+
+    schema = (
+        "order_key string, earliest struct<ts_us: bigint, part: int, off: bigint, weather: string, minutes: double>"
+    )
+    latest = read_latest_values(spark, root, ["order_key"], schema)
+    counted = latest.select("earliest.weather", "earliest.minutes").where(F.col("minutes").isNotNull())
+    return counted.groupBy("weather").agg(
+        F.count(F.lit(1)).alias("count"),
+        half_up_mean(exact_sum(F.col("minutes")), F.count(F.col("minutes"))).alias("avg_delivery_min"),
+    )
