@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.functions import exact_sum, half_up_mean, half_up_ratio, utc_seconds_timestamp
+from fleetpulse.functions import duration_minutes, exact_sum, half_up_mean, half_up_ratio, utc_seconds_timestamp
 from fleetpulse.operators import events as ev
 from fleetpulse.operators import monitor as mon
 from fleetpulse.operators.sequence import late_events
@@ -30,6 +30,10 @@ from fleetpulse.streaming.jobs import (
 )
 
 
+# The event fields the per-date view reads, as text.
+_DATED_EVENT = "Order_Date string, `Time_taken (min)` string"
+
+
 def topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order topic table read as a stream from its first message."""
     return read_order_stream(spark, fmt="parquet", path=data_dir, path_glob=f"{tables.ORDER_MESSAGES}.parquet")
@@ -184,6 +188,36 @@ def deduplicated_weather_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedup.read_stats_from_earliest_copies(spark, root)
 
 
+def live_orders_by_order_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running order count and mean minutes per order date over the topic.
+
+    Events are filtered as in the weather monitor (no readable duration:
+    dropped; zero and negative durations stay). The date is the event's
+    ``Order_Date`` as yyyy-MM-dd; a missing or unreadable one is its own group.
+    """
+    root = fresh_run_dir(spark, "orders-by-date")
+    value = F.col("value")
+    parsed = topic_stream(spark, data_dir).select(
+        F.when(F.is_valid_utf8(value), F.from_json(value.cast("string"), _DATED_EVENT)).alias("_e")
+    )
+    date_text = F.col("_e.Order_Date")
+    shaped = F.coalesce(date_text.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.lit(False))
+    per_date = (
+        parsed.select(
+            F.when(shaped, F.try_to_date(date_text, "yyyy-MM-dd")).alias("order_date"),
+            duration_minutes(F.col("_e").getField("Time_taken (min)")).alias("delivery_time_min"),
+        )
+        .where(F.col("delivery_time_min").isNotNull())
+        .groupBy("order_date")
+        .agg(F.count(F.lit(1)).alias("orders"), exact_sum(F.col("delivery_time_min")).alias("duration_total"))
+    )
+    run_keyed_aggregate(per_date, root, trigger=AVAILABLE_NOW, state_partitions=_state_partitions(spark)).awaitTermination()
+    latest = read_latest_values(spark, root, ["order_date"], "order_date date, orders long, duration_total decimal(38,6)")
+    return latest.select(
+        "order_date", "orders", half_up_mean(F.col("duration_total"), F.col("orders")).alias("avg_delivery_min")
+    ).orderBy(F.col("order_date").asc_nulls_first())
+
+
 def late_event_audit(spark: SparkSession, data_dir: str, lag_seconds: int = 600) -> DataFrame:
     """Messages whose event time lags the partition's running maximum by over ``lag_seconds``."""
     messages = tables.messages(spark, data_dir)

@@ -139,7 +139,15 @@ BATCH_LIVE_MEAN_CHECK_SQL = (
     "AS difference FROM b, l"
 )
 
+LIVE_ORDERS_BY_ORDER_DATE_SQL = (
+    f"WITH {EVENTS_CTE}, d AS (SELECT CASE WHEN regexp_full_match(v->>'$.Order_Date', '\\d{{4}}-\\d{{2}}-\\d{{2}}') "
+    "THEN CAST(try_strptime(v->>'$.Order_Date', '%Y-%m-%d') AS DATE) END AS order_date, minutes FROM events) "
+    f"SELECT order_date, count(*) AS orders, {_MEAN} AS avg_delivery_min FROM d GROUP BY order_date "
+    "ORDER BY order_date NULLS FIRST"
+)
+
 TOPIC_SQL: dict[str, str] = {
+    "live_orders_by_order_date": LIVE_ORDERS_BY_ORDER_DATE_SQL,
     "decode_order_events": DECODE_ORDER_EVENTS_SQL,
     "undecodable_messages": UNDECODABLE_MESSAGES_SQL,
     "live_weather_monitor": LIVE_WEATHER_MONITOR_SQL,
