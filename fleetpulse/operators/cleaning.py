@@ -86,9 +86,14 @@ def parse_order_date(df: DataFrame, strict: bool = True) -> DataFrame:
     return df.withColumn("order_date", parsed).where(F.col("order_date").isNotNull())
 
 
-def parse_rating(df: DataFrame) -> DataFrame:
-    """Rating text as a double; text that is not a number becomes null."""
-    return df.withColumn("rating", F.col("rating").try_cast("double"))
+def parse_rating(df: DataFrame, strict: bool = False) -> DataFrame:
+    """Rating text as a double, with no range check.
+
+    Text that is not a number becomes null; ``strict=True`` uses the plain
+    cast instead, which fails on such text under ANSI mode.
+    """
+    rating = F.col("rating")
+    return df.withColumn("rating", rating.cast("double") if strict else rating.try_cast("double"))
 
 
 def clean_orders(

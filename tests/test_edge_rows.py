@@ -187,3 +187,10 @@ def test_approximate_slow_tail_uses_an_observed_value(spark):
     df = _prepared(spark, rows).withColumn("order_id", F.col("courier_id"))
     slow = reports.slow_tail_orders(df, exact=False).collect()
     assert {r.p90 for r in slow} == {40.0} and len(slow) == 1
+
+
+def test_rating_parse_lenient_and_strict(spark):
+    df = spark.createDataFrame([("4.5",), ("6",), ("abc",)], "rating string")
+    assert [r.rating for r in cleaning.parse_rating(df).collect()] == [4.5, 6.0, None]
+    with pytest.raises(PySparkException):
+        cleaning.parse_rating(df, strict=True).collect()
