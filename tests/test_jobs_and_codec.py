@@ -112,3 +112,11 @@ def test_exact_quantiles_are_nearest_rank(spark, sf001):
     d = batch.duration_distribution_exact(spark, sf001).collect()[0]
     for q, name in zip(reports.QUANTILES, reports.QUANTILE_NAMES):
         assert d[name] == values[math.ceil(q * len(values)) - 1]
+
+
+def test_topic_files_read_back_as_messages(spark, sf001, tmp_path):
+    from fleetpulse.sources.topic import read_order_messages
+
+    messages = read_order_messages(spark, "parquet", path=f"{sf001}/order_messages.parquet")
+    assert messages.columns == ["key", "value", "topic", "partition", "offset", "timestamp", "timestampType"]
+    assert messages.count() == tables.messages(spark, sf001).count()
