@@ -119,3 +119,17 @@ def parse_history_lines(lines: DataFrame) -> DataFrame:
         "e.avg_delivery_min",
         "e.weather_totals",
     )
+
+
+def read_history_log(spark: SparkSession, path: str) -> DataFrame:
+    """A JSON-lines history file (one entry appended per micro-batch) as typed entries.
+
+    ``line_no`` follows the order of lines in the file (increasing, though not
+    consecutive across splits), so a replayed batch's later line wins in the
+    history views. Blank lines are skipped; any other line must be a history
+    object or the read fails.
+    """
+    lines = spark.read.text(path).select(
+        F.monotonically_increasing_id().alias("line_no"), F.col("value")
+    )
+    return parse_history_lines(lines)

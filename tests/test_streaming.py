@@ -199,3 +199,26 @@ def test_earliest_copy_log_counts_each_order_once(spark, tmp_path):
     dedup.run_earliest_copy_log(stream, str(root), trigger=AVAILABLE_NOW).awaitTermination()
     got = {r.weather: (r["count"], r.avg_delivery_min) for r in dedup.read_stats_from_earliest_copies(spark, str(root)).collect()}
     assert got == {"Sunny": (1, 50.0), "Fog": (1, 20.0), "Windy": (2, 6.0)}
+
+
+def test_history_log_file_reads_in_line_order(spark, tmp_path):
+    from fleetpulse.operators.history import history_trend
+    from fleetpulse.sources.monitor_files import read_history_log
+
+    # Made-up history lines: batch 1 written twice after a restart, and a blank line.
+    lines = [
+        '{"batch_id": 0, "updated_at": "2024-01-01T00:00:00Z", "total_orders": 3, "orders_per_min": 18, "avg_delivery_min": 27.5, "weather_totals": {"Fog": 2, "Sunny": 1}}',
+        '{"batch_id": 1, "updated_at": "2024-01-01T00:00:10Z", "total_orders": 6, "orders_per_min": 36, "avg_delivery_min": 17.5, "weather_totals": {"Fog": 3, "Sunny": 1}}',
+        "",
+        '{"batch_id": 1, "updated_at": "2024-01-01T00:01:10Z", "total_orders": 6, "orders_per_min": 36, "avg_delivery_min": 17.5, "weather_totals": {"Fog": 3, "Sunny": 1}}',
+    ]
+    path = tmp_path / "history.jsonl"
+    path.write_text("\n".join(lines) + "\n")
+    entries = read_history_log(spark, str(path))
+    assert entries.count() == 3
+    trend = [(r.batch_id, r.total_orders) for r in history_trend(entries).collect()]
+    assert trend == [(0, 3), (1, 6)]
+    from fleetpulse.operators.history import latest_entry_per_batch
+
+    latest = {r.batch_id: r.updated_at for r in latest_entry_per_batch(entries).collect()}
+    assert latest == {0: "2024-01-01T00:00:00Z", 1: "2024-01-01T00:01:10Z"}
