@@ -98,7 +98,12 @@ def batch_reports(
 
 
 def run_batch_reports(
-    spark: SparkSession, clean_path: str, output_root: str, work_dir: str, clean_format: str | None = None
+    spark: SparkSession,
+    clean_path: str,
+    output_root: str,
+    work_dir: str,
+    clean_format: str | None = None,
+    report_format: str = "csv",
 ) -> list[str]:
     """Prepare the clean orders once and write every report folder.
 
@@ -106,7 +111,8 @@ def run_batch_reports(
     then scans only the columns it needs from that table instead of re-reading
     and re-parsing the clean text, and the reports' lineage starts there. The
     key-factor summary and the courier scorecard, each cut into several
-    folders, are written there once too.
+    folders, are written there once too. Report folders are headed CSV by
+    default; ``report_format="parquet"`` keeps their types.
     """
     work = work_dir.rstrip("/")
     prepare_orders(read_clean_orders(spark, clean_path, clean_format)).write.mode("overwrite").parquet(
@@ -118,7 +124,7 @@ def run_batch_reports(
     folders = batch_reports(
         prepared, spark.read.parquet(f"{work}/by_factor"), spark.read.parquet(f"{work}/scorecard")
     )
-    return write_reports(folders, output_root)
+    return write_reports(folders, output_root, report_format)
 
 
 def delivery_batch_reports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -120,3 +120,12 @@ def test_topic_files_read_back_as_messages(spark, sf001, tmp_path):
     messages = read_order_messages(spark, "parquet", path=f"{sf001}/order_messages.parquet")
     assert messages.columns == ["key", "value", "topic", "partition", "offset", "timestamp", "timestampType"]
     assert messages.count() == tables.messages(spark, sf001).count()
+
+
+def test_reports_can_be_written_as_parquet(spark, sf001, tmp_path):
+    clean_path = str(tmp_path / "clean")
+    jobs.write_clean_orders(batch.clean_delivery_orders(spark, sf001), clean_path)
+    written = jobs.run_batch_reports(spark, clean_path, str(tmp_path / "reports"), str(tmp_path / "work"), report_format="parquet")
+    traffic = spark.read.parquet(next(p for p in written if p.endswith("b4_by_traffic")))
+    assert dict(traffic.dtypes)["avg_min"] == "double"
+    assert traffic.count() == batch.duration_by_traffic(spark, sf001).count()
