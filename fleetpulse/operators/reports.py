@@ -375,3 +375,24 @@ def duration_by_hour_of_day(prepared_with_times: DataFrame) -> DataFrame:
         "hour", F.substring(F.col("time_ordered"), 1, 2).cast("int")
     )
     return grouped_summary(with_hour, ["hour"]).orderBy("hour")
+
+
+def courier_trend_by_week(df: DataFrame, min_orders: int = 5) -> DataFrame:
+    """Per courier and week (starting Monday): orders and mean minutes.
+
+    Only couriers with ``min_orders`` or more orders in total. The weekly
+    summary is aggregated first; the courier total is a window over each
+    courier's weeks, a handful of rows, so no second pass over orders and
+    no join.
+    """
+    weekly = grouped_summary(
+        df.withColumn("week_start", F.date_trunc("week", F.col("order_date")).cast("date")),
+        ["courier_id", "week_start"],
+    )
+    total = F.sum("orders").over(Window.partitionBy("courier_id"))
+    return (
+        weekly.withColumn("_total", total)
+        .where(F.col("_total") >= min_orders)
+        .select("courier_id", "week_start", "orders", "avg_min")
+        .orderBy(_asc("courier_id"), _asc("week_start"))
+    )

@@ -187,3 +187,8 @@ def duration_by_hour_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean delivery minutes and orders per hour of the order time."""
     prepared = prepare_orders(tables.clean(spark, data_dir), keep=("time_ordered",))
     return reports.duration_by_hour_of_day(prepared)
+
+
+def courier_trend_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders and mean minutes per courier and week, for couriers with at least five orders."""
+    return reports.courier_trend_by_week(tables.prepared(spark, data_dir))

@@ -285,7 +285,16 @@ DURATION_BY_HOUR_OF_DAY_SQL = (
     "CAST(count(*) AS BIGINT) AS orders FROM p GROUP BY hour ORDER BY hour"
 )
 
+COURIER_TREND_BY_WEEK_SQL = (
+    f"WITH {PREPARED_CTE}, w AS (SELECT courier_id, CAST(date_trunc('week', order_date) AS DATE) AS week_start, "
+    f"{half_up_mean_sql('sum(CAST(delivery_time_min AS DECIMAL(28,6)))', 'count(delivery_time_min)')} AS avg_min, "
+    "CAST(count(*) AS BIGINT) AS orders FROM prepared GROUP BY 1, 2) "
+    "SELECT courier_id, week_start, orders, avg_min FROM w "
+    "QUALIFY sum(orders) OVER (PARTITION BY courier_id) >= 5 ORDER BY courier_id NULLS FIRST, week_start NULLS FIRST"
+)
+
 BATCH_REPORT_SQL: dict[str, str] = {
+    "courier_trend_by_week": COURIER_TREND_BY_WEEK_SQL,
     "pickup_delay_by_traffic": PICKUP_DELAY_BY_TRAFFIC_SQL,
     "duration_by_hour_of_day": DURATION_BY_HOUR_OF_DAY_SQL,
     "read_raw_orders": READ_RAW_ORDERS_SQL,
