@@ -24,6 +24,7 @@ BATCH_REPORTS = [
     "duration_distribution_exact", "slow_tail_orders", "bottleneck_conditions", "bottleneck_rates",
     "festival_gap", "factor_spread_ranking", "cleaning_funnel", "rejected_orders", "order_id_duplicates",
     "category_domain_check", "null_profile", "rating_speed_correlation", "duration_quantiles_by_traffic",
+    "pickup_delay_by_traffic", "duration_by_hour_of_day", "courier_trend_by_week",
 ]
 
 
@@ -70,3 +71,8 @@ def test_late_audit_windows_by_block_not_by_partition_alone(spark, sf001):
 def test_history_position_windows_by_block(spark, sf001):
     plan = _plan(history.history_latest_first(spark, sf001))
     assert re.search(r"hashpartitioning\(_block#\d+", plan)
+
+
+def test_weekly_trend_filters_couriers_without_a_join(spark, sf001):
+    plan = _plan(batch.courier_trend_by_week(spark, sf001))
+    assert "Join" not in plan and "hashpartitioning(courier_id" in plan
