@@ -11,7 +11,8 @@ from fleetpulse.schema import MISSING_TOKENS
 
 # Hour and minute of one or two digits each, nothing else around them, and a
 # real time of day: hour 0-23, minute 0-59.
-_VALID_CLOCK = r"^([01]?[0-9]|2[0-3]):[0-5]?[0-9]$"
+# "\z" is the very end of the text: "$" would also match before a final line break.
+_VALID_CLOCK = r"^([01]?[0-9]|2[0-3]):[0-5]?[0-9]\z"
 
 # Every "(min)" marker and the white space right after it.
 _MINUTES_MARKER = r"\(min\)\s*"
@@ -73,6 +74,6 @@ def utc_seconds_timestamp(c: Column) -> Column:
     The zone is appended explicitly so the result does not depend on the
     session time zone.
     """
-    shaped = F.coalesce(c.rlike(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}$"), F.lit(False))
+    shaped = F.coalesce(c.rlike(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\z"), F.lit(False))
     parsed = F.try_to_timestamp(F.concat(c, F.lit("Z")), F.lit("yyyy-MM-dd'T'HH:mm:ssX"))
     return F.when(shaped, parsed)

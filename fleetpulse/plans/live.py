@@ -201,7 +201,7 @@ def live_orders_by_order_date(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(F.is_valid_utf8(value), F.from_json(value.cast("string"), _DATED_EVENT)).alias("_e")
     )
     date_text = F.col("_e.Order_Date")
-    shaped = F.coalesce(date_text.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.lit(False))
+    shaped = F.coalesce(date_text.rlike(r"^\d{4}-\d{2}-\d{2}\z"), F.lit(False))
     per_date = (
         parsed.select(
             F.when(shaped, F.try_to_date(date_text, "yyyy-MM-dd")).alias("order_date"),

@@ -35,7 +35,7 @@ def _raw_frame(spark, rows):
 
 
 def test_clock_times(spark):
-    values = ["21:55", "9:05", "9:5", "00:00", "24:00", "24:05", "10:60", "0.458333333", "1", "21:55:00", "009:005", None, " 9:05"]
+    values = ["21:55", "9:05", "9:5", "00:00", "24:00", "24:05", "10:60", "0.458333333", "1", "21:55:00", "009:005", None, " 9:05", "9:05\n"]
     df = spark.createDataFrame([(v,) for v in values], "t string")
     got = df.select("t", is_clock_time(F.col("t")).alias("ok"), normalized_clock(F.col("t")).alias("n")).collect()
     ok = {r.t: (r.ok, r.n if r.ok else None) for r in got}
@@ -43,7 +43,7 @@ def test_clock_times(spark):
     assert ok["9:05"] == (True, "09:05:00")
     assert ok["9:5"] == (True, "09:05:00")
     assert ok["00:00"] == (True, "00:00:00")
-    for bad in ["24:00", "24:05", "10:60", "0.458333333", "1", "21:55:00", "009:005", None, " 9:05"]:
+    for bad in ["24:00", "24:05", "10:60", "0.458333333", "1", "21:55:00", "009:005", None, " 9:05", "9:05\n"]:
         assert ok[bad][0] is False
 
 
