@@ -107,7 +107,8 @@ def compare_with_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     ``near_next`` is null. Of rows that repeat an id, one stands for the next document.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
-    sizes = texts.where("id is not null").groupBy("id").agg(F.max(F.length("text")).alias("n"))
+    placed, unplaced = texts.where("id is not null"), texts.where("id is null")
+    sizes = placed.groupBy("id").agg(F.max(F.length("text")).alias("n"))
     sizes = stored(sizes, "sizes")
     last = sizes.agg(F.max(F.struct("id", "n")).alias("last")).first()["last"] or (None, None)
     before = previous_row(sizes, "id", ["id", "n"]).select(
@@ -115,19 +116,13 @@ def compare_with_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     )
 
     quarter = lambda n: F.floor(n / 4).cast("int")
-    heads = texts.join(before, "id").select(F.col("before").alias("id"), F.left("text", quarter(F.col("before_n"))).alias("head"))
+    heads = placed.join(before, "id").select(F.col("before").alias("id"), F.left("text", quarter(F.col("before_n"))).alias("head"))
     heads = heads.groupBy("id").agg(F.max("head").alias("head"))
     n = F.length("text")
     edited = F.concat(F.left("text", n - quarter(n)), F.left(F.coalesce("head", F.lit("")), quarter(n)))
-    both = texts.join(heads, "id", "left").select("id", F.monotonically_increasing_id().alias("row"), n.alias("n_chars"), "text", edited.alias("edited_text"))
-
-    # the join left the rows dealt by id, so the fingerprints need no further shuffle
-    keys = ["id", "row", "n_chars", "edited_sha256", "edit"]
-    versions = F.array(F.struct(F.lit(0).alias("edit"), "text"), F.struct(F.lit(1).alias("edit"), F.col("edited_text").alias("text")))
-    rows = both.select("id", "row", "n_chars", F.sha2("edited_text", 256).alias("edited_sha256"), F.explode(versions).alias("version"))
-    prints = with_fingerprints(rows.select(*keys[:-1], "version.edit", "version.text"), "text", keys)
-    of = [F.max(F.when(F.col("edit") == k, F.col("fingerprint"))).alias(c) for k, c in enumerate(("fingerprint", "edited_fingerprint"))]
-    prints = stored(prints.groupBy(*keys[:-1]).agg(*of), "fingerprints")
+    both = placed.join(heads, "id", "left")  # reads the shuffled texts of the join before again
+    parts = [rows.select("id", n.alias("n_chars"), "text", edited.alias("edited_text")) for rows in (both, unplaced.withColumn("head", F.lit("")))]
+    prints = stored(_both_fingerprints(parts[0]).unionByName(_both_fingerprints(parts[1])), "fingerprints")
 
     following = prints.groupBy("id").agg(F.max("fingerprint").alias("next")).join(before, "id").select(F.col("before").alias("id"), "next")
     return prints.join(following, "id", "left").select(
@@ -139,3 +134,17 @@ def compare_with_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
         likeness(F.col("fingerprint"), F.col("next")).alias("near_next"),
     )
+
+
+def _both_fingerprints(rows: DataFrame) -> DataFrame:
+    """``fingerprint`` and ``edited_fingerprint`` of rows with ``text`` and ``edited_text``.
+
+    Rows dealt by id stay where they are.
+    """
+    keys = ["id", "row", "n_chars", "edited_sha256"]
+    versions = F.array(F.struct(F.lit(0).alias("edit"), "text"), F.struct(F.lit(1).alias("edit"), F.col("edited_text").alias("text")))
+    named = rows.withColumn("row", F.monotonically_increasing_id()).withColumn("edited_sha256", F.sha2("edited_text", 256))
+    named = named.select(*keys, F.explode(versions).alias("version"))
+    prints = with_fingerprints(named.select(*keys, "version.edit", "version.text"), "text", [*keys, "edit"])
+    names = ("fingerprint", "edited_fingerprint")
+    return prints.groupBy(*keys).agg(*[F.max(F.when(F.col("edit") == k, F.col("fingerprint"))).alias(c) for k, c in enumerate(names)])
