@@ -16,6 +16,7 @@ from fleetpulse.functions.text import (
     minute_of_day,
     missing_to_null,
     normalized_clock,
+    one_json_object,
     strip_spaces,
     utc_seconds_timestamp,
 )
@@ -30,6 +31,7 @@ __all__ = [
     "minute_of_day",
     "missing_to_null",
     "normalized_clock",
+    "one_json_object",
     "strip_spaces",
     "utc_seconds_timestamp",
 ]

@@ -6,6 +6,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from fleetpulse.schema import MISSING_TOKENS
 
@@ -68,6 +69,23 @@ def duration_minutes(c: Column, strict: bool = False) -> Column:
     return text.try_cast(_DURATION_DECIMAL).cast("double")
 
 
+def one_json_object(text: Column, schema: str | StructType, options: dict[str, str] | None = None) -> Column:
+    """The text parsed as exactly one JSON object; null for anything else.
+
+    A JSON parser stops at the end of the first object and ignores what follows.
+    Inside a wrapper the text has to end where its object ends, so trailing text,
+    a second object, an array and single-quoted text are all refused.
+    """
+    if isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
+    wrapper = StructType([StructField("object", schema), StructField("end", IntegerType())])
+    parsed = F.from_json(
+        F.concat(F.lit('{"object":'), text, F.lit(',"end":1}')), wrapper, {"allowSingleQuotes": "false"} | (options or {})
+    )
+    is_object = F.coalesce(F.json_object_keys(text).isNotNull(), F.lit(False))
+    return F.when(is_object & (parsed["end"] == 1), parsed["object"])
+
+
 def utc_seconds_timestamp(c: Column) -> Column:
     """Instant from zone-less ``yyyy-MM-ddTHH:mm:ss`` text read as UTC; null if unreadable.
 

@@ -68,6 +68,20 @@ def normalize_times(df: DataFrame) -> DataFrame:
     )
 
 
+def order_day(text: Column) -> Column:
+    """The date that day-month-year text names; null if it has another shape or is no real date."""
+    shaped = F.coalesce(text.rlike(r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}\z"), F.lit(False))
+    return F.when(shaped, F.try_to_date(text, DATE_PATTERN))
+
+
+def invalid_dates() -> Column:
+    """Aggregate: rows that cleaning keeps although their order date is no date."""
+    complete = F.lit(True)
+    for column in REQUIRED_COLUMNS:
+        complete = complete & F.col(column).isNotNull()
+    return F.count_if(complete & has_valid_times() & order_day(F.col("order_date")).isNull())
+
+
 def parse_order_date(df: DataFrame, strict: bool = True) -> DataFrame:
     """Parse day-month-year text (one- or two-digit day and month) into a date.
 
@@ -75,7 +89,7 @@ def parse_order_date(df: DataFrame, strict: bool = True) -> DataFrame:
     bad date never slips silently into the clean table; ``strict=False`` drops
     such rows instead.
     """
-    parsed = F.try_to_date(F.col("order_date"), DATE_PATTERN)
+    parsed = order_day(F.col("order_date"))
     if strict:
         # The error branch is reached only when the parse gave null for text.
         failure = F.when(
@@ -89,11 +103,12 @@ def parse_order_date(df: DataFrame, strict: bool = True) -> DataFrame:
 def parse_rating(df: DataFrame, strict: bool = False) -> DataFrame:
     """Rating text as a double, with no range check.
 
-    Text that is not a number becomes null; ``strict=True`` uses the plain
+    Text that is not a finite number becomes null; ``strict=True`` uses the plain
     cast instead, which fails on such text under ANSI mode.
     """
-    rating = F.col("rating")
-    return df.withColumn("rating", rating.cast("double") if strict else rating.try_cast("double"))
+    rating = F.col("rating").cast("double") if strict else F.col("rating").try_cast("double")
+    finite = ~F.isnan(rating) & (F.abs(rating) < float("inf"))
+    return df.withColumn("rating", F.when(finite, rating))
 
 
 def clean_orders(

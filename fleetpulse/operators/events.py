@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetpulse.functions import duration_minutes, strip_spaces
+from fleetpulse.functions import duration_minutes, one_json_object, strip_spaces
 from fleetpulse.schema import DECODED_EVENT_FIELDS, EVENT_FIELDS
 
 # White space a general-purpose string strip removes: ASCII white space, the
@@ -76,12 +76,12 @@ def encode_clean_orders(clean: DataFrame, at: Column | None = None) -> DataFrame
 
 def decoded_struct(value: Column) -> Column:
     """The event fields of a message value; all null unless it is one UTF-8 JSON object."""
-    return F.when(F.is_valid_utf8(value), F.from_json(value.cast("string"), DECODE_SCHEMA))
+    return F.when(F.is_valid_utf8(value), one_json_object(value.cast("string"), DECODE_SCHEMA))
 
 
 def is_json_object(value: Column) -> Column:
     """True iff the message value is valid UTF-8 holding one JSON object."""
-    is_object = F.is_valid_utf8(value) & F.json_object_keys(value.cast("string")).isNotNull()
+    is_object = F.is_valid_utf8(value) & one_json_object(value.cast("string"), DECODE_SCHEMA).isNotNull()
     return F.coalesce(is_object, F.lit(False))
 
 

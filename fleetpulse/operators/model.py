@@ -17,16 +17,23 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetpulse.schema import CATEGORY_DOMAINS
+
 CATEGORIES: tuple[str, ...] = ("weather", "traffic", "vehicle", "order_type", "festival", "city")
 MISSING_LEVEL = "(missing)"
+OTHER_LEVEL = "(other)"
+# Known texts of each category, so that the number of features does not grow with the data.
+LEVELS = CATEGORY_DOMAINS | {"city": ("Metro", "Urban", "Semi-Urban"), "vehicle": (*CATEGORY_DOMAINS["vehicle"], "bicycle")}
 LABEL = "delivery_time_min"
 
 
 def model_features(df: DataFrame, rating_fill: float) -> DataFrame:
-    """Categories with null as a level of its own; a missing rating takes ``rating_fill``."""
-    return df.fillna(MISSING_LEVEL, subset=list(CATEGORIES)).withColumn(
-        "rating_value", F.coalesce(F.col("rating"), F.lit(rating_fill))
-    )
+    """Categories with null as one level and all unknown texts as another; a missing rating takes ``rating_fill``."""
+    levels = {
+        c: F.when(F.col(c).isNull(), MISSING_LEVEL).when(F.col(c).isin(*LEVELS[c]), F.col(c)).otherwise(OTHER_LEVEL)
+        for c in CATEGORIES
+    }
+    return df.withColumns(levels | {"rating_value": F.coalesce(F.col("rating"), F.lit(rating_fill))})
 
 
 def fit_delivery_time_model(train: DataFrame) -> tuple[PipelineModel, float]:

@@ -138,6 +138,18 @@ def snapshot_kpis(snapshot: DataFrame) -> DataFrame:
     )
 
 
+def kpis_or_zero(snapshot: DataFrame) -> DataFrame:
+    """``snapshot_kpis``, or one row with no orders when nothing was counted yet."""
+    kpis = snapshot_kpis(snapshot)
+    one = snapshot.sparkSession.range(1).select(F.lit(True).alias("_one"))
+    found = one.join(kpis.withColumn("_one", F.lit(True)), "_one", "left")
+    return found.select(
+        F.coalesce("total_orders", F.lit(0)).alias("total_orders"),
+        F.coalesce("orders_per_minute", F.lit(0).cast(kpis.schema["orders_per_minute"].dataType)).alias("orders_per_minute"),
+        *kpis.columns[2:],
+    )
+
+
 def weather_totals(history_entry: DataFrame) -> DataFrame:
     """``(weather, count)`` for each named weather of a history entry."""
     return history_entry.select(F.explode(F.col("weather_totals")).alias("weather", "count"))

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.functions import exact_sum, half_up_mean, half_up_ratio, half_up_round, minute_of_day
+from fleetpulse.functions.numbers import SUM_TYPE
 from fleetpulse.operators.ranking import top_k
 from fleetpulse.schema import FACTORS
 
@@ -137,6 +138,18 @@ def busiest_couriers(df: DataFrame, k: int = 10) -> DataFrame:
     return top_k(summary, [F.col("orders").desc(), _asc("courier_id")], k)
 
 
+def slowest_couriers_by_traffic(df: DataFrame, k: int = 10, min_orders: int = 5) -> DataFrame:
+    """The ``k`` couriers with the highest mean minutes at each traffic level.
+
+    Only couriers with ``min_orders`` orders at that level count, so a slow
+    courier is not confused with a slow road. Ties go to the smaller id.
+    """
+    groups = filter_min_orders(grouped_summary(df, ["traffic", "courier_id"]), min_orders)
+    slowest = Window.partitionBy("traffic").orderBy(F.col("avg_min").desc(), F.col("courier_id").asc())
+    ranked = groups.withColumn("position", F.row_number().over(slowest)).where(F.col("position") <= k)
+    return ranked.select("traffic", "position", "courier_id", "avg_min", "orders")
+
+
 def courier_cohort_gap(top: DataFrame, bottom: DataFrame) -> DataFrame:
     """Unweighted mean of ``avg_min`` over the top and over the bottom courier lists."""
 
@@ -159,18 +172,21 @@ def rating_speed_correlation(df: DataFrame, min_orders: int = 5) -> DataFrame:
         df.groupBy("courier_id")
         .agg(
             F.count(F.lit(1)).alias("orders"),
-            F.avg("rating").alias("mean_rating"),
-            F.avg(MEASURE).alias("mean_min"),
+            # exact means: equal ones must not differ in their last digit
+            F.avg(F.col("rating").try_cast(SUM_TYPE)).cast("double").alias("mean_rating"),
+            F.avg(F.col(MEASURE).try_cast(SUM_TYPE)).cast("double").alias("mean_min"),
         )
         .where((F.col("orders") >= min_orders) & F.col("mean_rating").isNotNull())
     )
     stats = per_courier.agg(
         F.count(F.lit(1)).alias("couriers"),
-        F.corr("mean_rating", "mean_min").alias("_r"),
-        F.var_pop("mean_rating").alias("_vr"),
-        F.var_pop("mean_min").alias("_vm"),
+        F.try_divide(
+            F.covar_pop("mean_rating", "mean_min"), F.stddev_pop("mean_rating") * F.stddev_pop("mean_min")
+        ).alias("_r"),
+        (F.max("mean_rating") > F.min("mean_rating")).alias("_vr"),
+        (F.max("mean_min") > F.min("mean_min")).alias("_vm"),
     )
-    defined = (F.col("couriers") >= 2) & (F.col("_vr") > 0) & (F.col("_vm") > 0) & ~F.isnan("_r")
+    defined = (F.col("couriers") >= 2) & F.col("_vr") & F.col("_vm") & ~F.isnan("_r")
     return stats.select("couriers", F.when(defined, F.col("_r")).alias("correlation"))
 
 
@@ -188,7 +204,7 @@ def festival_gap(df: DataFrame) -> DataFrame:
     gap_num = F.col("_sy") * F.col("_nn").cast("decimal(20,0)") - F.col("_sn") * F.col("_ny").cast(
         "decimal(20,0)"
     )
-    gap_den = F.col("_ny") * F.col("_nn")
+    gap_den = F.col("_ny").cast("decimal(19,0)") * F.col("_nn")
     return sums.select(
         half_up_mean(F.col("_sy"), F.col("_ny")).alias("yes_avg_min"),
         half_up_mean(F.col("_sn"), F.col("_nn")).alias("no_avg_min"),

@@ -121,6 +121,11 @@ def busiest_couriers(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.busiest_couriers(tables.prepared(spark, data_dir))
 
 
+def slowest_couriers_by_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten slowest couriers at each traffic level, among those with five orders there."""
+    return reports.slowest_couriers_by_traffic(tables.prepared(spark, data_dir))
+
+
 def courier_cohort_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unweighted mean minutes of the top-rated and of the bottom-rated couriers."""
     scorecard = reports.courier_scorecard(tables.prepared(spark, data_dir))

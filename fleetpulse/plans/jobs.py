@@ -18,6 +18,7 @@ from fleetpulse.operators import cleaning, reports
 from fleetpulse.operators.events import encode_clean_orders, undecodable_messages
 from fleetpulse.operators.prepare import positive_duration, prepare_orders
 from fleetpulse.plans import tables
+from fleetpulse.schema import REQUIRED_COLUMNS
 from fleetpulse.session import fresh_run_dir
 from fleetpulse.sources.topic import DEFAULT_TOPIC, publish_events
 from fleetpulse.sources.orders import (
@@ -49,12 +50,16 @@ def run_cleaning_job(
     """Clean the raw export into the clean table; return the null profile.
 
     The null profile is computed before any row is dropped. An invalid order
-    date on a kept row fails the write, so no clean table is produced. Rows
+    date on a kept row fails the job before it writes anything. Rows
     the reports cannot use are written apart when ``rejected_path`` is given.
     """
     raw = read_raw_orders(spark, raw_path)
-    # Twelve counts from one aggregation pass, taken before anything is dropped.
-    profile_rows = cleaning.null_profile(raw).collect()
+    # One pass over the raw rows, before anything is dropped or written.
+    nulls = [F.count_if(F.col(c).isNull()).alias(c) for c in REQUIRED_COLUMNS]
+    *counts, bad_dates = raw.agg(*nulls, cleaning.invalid_dates()).first()
+    if bad_dates:
+        raise ValueError(f"{bad_dates} rows have an invalid order_date; nothing was written")
+    profile_rows = list(zip(REQUIRED_COLUMNS, counts, strict=True))
     write_clean_orders(cleaning.clean_orders(raw), clean_path, clean_format)
     if rejected_path:
         valid = positive_duration(duration_minutes(F.col("time_taken")))

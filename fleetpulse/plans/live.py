@@ -13,7 +13,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.functions import duration_minutes, exact_sum, half_up_mean, half_up_ratio, utc_seconds_timestamp
+from fleetpulse.functions import (
+    duration_minutes,
+    exact_sum,
+    half_up_mean,
+    half_up_ratio,
+    one_json_object,
+    utc_seconds_timestamp,
+)
 from fleetpulse.operators import events as ev
 from fleetpulse.operators import monitor as mon
 from fleetpulse.operators.sequence import late_events
@@ -36,7 +43,8 @@ _DATED_EVENT = "Order_Date string, `Time_taken (min)` string"
 
 def topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order topic table read as a stream from its first message."""
-    return read_order_stream(spark, fmt="parquet", path=data_dir, path_glob=f"{tables.ORDER_MESSAGES}.parquet")
+    # As a pattern the path stands for a single file and for a folder of part files alike.
+    return read_order_stream(spark, fmt="parquet", path=f"{data_dir}/{tables.ORDER_MESSAGES}.parque[t]")
 
 
 def _state_partitions(spark: SparkSession) -> int:
@@ -89,8 +97,8 @@ def final_history_entry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def live_dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total orders, the per-minute estimate and the mean of weather means."""
-    return mon.snapshot_kpis(read_snapshot(spark, monitor_run(spark, data_dir)))
+    """Total orders, the per-minute estimate and the mean of weather means; zeros before the first message."""
+    return mon.kpis_or_zero(read_snapshot(spark, monitor_run(spark, data_dir)))
 
 
 def weather_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,7 +206,7 @@ def live_orders_by_order_date(spark: SparkSession, data_dir: str) -> DataFrame:
     root = fresh_run_dir(spark, "orders-by-date")
     value = F.col("value")
     parsed = topic_stream(spark, data_dir).select(
-        F.when(F.is_valid_utf8(value), F.from_json(value.cast("string"), _DATED_EVENT)).alias("_e")
+        F.when(F.is_valid_utf8(value), one_json_object(value.cast("string"), _DATED_EVENT)).alias("_e")
     )
     date_text = F.col("_e.Order_Date")
     shaped = F.coalesce(date_text.rlike(r"^\d{4}-\d{2}-\d{2}\z"), F.lit(False))

@@ -12,6 +12,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetpulse.functions import one_json_object
 from fleetpulse.schema import HISTORY_SCHEMA, SNAPSHOT_SCHEMA
 
 
@@ -105,11 +106,10 @@ def parse_history_lines(lines: DataFrame) -> DataFrame:
     Blank lines are skipped; any other line must be one history JSON object,
     or the job fails. Replayed batch ids stay as written.
     """
-    entry = F.from_json(F.col("value"), HISTORY_SCHEMA, {"mode": "FAILFAST"})
+    entry = one_json_object(F.col("value"), HISTORY_SCHEMA, {"mode": "FAILFAST"})
     non_blank = lines.where(F.regexp_replace(F.col("value"), r"\s", "") != "")
-    checked = F.when(
-        F.coalesce(F.json_object_keys(F.col("value")).isNotNull(), F.lit(False)), entry
-    ).otherwise(F.raise_error(F.concat(F.lit("history line is not a JSON object: "), F.col("line_no").cast("string"))))
+    failure = F.raise_error(F.concat(F.lit("history line is not a JSON object: "), F.col("line_no").cast("string")))
+    checked = F.coalesce(entry, failure.cast(HISTORY_SCHEMA))
     return non_blank.select("line_no", checked.alias("e")).select(
         "line_no",
         "e.batch_id",

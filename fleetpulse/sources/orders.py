@@ -82,8 +82,9 @@ def read_clean_orders(spark: SparkSession, path: str, fmt: str | None = None, in
             spark.read.option("header", True).option("inferSchema", True).option("escape", '"').csv(path)
         )
     if kind == "csv":
-        return spark.read.schema(CLEAN_SCHEMA).option("header", True).option("escape", '"').csv(path)
-    df = spark.read.format(kind).load(path)
+        df = spark.read.option("header", True).option("escape", '"').csv(path)  # text, bound by name below
+    else:
+        df = spark.read.format(kind).load(path)
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in CLEAN_SCHEMA.fields])
 
 
@@ -111,7 +112,8 @@ def write_table(df: DataFrame, path: str, fmt: str = "csv") -> None:
     """Overwrite one report folder; CSV with a header by default."""
     writer = df.write.mode("overwrite")
     if fmt == "csv":
-        writer.option("header", True).option("escape", '"').csv(path)
+        exact = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+        writer.options(**exact).csv(path)
     else:
         writer.format(fmt).save(path)
 

@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from fleetpulse.functions import duration_minutes, exact_sum, half_up_mean, strip_spaces
+from fleetpulse.functions import duration_minutes, exact_sum, half_up_mean, one_json_object, strip_spaces
 from fleetpulse.streaming.jobs import DEFAULT_TRIGGER, _start
 
 # The per-key chooser runs in Python workers; ship this module's code with the
@@ -56,7 +56,7 @@ def candidate_events(messages: DataFrame) -> DataFrame:
     # Parse each value once into a struct, then read its fields.
     parsed = messages.select(
         F.when(
-            F.is_valid_utf8(F.col("value")), F.from_json(F.col("value").cast("string"), _CANDIDATE_SCHEMA)
+            F.is_valid_utf8(F.col("value")), one_json_object(F.col("value").cast("string"), _CANDIDATE_SCHEMA)
         ).alias("_e"),
         F.unix_micros(F.col("timestamp")).alias("ts_us"),
         F.col("partition").alias("part"),
