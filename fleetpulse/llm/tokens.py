@@ -87,7 +87,10 @@ class TextEncoder:
             if max(word) >= _PLAIN_BELOW:
                 return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
             word = unicodedata.normalize("NFC", word)
-        return b"".join(map(self._part, self.pieces(word.lower())))
+        word = word.lower()
+        if word.isalpha():  # letters alone are one piece
+            return self._part(word)
+        return b"".join(map(self._part, self.pieces(word)))
 
     def _part(self, part: str) -> bytes:
         ids = self.parts.get(part)
