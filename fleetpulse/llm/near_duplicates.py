@@ -5,17 +5,21 @@ process whose rate is the shingle's weight; every arrival falls into a random
 register, and a register keeps the shingle that arrives first. Two documents
 agree in a register with the probability Jaccard similarity of their weights. A
 process stops once it is later than all registers, so most shingles draw one
-number only. Documents that agree in a band of registers are compared in full
-with a few documents of the band, and verified links are joined to classes.
+number only. Documents that agree in a band of registers are first compared in
+full with a few documents of the band, and verified links are joined to classes.
+Then all documents of a band that are still in different classes are compared, so
+that no link between them is missed.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,6 +31,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 #: With 24 bands of 5 registers, two documents of similarity 0.8 share no band once in 14,000 times.
 BANDS, ROWS = 24, 5
+#: Texts that share a band but not a class are told apart by a longer signature, of which two bits per register are kept.
+SKETCH_REGISTERS, SKETCH_TEXTS = 1024, 256
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -110,6 +116,37 @@ def _similarity(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array(out, pa.float64())
 
 
+def _sketched(texts: DataFrame) -> DataFrame:
+    """``a`` and the sketch of its text: the low bits of 64 registers in one integer, then their second bits."""
+
+    def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), SKETCH_TEXTS):
+                part = batch.slice(start, SKETCH_TEXTS)
+                owner, hashes, *_ = shingles(part.column("text"))
+                marks = signatures(owner, hashes, np.ones(len(owner)), len(part), SKETCH_REGISTERS).reshape(-1, 64)
+                bits = [((marks >> np.uint64(k) & np.uint64(1)) << np.arange(64, dtype=np.uint64)).sum(axis=1, dtype=np.uint64) for k in (0, 1)]
+                yield pa.RecordBatch.from_arrays([part.column("a"), _lists(np.stack(bits, axis=1).reshape(len(part), -1))], ["a", "sketch"])
+
+    return texts.select("a", "text").mapInArrow(sketch, "a long, sketch array<long>")
+
+
+def _unlike(x: Column, y: Column) -> Column:
+    """Number of registers in which two sketches differ."""
+    differ = [x[i].bitwiseXOR(y[i]).bitwiseOR(x[i + 1].bitwiseXOR(y[i + 1])) for i in range(0, SKETCH_REGISTERS // 32, 2)]
+    return reduce(Column.__add__, map(F.bit_count, differ))
+
+
+def _most_unlike(similarity: float) -> int:
+    """Registers in which sketches of texts of this similarity may differ; more do once in some 30,000 times."""
+    chance = (1 - similarity) * 3 / 4  # two bits agree by chance in a quarter of the cases
+    return math.ceil(SKETCH_REGISTERS * chance + 4 * math.sqrt(SKETCH_REGISTERS * chance * (1 - chance)))
+
+
+def _lists(values: np.ndarray) -> pa.Array:
+    return pa.FixedSizeListArray.from_arrays(pa.array(values.view(np.int64).ravel()), values.shape[1]).cast(pa.list_(pa.int64()))
+
+
 def _sign(rows: DataFrame) -> DataFrame:
     """``row``, two hashes of the word sequence, and one hash per band of the signature."""
 
@@ -122,10 +159,8 @@ def _sign(rows: DataFrame) -> DataFrame:
                 bands = np.arange(BANDS, dtype=np.uint64) * np.ones((len(texts), 1), np.uint64)
                 for k in range(ROWS):
                     bands = mix(bands * _STEP + marks[:, :, k])
-                lists = pa.FixedSizeListArray.from_arrays(pa.array(bands.view(np.int64).ravel()), BANDS).cast(pa.list_(pa.int64()))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("row").slice(done, len(texts)), pa.array(one.view(np.int64)), pa.array(two.view(np.int64)), lists], ["row", "one", "two", "bands"]
-                )
+                columns = [pa.array(one.view(np.int64)), pa.array(two.view(np.int64)), _lists(bands)]
+                yield pa.RecordBatch.from_arrays([batch.column("row").slice(done, len(texts)), *columns], ["row", "one", "two", "bands"])
                 done += len(texts)
 
     return rows.select("row", "text").mapInArrow(sign, "row long, one long, two long, bands array<long>")
@@ -137,23 +172,52 @@ def _classes(rows: DataFrame, similarity: float) -> DataFrame:
     # equal word sequences are one document from here on
     copies = signed.groupBy("one", "two").agg(F.min("row").alias("copy_of"), F.min_by("bands", "row").alias("bands"))
     keys = copies.select(F.col("copy_of").alias("a"), F.explode("bands").alias("key"))
-    # Everyone in a band meets its first, its last and one random document. The random one differs from
-    # band to band, so a text unlike the first and last still meets others that it may be linked to.
+    # Everyone in a band meets its first, its last and one random document, which joins most large classes.
     met = [F.min("a").alias("first"), F.max("a").alias("last"), F.min_by("a", F.xxhash64("a", "key")).alias("any")]
     buckets = keys.groupBy("key").agg(*met).where("first != last")
-    pairs = keys.join(buckets, "key").select("a", F.explode(F.array("first", "last", "any")).alias("b")).where("a != b")
-    pairs = pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    members = stored(keys.join(buckets, "key"), "bands")
+    pairs = members.select("a", F.explode(F.array("first", "last", "any")).alias("b")).where("a != b")
+    links = _verified(pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")), rows, similarity)
+    roots = stored(connected(links), "roots").withColumnRenamed("node", "copy_of")
+
+    more = _verified(_apart(members, roots, rows, _most_unlike(similarity)), rows, similarity)
+    joined = connected(_by_root(more, roots)).toDF("root", "joined_root")
+    roots = copies.select("copy_of").join(roots, "copy_of", "left").withColumn("root", F.coalesce("root", "copy_of"))
+    roots = roots.join(joined, "root", "left").select("copy_of", F.coalesce("joined_root", "root").alias("root"))
 
+    ends = links.unionByName(more).select(F.explode(F.array("a", "b")).alias("copy_of")).groupBy("copy_of").agg(F.count(F.lit(1)).alias("n_links"))
+    groups = copies.select("one", "two", "copy_of").join(ends, "copy_of", "left").join(roots, "copy_of")
+    return signed.select("row", "one", "two").join(groups, ["one", "two"]).select("row", "root", F.coalesce("n_links", F.lit(0)).alias("n_links"))
+
+
+def _apart(members: DataFrame, roots: DataFrame, rows: DataFrame, most_unlike: int) -> DataFrame:
+    """Pairs of a band that are in different classes, have not met yet, and whose sketches are alike.
+
+    The sketches are compared inside the join, so only pairs worth reading leave it.
+    """
+    placed = members.join(roots.withColumnRenamed("copy_of", "a"), "a", "left").withColumn("root", F.coalesce("root", "a"))
+    mixed = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("key")
+    open_ends = stored(placed.join(mixed, "key").where("a not in (first, last, any)").select("key", "a", "root"), "apart")
+    texts = rows.select(F.col("row").alias("a"), "text").join(open_ends.select("a").distinct(), "a")
+    left = open_ends.join(stored(_sketched(texts), "sketches"), "a")
+    right = left.select("key", F.col("a").alias("b"), F.col("root").alias("root_b"), F.col("sketch").alias("sketch_b"))
+    alike = _unlike(F.col("sketch"), F.col("sketch_b")) <= most_unlike
+    return left.join(right, (left["key"] == right["key"]) & (F.col("a") > F.col("b")) & (F.col("root") != F.col("root_b")) & alike).select("a", "b")
+
+
+def _by_root(links: DataFrame, roots: DataFrame) -> DataFrame:
+    """Links between documents as links between their classes."""
+    for end in ("a", "b"):
+        named = roots.toDF(end, "root")
+        links = links.join(named, end, "left").withColumn(end, F.coalesce("root", end)).drop("root")
+    return links.select("a", "b")
+
+
+def _verified(pairs: DataFrame, rows: DataFrame, similarity: float) -> DataFrame:
+    """The distinct pairs whose whole texts are similar enough."""
     texts = rows.select("row", "text")
-    compared = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-    links = stored(compared.where(_similarity("text_a", "text_b") >= similarity).select("a", "b"), "links")
-
-    ends = links.select(F.explode(F.array("a", "b")).alias("copy_of")).groupBy("copy_of").agg(F.count(F.lit(1)).alias("n_links"))
-    roots = connected(links).withColumnRenamed("node", "copy_of")
-    groups = copies.select("one", "two", "copy_of").join(ends, "copy_of", "left").join(roots, "copy_of", "left")
-    return signed.select("row", "one", "two").join(groups, ["one", "two"]).select(
-        "row", F.coalesce("root", "copy_of").alias("root"), F.coalesce("n_links", F.lit(0)).alias("n_links")
-    )
+    compared = pairs.distinct().join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
+    return stored(compared.where(_similarity("text_a", "text_b") >= similarity).select("a", "b"), "links")
 
 
 def _rows(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
