@@ -1,8 +1,8 @@
 """Command-line entry for the jobs, for use with ``spark-submit`` or ``python -m fleetpulse``.
 
-    python -m fleetpulse clean   RAW CLEAN [--rejected PATH]
-    python -m fleetpulse reports CLEAN OUTPUT --work WORK_DIR
-    python -m fleetpulse publish CLEAN --bootstrap HOST:PORT [--topic NAME]
+    python -m fleetpulse clean   RAW CLEAN [--rejected PATH] [--format csv]
+    python -m fleetpulse reports CLEAN OUTPUT --work WORK_DIR [--format csv]
+    python -m fleetpulse publish CLEAN --bootstrap HOST:PORT [--topic NAME] [--format csv]
     python -m fleetpulse monitor ROOT --bootstrap HOST:PORT [--topic NAME] [--trigger "10 seconds"]
     python -m fleetpulse query NAME DATA_DIR [--out PATH]
 
@@ -33,17 +33,20 @@ def _parser() -> argparse.ArgumentParser:
     reports.add_argument("clean")
     reports.add_argument("output")
     reports.add_argument("--work", required=True, help="shared folder for the prepared orders")
+    reports.add_argument("--format", default="parquet", help="format of the clean table")
 
     publish = sub.add_parser("publish", help="publish clean orders to the order topic")
     publish.add_argument("clean")
     publish.add_argument("--bootstrap", required=True)
     publish.add_argument("--topic", default="delivery-orders")
+    publish.add_argument("--format", default="parquet", help="format of the clean table")
 
     monitor = sub.add_parser("monitor", help="run the live weather monitor")
     monitor.add_argument("root")
     monitor.add_argument("--bootstrap", required=True)
     monitor.add_argument("--topic", default="delivery-orders")
     monitor.add_argument("--trigger", default="10 seconds")
+    monitor.add_argument("--max-messages", type=int, default=5_000_000, help="most messages that one micro-batch takes")
 
     query = sub.add_parser("query", help="run one named query over a data folder")
     query.add_argument("name")
@@ -78,18 +81,17 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "reports":
         from fleetpulse.plans.jobs import run_batch_reports
 
-        for folder in run_batch_reports(spark, args.clean, args.output, args.work):
+        for folder in run_batch_reports(spark, args.clean, args.output, args.work, args.format):
             print(folder)
     elif args.command == "publish":
         from fleetpulse.plans.jobs import publish_clean_orders
 
-        publish_clean_orders(spark, args.clean, "kafka", {"kafka.bootstrap.servers": args.bootstrap}, topic=args.topic)
+        publish_clean_orders(spark, args.clean, "kafka", {"kafka.bootstrap.servers": args.bootstrap}, topic=args.topic, clean_format=args.format)
     elif args.command == "monitor":
         from fleetpulse.streaming.jobs import read_order_stream, run_weather_monitor
 
-        messages = read_order_stream(
-            spark, "kafka", {"kafka.bootstrap.servers": args.bootstrap, "subscribe": args.topic}
-        )
+        source = {"kafka.bootstrap.servers": args.bootstrap, "subscribe": args.topic}
+        messages = read_order_stream(spark, "kafka", source | {"maxOffsetsPerTrigger": str(args.max_messages)})
         run_weather_monitor(messages, args.root, trigger=args.trigger).awaitTermination()
     elif args.command == "query":
         queries = _named_queries()

@@ -5,10 +5,12 @@ it runs inside whole-stage code generation on the executors.
 """
 
 from fleetpulse.functions.numbers import (
+    exact_mean,
     exact_sum,
     half_up_mean,
     half_up_ratio,
     half_up_round,
+    rounded_mean,
 )
 from fleetpulse.functions.text import (
     duration_minutes,
@@ -23,10 +25,12 @@ from fleetpulse.functions.text import (
 
 __all__ = [
     "duration_minutes",
+    "exact_mean",
     "exact_sum",
     "half_up_mean",
     "half_up_ratio",
     "half_up_round",
+    "rounded_mean",
     "is_clock_time",
     "minute_of_day",
     "missing_to_null",

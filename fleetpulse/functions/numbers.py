@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 # Decimal type each measured value is summed in: six places, and wide enough
 # that a sum over any realistic number of delivery times cannot overflow.
 SUM_TYPE = "decimal(28,6)"
+# Values from here on have no exact sum; groups that hold one get a plain average.
+EXACT_BELOW = 1e12
 
 
 def exact_sum(c: Column) -> Column:
@@ -44,6 +46,17 @@ def half_up_mean(total: Column, count: Column, places: int = 2) -> Column:
     return half_up_ratio(total, count, places)
 
 
+def exact_mean(c: Column) -> Column:
+    """Aggregate: the mean without rounding errors, as a double."""
+    return F.when(F.max(F.abs(c)) < EXACT_BELOW, F.avg(c.try_cast(SUM_TYPE)).cast("double")).otherwise(F.avg(c))
+
+
+def rounded_mean(c: Column, places: int = 2) -> Column:
+    """Aggregate: the mean of all values, rounded half up; null for no values."""
+    exact = half_up_mean(exact_sum(c), F.count(c), places)
+    return F.when(F.max(F.abs(c)) < EXACT_BELOW, exact).otherwise(F.round(F.avg(c), places))
+
+
 def half_up_round(c: Column, places: int = 2) -> Column:
     """Round a double or decimal half up to ``places``, returning a double."""
     return F.round(c, places).cast("double")

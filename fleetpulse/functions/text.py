@@ -18,10 +18,9 @@ _VALID_CLOCK = r"^([01]?[0-9]|2[0-3]):[0-5]?[0-9]\z"
 # Every "(min)" marker and the white space right after it.
 _MINUTES_MARKER = r"\(min\)\s*"
 
-# Exact decimal type a duration is read through: text that is not a finite
-# number (NaN, Infinity, words) does not parse, so one cast both reads and
-# validates the value.
-_DURATION_DECIMAL = "decimal(38,10)"
+# Letters of values that a cast to double accepts but that are no plain number:
+# NaN, Infinity, 24d, 24f and hexadecimal. Only an exponent has a letter.
+_NO_PLAIN_NUMBER = "[A-DF-Za-df-z]"
 
 
 def missing_to_null(c: Column, tokens: Iterable[str] = MISSING_TOKENS) -> Column:
@@ -66,7 +65,8 @@ def duration_minutes(c: Column, strict: bool = False) -> Column:
     text = F.regexp_replace(F.regexp_replace(c, _MINUTES_MARKER, ""), r"^\s+|\s+$", "")
     if strict:
         return text.cast("double")
-    return text.try_cast(_DURATION_DECIMAL).cast("double")
+    number = text.try_cast("double")
+    return F.when(~text.rlike(_NO_PLAIN_NUMBER) & (F.abs(number) < float("inf")), number)
 
 
 def one_json_object(text: Column, schema: str | StructType, options: dict[str, str] | None = None) -> Column:

@@ -12,8 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetpulse.functions import exact_sum, half_up_mean, half_up_ratio, half_up_round, minute_of_day
-from fleetpulse.functions.numbers import SUM_TYPE
+from fleetpulse.functions import exact_mean, exact_sum, half_up_ratio, half_up_round, minute_of_day, rounded_mean
+from fleetpulse.functions.numbers import EXACT_BELOW
 from fleetpulse.operators.ranking import top_k
 from fleetpulse.schema import FACTORS
 
@@ -33,11 +33,7 @@ def grouped_summary(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     A null key is its own group; keys compare exactly.
     """
-    return df.groupBy(*keys).agg(
-        exact_sum(F.col(MEASURE)).alias("_total"),
-        F.count(F.col(MEASURE)).alias("_n"),
-        F.count(F.lit(1)).alias("orders"),
-    ).select(*keys, half_up_mean(F.col("_total"), F.col("_n")).alias("avg_min"), "orders")
+    return df.groupBy(*keys).agg(rounded_mean(F.col(MEASURE)).alias("avg_min"), F.count(F.lit(1)).alias("orders"))
 
 
 def duration_by_factor(df: DataFrame, factors: Sequence[str] = FACTORS) -> DataFrame:
@@ -90,17 +86,6 @@ def worst_conditions(pairs: DataFrame, k: int = 10) -> DataFrame:
     return top_k(pairs, [F.col("avg_min").desc(), _asc("weather"), _asc("traffic")], k)
 
 
-def courier_stats(df: DataFrame) -> DataFrame:
-    """Per courier: orders and the exact sums behind the mean rating and mean minutes."""
-    return df.groupBy("courier_id").agg(
-        F.count(F.lit(1)).alias("orders"),
-        exact_sum(F.col("rating")).alias("_rating_total"),
-        F.count(F.col("rating")).alias("_rated"),
-        exact_sum(F.col(MEASURE)).alias("_total"),
-        F.count(F.col(MEASURE)).alias("_n"),
-    )
-
-
 def filter_min_orders(groups: DataFrame, n: int = 5) -> DataFrame:
     """Keep groups with at least ``n`` orders (a HAVING on the ``orders`` column)."""
     return groups.where(F.col("orders") >= n)
@@ -111,15 +96,12 @@ def courier_scorecard(df: DataFrame, min_orders: int = 5) -> DataFrame:
 
     A null rating is left out of the rating mean but its order still counts.
     """
-    return (
-        filter_min_orders(courier_stats(df), min_orders)
-        .select(
-            "courier_id",
-            half_up_mean(F.col("_rating_total"), F.col("_rated")).alias("avg_rating"),
-            half_up_mean(F.col("_total"), F.col("_n")).alias("avg_min"),
-            "orders",
-        )
+    couriers = df.groupBy("courier_id").agg(
+        rounded_mean(F.col("rating")).alias("avg_rating"),
+        rounded_mean(F.col(MEASURE)).alias("avg_min"),
+        F.count(F.lit(1)).alias("orders"),
     )
+    return filter_min_orders(couriers, min_orders)
 
 
 def top_couriers(scorecard: DataFrame, k: int = 10) -> DataFrame:
@@ -156,7 +138,7 @@ def courier_cohort_gap(top: DataFrame, bottom: DataFrame) -> DataFrame:
     def cohort(name: str, listed: DataFrame) -> DataFrame:
         return listed.agg(
             F.count(F.lit(1)).alias("couriers"),
-            half_up_mean(exact_sum(F.col("avg_min")), F.count(F.col("avg_min"))).alias("avg_min"),
+            rounded_mean(F.col("avg_min")).alias("avg_min"),
         ).select(F.lit(name).alias("cohort"), "couriers", "avg_min")
 
     return cohort("top", top).unionByName(cohort("bottom", bottom))
@@ -173,8 +155,8 @@ def rating_speed_correlation(df: DataFrame, min_orders: int = 5) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("orders"),
             # exact means: equal ones must not differ in their last digit
-            F.avg(F.col("rating").try_cast(SUM_TYPE)).cast("double").alias("mean_rating"),
-            F.avg(F.col(MEASURE).try_cast(SUM_TYPE)).cast("double").alias("mean_min"),
+            exact_mean(F.col("rating")).alias("mean_rating"),
+            exact_mean(F.col(MEASURE)).alias("mean_min"),
         )
         .where((F.col("orders") >= min_orders) & F.col("mean_rating").isNotNull())
     )
@@ -199,17 +181,18 @@ def festival_gap(df: DataFrame) -> DataFrame:
         F.count(F.when(yes, F.col(MEASURE))).alias("_ny"),
         exact_sum(F.when(no, F.col(MEASURE))).alias("_sn"),
         F.count(F.when(no, F.col(MEASURE))).alias("_nn"),
+        rounded_mean(F.when(yes, F.col(MEASURE))).alias("yes_avg_min"),
+        rounded_mean(F.when(no, F.col(MEASURE))).alias("no_avg_min"),
+        F.max(F.when(yes | no, F.abs(F.col(MEASURE)))).alias("_largest"),
     )
     # yes mean - no mean = (Sy * nn - Sn * ny) / (ny * nn), rounded once, exactly.
     gap_num = F.col("_sy") * F.col("_nn").cast("decimal(20,0)") - F.col("_sn") * F.col("_ny").cast(
         "decimal(20,0)"
     )
     gap_den = F.col("_ny").cast("decimal(19,0)") * F.col("_nn")
-    return sums.select(
-        half_up_mean(F.col("_sy"), F.col("_ny")).alias("yes_avg_min"),
-        half_up_mean(F.col("_sn"), F.col("_nn")).alias("no_avg_min"),
-        F.when((F.col("_ny") > 0) & (F.col("_nn") > 0), half_up_ratio(gap_num, gap_den, 2)).alias("gap_min"),
-    )
+    exact = (F.col("_ny") > 0) & (F.col("_nn") > 0) & (F.col("_largest") < EXACT_BELOW)
+    gap = F.when(exact, half_up_ratio(gap_num, gap_den, 2)).otherwise(F.col("yes_avg_min") - F.col("no_avg_min"))
+    return sums.select("yes_avg_min", "no_avg_min", gap.alias("gap_min"))
 
 
 def factor_spread_ranking(factor_summary: DataFrame) -> DataFrame:
@@ -247,8 +230,7 @@ def duration_distribution(df: DataFrame, exact: bool = False) -> DataFrame:
         sketch = F.percentile_approx(x, list(QUANTILES), SKETCH_ACCURACY)
         quantiles = [sketch.getItem(i).alias(name) for i, name in enumerate(QUANTILE_NAMES)]
     stats = df.agg(
-        exact_sum(x).alias("_total"),
-        F.count(x).alias("_n"),
+        rounded_mean(x).alias("mean"),
         F.stddev_samp(x).alias("_sd"),
         F.min(x).alias("min"),
         F.max(x).alias("max"),
@@ -256,7 +238,7 @@ def duration_distribution(df: DataFrame, exact: bool = False) -> DataFrame:
         F.count(F.lit(1)).alias("total_orders"),
     )
     return stats.select(
-        half_up_mean(F.col("_total"), F.col("_n")).alias("mean"),
+        "mean",
         half_up_round(F.col("_sd"), 2).alias("std_dev"),
         F.col("min").cast("double"),
         F.col("max").cast("double"),
@@ -371,16 +353,9 @@ def pickup_delay_by_traffic(clean: DataFrame) -> DataFrame:
         delays.groupBy("traffic")
         .agg(
             F.count(F.lit(1)).alias("orders"),
-            exact_sum(F.col("delay")).alias("_total"),
-            F.count(F.col("delay")).alias("_n"),
+            rounded_mean(F.col("delay")).alias("avg_pickup_min"),
             F.max("delay").cast("long").alias("max_pickup_min"),
         )
-        .select(
-            "traffic",
-            "orders",
-            half_up_mean(F.col("_total"), F.col("_n")).alias("avg_pickup_min"),
-            "max_pickup_min",
-        )
         .orderBy(F.col("avg_pickup_min").desc(), _asc("traffic"))
     )
 

@@ -161,9 +161,10 @@ def publish_clean_orders(
     options: Mapping[str, str] | None = None,
     target: str | None = None,
     topic: str = DEFAULT_TOPIC,
+    clean_format: str | None = None,
 ) -> None:
     """Publish every clean order as a keyed JSON event to the order topic."""
-    publish_events(encode_clean_orders(read_clean_orders(spark, clean_path)), fmt, options, target, topic)
+    publish_events(encode_clean_orders(read_clean_orders(spark, clean_path, clean_format)), fmt, options, target, topic)
 
 
 def quarantine_undecodable(spark: SparkSession, messages: DataFrame, target: str) -> None:

@@ -56,6 +56,14 @@ def read_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return slots.orderBy(F.col("batch_id").desc()).limit(1)
 
 
+def read_snapshot_file(spark: SparkSession, path: str) -> DataFrame:
+    """A snapshot kept as one JSON document, on one line or indented; no rows when the file is absent."""
+    try:
+        return spark.read.schema(SNAPSHOT_SCHEMA).options(multiLine=True, mode="FAILFAST").json(path)
+    except AnalysisException:
+        return spark.createDataFrame([], SNAPSHOT_SCHEMA)
+
+
 def history_compacted_path(root: str, upto: int | None = None) -> str:
     base = f"{root.rstrip('/')}/history_compacted"
     return base if upto is None else f"{base}/upto={upto}"

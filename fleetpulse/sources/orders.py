@@ -11,6 +11,9 @@ from fleetpulse.functions import missing_to_null
 from fleetpulse.schema import CLEAN_SCHEMA, RAW_COLUMNS, REQUIRED_COLUMNS, SOURCE_TO_CANONICAL
 
 
+_CONTENT = "content"  # partition column of the clean table
+
+
 def _format_of(path: str, fmt: str | None) -> str:
     if fmt:
         return fmt
@@ -89,12 +92,18 @@ def read_clean_orders(spark: SparkSession, path: str, fmt: str | None = None, in
 
 
 def write_clean_orders(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Overwrite the clean orders table.
+    """Replace the clean orders table, all at once.
 
+    The table is one partition folder that Spark replaces only when all new files
+    are written, so a run that fails on the way leaves the earlier table in place.
     CSV output keeps text exactly: no trimming, quotes escaped by doubling,
     ISO dates. Parquet is the default because later scans prune columns.
     """
-    writer = df.write.mode("overwrite")
+    if df.isEmpty():  # without rows no partition would be replaced
+        writer, path = df.write.mode("overwrite"), f"{path.rstrip('/')}/{_CONTENT}=orders"
+    else:
+        whole = df.withColumn(_CONTENT, F.lit("orders"))
+        writer = whole.write.mode("overwrite").partitionBy(_CONTENT).option("partitionOverwriteMode", "dynamic")
     if fmt == "csv":
         (
             writer.option("header", True)

@@ -3,47 +3,23 @@
 A resent message carries the same order ``ID`` as the original. Among the
 messages of one ID the one with the earliest broker timestamp counts (ties:
 lower partition, then lower offset), and it can arrive after another copy
-was already counted. Two jobs keep that rule, with different costs:
+was already counted. ``run_earliest_copy_log`` keeps each order's earliest copy
+with a built-in streaming aggregation and logs the ids that each micro-batch
+changes; totals are computed when read, in one pass over the ids.
 
-``run_earliest_copy_log`` keeps each order's earliest copy with a built-in
-streaming aggregation (JVM state, combined map-side) and logs the ids each
-micro-batch changes; totals are computed when read, in one pass over the
-ids. Cheap per message; the query over the whole topic uses it.
-
-``run_deduplicated_weather_monitor`` keeps running per-weather totals up to
-date on every micro-batch: a keyed state per ID remembers the copy that
-counts, and when a better one arrives it emits a retraction of the old
-contribution and the new one, folded into a small totals table per batch.
-Reads are constant-cost, but every message passes through a per-key Python
-function.
-
-Both keep state per distinct order ID; use the RocksDB state store provider
+State grows with the distinct order ids; use the RocksDB state store provider
 for large topics.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from fleetpulse.functions import duration_minutes, exact_sum, half_up_mean, one_json_object, strip_spaces
-from fleetpulse.streaming.jobs import DEFAULT_TRIGGER, _start
-
-# The per-key chooser runs in Python workers; ship this module's code with the
-# task so workers need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from fleetpulse.streaming.jobs import DEFAULT_TRIGGER
 
-DELTA_SCHEMA = "weather string, d_count long, d_minutes double"
-CHOICE_SCHEMA = "ts_us long, part int, off long, weather string, minutes double"
-TOTALS_SCHEMA = "weather string, count long, duration_total decimal(38,6), durations long"
 # The event fields the choice among copies needs, all read as text.
 _CANDIDATE_SCHEMA = "ID string, Weather_conditions string, `Time_taken (min)` string"
 
@@ -72,135 +48,6 @@ def candidate_events(messages: DataFrame) -> DataFrame:
     )
 
 
-def _choose(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Keep the earliest message of one order ID; emit what changes in the totals."""
-    best = None
-    for pdf in batches:
-        for ts, part, off, weather, minutes in zip(
-            pdf["ts_us"].tolist(), pdf["part"].tolist(), pdf["off"].tolist(),
-            pdf["weather"].tolist(), pdf["minutes"].tolist(),
-        ):
-            if best is None or (ts, part, off) < best[:3]:
-                best = (ts, part, off, weather, minutes)
-    if best is None:
-        return
-    old = state.get if state.exists else None
-    if old is not None and tuple(old[:3]) <= best[:3]:
-        return
-    weather = None if best[3] is None or best[3] != best[3] else best[3]
-    minutes = None if best[4] is None or best[4] != best[4] else float(best[4])
-    weathers, counts, deltas = [], [], []
-    if old is not None and old[4] is not None:
-        weathers.append(old[3])
-        counts.append(-1)
-        deltas.append(-float(old[4]))
-    if minutes is not None:
-        weathers.append(weather)
-        counts.append(1)
-        deltas.append(minutes)
-    state.update((int(best[0]), int(best[1]), int(best[2]), weather, minutes))
-    if weathers:
-        yield pd.DataFrame({"weather": weathers, "d_count": counts, "d_minutes": deltas})
-
-
-_CANDIDATE_ROWS = "order_key string, ts_us long, part int, off long, weather string, minutes double"
-
-
-def _earliest_in_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Keep the earliest message of each key within one Arrow batch.
-
-    This runs before the shuffle, so a key shared by a mass of copies sends
-    at most one row per batch to the task that owns its state.
-    """
-    for pdf in batches:
-        if len(pdf):
-            ordered = pdf.sort_values(["order_key", "ts_us", "part", "off"], kind="mergesort")
-            yield ordered.drop_duplicates("order_key", keep="first")
-
-
-def deduplicated_deltas(messages: DataFrame) -> DataFrame:
-    """Streaming contributions ``(weather, d_count, d_minutes)`` of each order once.
-
-    A message without an order ID stands for itself: its key is its own
-    partition and offset, so it is counted once and never displaced. Such a
-    message without a duration can never count and is dropped up front.
-    """
-    events = candidate_events(messages)
-    own_key = F.concat(F.lit("\u0000"), F.col("part").cast("string"), F.lit(":"), F.col("off").cast("string"))
-    keyed = events.where(F.col("order_key").isNotNull() | F.col("minutes").isNotNull()).select(
-        F.coalesce(F.col("order_key"), own_key).alias("order_key"), "ts_us", "part", "off", "weather", "minutes"
-    )
-    reduced = keyed.mapInPandas(_earliest_in_batch, _CANDIDATE_ROWS)
-    return reduced.groupBy("order_key").applyInPandasWithState(
-        _choose, DELTA_SCHEMA, CHOICE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-
-
-def totals_path(root: str, batch_id: int | None = None) -> str:
-    base = f"{root.rstrip('/')}/totals"
-    return base if batch_id is None else f"{base}/batch={batch_id}"
-
-
-def run_deduplicated_weather_monitor(
-    messages: DataFrame,
-    root: str,
-    checkpoint: str | None = None,
-    trigger: str = DEFAULT_TRIGGER,
-    state_partitions: int | None = None,
-) -> StreamingQuery:
-    """Fold each micro-batch's contributions into a new version of the totals.
-
-    Version ``n`` is version ``n - 1`` plus batch ``n``'s contributions, written
-    to its own folder, so a replayed batch rewrites the same version.
-    """
-    spark = messages.sparkSession
-
-    def fold(deltas: DataFrame, batch_id: int) -> None:
-        change = deltas.groupBy("weather").agg(
-            F.sum("d_count").alias("count"),
-            exact_sum(F.col("d_minutes")).cast("decimal(38,6)").alias("duration_total"),
-            F.sum("d_count").alias("durations"),
-        )
-        previous = (
-            spark.read.schema(TOTALS_SCHEMA).parquet(totals_path(root, batch_id - 1))
-            if batch_id > 0
-            else spark.createDataFrame([], TOTALS_SCHEMA)
-        )
-        merged = (
-            previous.unionByName(change)
-            .groupBy("weather")
-            .agg(
-                F.sum("count").cast("long").alias("count"),
-                F.sum("duration_total").cast("decimal(38,6)").alias("duration_total"),
-                F.sum("durations").cast("long").alias("durations"),
-            )
-            .where(F.col("count") != 0)
-        )
-        merged.coalesce(1).write.mode("overwrite").parquet(totals_path(root, batch_id))
-
-    writer = deduplicated_deltas(messages).writeStream.outputMode("append").foreachBatch(fold)
-    return _start(
-        writer, checkpoint or f"{root.rstrip('/')}/_checkpoint", trigger, messages.sparkSession, state_partitions
-    )
-
-
-def read_deduplicated_stats(spark: SparkSession, root: str) -> DataFrame:
-    """``(weather, count, avg_delivery_min)`` from the newest totals version."""
-    try:
-        versions = spark.read.parquet(totals_path(root))
-    except AnalysisException:
-        return spark.createDataFrame([], "weather string, count long, avg_delivery_min double")
-    newest = versions.agg(F.max("batch").alias("_newest"))
-    latest = versions.join(F.broadcast(newest), F.col("batch") == F.col("_newest"))
-    return latest.select(
-        "weather",
-        F.col("count").cast("long"),
-        half_up_mean(F.col("duration_total"), F.col("durations")).alias("avg_delivery_min"),
-    )
-
-
 def run_earliest_copy_log(
     messages: DataFrame,
     root: str,

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
-from fleetpulse.functions import one_json_object
-from fleetpulse.operators import cleaning, model, reports
+from fleetpulse.functions import duration_minutes, one_json_object
+from fleetpulse.operators import cleaning, model, monitor, reports
 from fleetpulse.plans import jobs, live
-from fleetpulse.sources.monitor_files import parse_history_lines
+from fleetpulse.sources.monitor_files import parse_history_lines, read_snapshot_file
 from fleetpulse.sources.orders import read_clean_orders, write_clean_orders
 
 
@@ -98,3 +100,40 @@ def test_festival_gap(spark):
 def test_unknown_category_texts_share_one_level(spark):
     rows = spark.createDataFrame([(f"junk{k}",) * 6 + (4.0,) for k in range(50)], ", ".join(f"{c} string" for c in model.CATEGORIES) + ", rating double")
     assert model.model_features(rows, 4.0).select(*model.CATEGORIES).distinct().count() == 1
+
+
+def test_every_finite_duration_is_read(spark):
+    texts = ["(min) 1e30", "0.00000000001", "24", "-4", "24d", "24f", "0x1p3", "NaN", "Infinity", "1e999", ""]
+    read = spark.createDataFrame([(t,) for t in texts], "t string").select(duration_minutes(F.col("t"))).collect()
+    assert [r[0] for r in read] == [1e30, 1e-11, 24.0, -4.0] + [None] * 7
+
+
+def test_huge_durations_stay_in_the_mean(spark):
+    rows = [("a", "Jam", "Yes", 4.0, 1e30), ("a", "Jam", "No", 4.0, 20.0), ("b", "Low", "No", 4.0, 10.0)]
+    means = {r.traffic: r.avg_min for r in reports.duration_by_traffic(_orders(spark, rows)).collect()}
+    assert means == {"Jam": 5e29, "Low": 10.0}
+    assert tuple(reports.festival_gap(_orders(spark, rows)).first()) == (1e30, 15.0, 1e30)
+
+
+def test_failed_write_keeps_the_earlier_clean_table(spark, sf0001, tmp_path):
+    for fmt in ("parquet", "csv"):
+        path = str(tmp_path / fmt)
+        table = cleaning.clean_orders(spark.read.parquet(f"{sf0001}/delivery_orders.parquet").na.replace("NaN", None), strict=False).limit(90)
+        write_clean_orders(table, path, fmt)
+        failing = table.withColumn("city", F.when(F.monotonically_increasing_id() > 50, F.raise_error(F.lit("made to fail")).cast("string")))
+        with pytest.raises(Exception, match="made to fail"):
+            write_clean_orders(failing, path, fmt)
+        assert read_clean_orders(spark, path, fmt).count() == 90
+        write_clean_orders(table.limit(7), path, fmt)
+        assert read_clean_orders(spark, path, fmt).count() == 7
+    write_clean_orders(table.limit(0), str(tmp_path / "parquet"))
+    assert read_clean_orders(spark, str(tmp_path / "parquet")).count() == 0
+
+
+def test_snapshot_document(spark, tmp_path):
+    path = tmp_path / "snapshot.json"
+    assert read_snapshot_file(spark, str(path)).count() == 0
+    groups = [{"Weather_conditions": "Fog", "count": 3, "avg_delivery_min": 40.0}, {"Weather_conditions": None, "count": 1, "avg_delivery_min": None}]
+    path.write_text(json.dumps({"batch_id": 2, "updated_at": "2024-05-01T12:00:00Z", "rows": groups, "orders_per_minute": 24}, indent=2))
+    kpis = monitor.snapshot_kpis(read_snapshot_file(spark, str(path))).first()
+    assert (kpis.total_orders, kpis.orders_per_minute, kpis.batch_id) == (4, 24, 2)

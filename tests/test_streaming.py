@@ -144,18 +144,6 @@ def test_keyed_change_log_matches_static(spark, tmp_path):
     assert got == {"Fog": 3, "Sunny": 2, None: 1, "": 1}
 
 
-def test_resend_with_earlier_timestamp_replaces_the_counted_copy(spark, tmp_path):
-    source, root = tmp_path / "topic", tmp_path / "out"
-    source.mkdir()
-    _write_batch(source, 0, [_event("Fog", 30, "A"), _event("Fog", 20, "B"), _event("Windy", 5)], 0, [100, 101, 102])
-    # The copy of A sent later on the wire carries an earlier broker time.
-    _write_batch(source, 1, [_event("Sunny", 50, "A"), _event("Fog", 99, "B"), _event("Windy", 7)], 3, [50, 200, 201])
-    stream = read_order_stream(spark, fmt="parquet", path=str(source), max_files_per_trigger=1)
-    dedup.run_deduplicated_weather_monitor(stream, str(root), trigger=AVAILABLE_NOW).awaitTermination()
-    got = {r.weather: (r["count"], r.avg_delivery_min) for r in dedup.read_deduplicated_stats(spark, str(root)).collect()}
-    assert got == {"Sunny": (1, 50.0), "Fog": (1, 20.0), "Windy": (2, 6.0)}
-
-
 def test_quarantine_stream_writes_undecodable_messages(spark, tmp_path):
     from fleetpulse.streaming.jobs import run_quarantine
 
