@@ -28,6 +28,8 @@ _SPACE = re.compile(r"[ \t\n\r\f]+")
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is no markup.
 RAW = frozenset("script style textarea title xmp iframe noembed noframes".split())
+#: May stand in a head; any other tag ends it. Further tags of the first two kinds are ignored there.
+IN_HEAD = frozenset("html head base basefont bgsound link meta title style script noscript noframes template".split())
 UNSEEN = frozenset("head title script style template noscript iframe noembed noframes datalist object audio video canvas".split())
 #: Set apart by a blank line, and by a new line only.
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure form fieldset article section".split())
@@ -83,7 +85,16 @@ class _Page:
         self.boxes = [_Box("")]
         self.unseen = self.pre = 0
 
+    def in_head(self) -> bool:
+        """Whether what comes next stands directly in a head."""
+        return bool(self.open) and self.open[-1][0] == "head"
+
     def start(self, tag: str, attributes: str) -> None:
+        if self.in_head():
+            if tag in ("html", "head"):
+                return
+            if tag not in IN_HEAD:
+                self.close(len(self.open) - 1)
         ended, bounds = _ENDS.get(tag, ({"p"}, {"td", "th", "li", "button"}) if tag in BLOCKS else (frozenset(), frozenset()))
         if ended:
             for k in range(len(self.open) - 1, -1, -1):
@@ -171,9 +182,12 @@ def visible_text(html: str) -> str:
                 if not page.unseen:
                     page.boxes[-1].text.append(unescape(html[at : end.start() if end else len(html)]))
                 at = end.start() if end else len(html)
-        elif not page.unseen and not token[0].startswith(("<!", "<?")):
-            text = token[0]
-            page.boxes[-1].text.append(unescape(text) if "&" in text else text)
+        elif (not page.unseen or page.in_head()) and not token[0].startswith(("<!", "<?")):
+            text = unescape(token[0]) if "&" in token[0] else token[0]
+            if page.in_head() and text.strip(" \t\n\r\f"):
+                page.close(len(page.open) - 1)
+            if not page.unseen:
+                page.boxes[-1].text.append(text)
     page.close(0)
     page.end_line()
     return "\n".join(page.boxes[0].lines)
