@@ -19,6 +19,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,6 +34,8 @@ SIMILARITY = 0.8
 BANDS, ROWS = 24, 5
 #: Texts that share a band but not a class are told apart by a longer signature, of which two bits per register are kept.
 SKETCH_REGISTERS, SKETCH_TEXTS = 1024, 256
+#: Two texts with fewer shingles than this are compared by all of them, not by sketches.
+SKETCH_SHINGLES = 40
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -117,18 +120,30 @@ def _similarity(left: pa.Array, right: pa.Array) -> pa.Array:
 
 
 def _sketched(texts: DataFrame) -> DataFrame:
-    """``a`` and the sketch of its text: the low bits of 64 registers in one integer, then their second bits."""
+    """``a`` and the sketch of its text: the low bits of 64 registers in one integer, then their second bits.
+
+    The bits come from a hash of the shingle and the register, so that two shingles which meet in many
+    registers agree by chance in each of them anew. ``few`` has all shingles of a text with fewer than
+    ``SKETCH_SHINGLES``, and is null for others.
+    """
+    place = np.arange(SKETCH_REGISTERS, dtype=np.uint64) * _STEP
 
     def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), SKETCH_TEXTS):
                 part = batch.slice(start, SKETCH_TEXTS)
                 owner, hashes, *_ = shingles(part.column("text"))
-                marks = signatures(owner, hashes, np.ones(len(owner)), len(part), SKETCH_REGISTERS).reshape(-1, 64)
+                marks = signatures(owner, hashes, np.ones(len(owner)), len(part), SKETCH_REGISTERS)
+                marks = mix(marks + place).reshape(-1, 64)
                 bits = [((marks >> np.uint64(k) & np.uint64(1)) << np.arange(64, dtype=np.uint64)).sum(axis=1, dtype=np.uint64) for k in (0, 1)]
-                yield pa.RecordBatch.from_arrays([part.column("a"), _lists(np.stack(bits, axis=1).reshape(len(part), -1))], ["a", "sketch"])
+                sizes = np.bincount(owner, minlength=len(part))
+                ends = np.append(0, np.cumsum(sizes)).astype(np.int32)
+                few = pa.ListArray.from_arrays(pa.array(ends), pa.array(hashes.view(np.int64)))
+                few = pc.if_else(pa.array(sizes < SKETCH_SHINGLES), few, pa.scalar(None, few.type))
+                sketches = _lists(np.stack(bits, axis=1).reshape(len(part), -1))
+                yield pa.RecordBatch.from_arrays([part.column("a"), sketches, few], ["a", "sketch", "few"])
 
-    return texts.select("a", "text").mapInArrow(sketch, "a long, sketch array<long>")
+    return texts.select("a", "text").mapInArrow(sketch, "a long, sketch array<long>, few array<long>")
 
 
 def _unlike(x: Column, y: Column) -> Column:
@@ -137,6 +152,12 @@ def _unlike(x: Column, y: Column) -> Column:
     return reduce(Column.__add__, map(F.bit_count, differ))
 
 
+def _share(x: Column, y: Column, similarity: float) -> Column:
+    """Whether two sets of shingles are similar enough, but for rounding."""
+    common, both = F.size(F.array_intersect(x, y)), F.size(x) + F.size(y)
+    return common >= (similarity - 1e-9) * (both - common)
+
+
 def _most_unlike(similarity: float) -> int:
     """Registers in which sketches of texts of this similarity may differ; more do once in some 30,000 times."""
     chance = (1 - similarity) * 3 / 4  # two bits agree by chance in a quarter of the cases
@@ -180,7 +201,7 @@ def _classes(rows: DataFrame, similarity: float) -> DataFrame:
     links = _verified(pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")), rows, similarity)
     roots = stored(connected(links), "roots").withColumnRenamed("node", "copy_of")
 
-    more = _verified(_apart(members, roots, rows, _most_unlike(similarity)), rows, similarity)
+    more = _verified(_apart(members, roots, rows, similarity), rows, similarity)
     joined = connected(_by_root(more, roots)).toDF("root", "joined_root")
     roots = copies.select("copy_of").join(roots, "copy_of", "left").withColumn("root", F.coalesce("root", "copy_of"))
     roots = roots.join(joined, "root", "left").select("copy_of", F.coalesce("joined_root", "root").alias("root"))
@@ -190,18 +211,19 @@ def _classes(rows: DataFrame, similarity: float) -> DataFrame:
     return signed.select("row", "one", "two").join(groups, ["one", "two"]).select("row", "root", F.coalesce("n_links", F.lit(0)).alias("n_links"))
 
 
-def _apart(members: DataFrame, roots: DataFrame, rows: DataFrame, most_unlike: int) -> DataFrame:
+def _apart(members: DataFrame, roots: DataFrame, rows: DataFrame, similarity: float) -> DataFrame:
     """Pairs of a band that are in different classes, have not met yet, and whose sketches are alike.
 
-    The sketches are compared inside the join, so only pairs worth reading leave it.
+    The sketches, or all shingles of short texts, are compared inside the join, so only pairs worth reading leave it.
     """
     placed = members.join(roots.withColumnRenamed("copy_of", "a"), "a", "left").withColumn("root", F.coalesce("root", "a"))
     mixed = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("key")
     open_ends = stored(placed.join(mixed, "key").where("a not in (first, last, any)").select("key", "a", "root"), "apart")
     texts = rows.select(F.col("row").alias("a"), "text").join(open_ends.select("a").distinct(), "a")
     left = open_ends.join(stored(_sketched(texts), "sketches"), "a")
-    right = left.select("key", F.col("a").alias("b"), F.col("root").alias("root_b"), F.col("sketch").alias("sketch_b"))
-    alike = _unlike(F.col("sketch"), F.col("sketch_b")) <= most_unlike
+    right = left.select("key", F.col("a").alias("b"), F.col("root").alias("root_b"), F.col("sketch").alias("sketch_b"), F.col("few").alias("few_b"))
+    short = F.col("few").isNotNull() & F.col("few_b").isNotNull()
+    alike = F.when(short, _share(F.col("few"), F.col("few_b"), similarity)).otherwise(_unlike(F.col("sketch"), F.col("sketch_b")) <= _most_unlike(similarity))
     return left.join(right, (left["key"] == right["key"]) & (F.col("a") > F.col("b")) & (F.col("root") != F.col("root_b")) & alike).select("a", "b")
 
 
