@@ -39,16 +39,16 @@ def _byte_characters() -> dict[int, str]:
 
 
 class TextEncoder:
-    """Encodes texts without special tokens; strings that spell one are ordinary text.
+    """Encodes texts as the library does when it adds no special tokens; a string that spells one gives its id.
 
     Where the tokenizer drops white space, the ids of a text are those of its
     words in order. Each distinct word is then encoded once per worker, which is
-    many times faster than encoding texts. Other tokenizers get whole texts.
+    many times faster than encoding texts. Other tokenizers get whole texts, and so
+    does this one where a text contains the string of an added token.
     """
 
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
         steps = [s["type"] for s in (spec.get("normalizer") or {}).get("normalizers", [])]
@@ -59,6 +59,9 @@ class TextEncoder:
             and (cuts[0]["behavior"], cuts[0]["invert"]) == ("Removed", True)
             and not cuts[1]["add_prefix_space"]
         )
+        added = spec.get("added_tokens") or []
+        self.added = [t["content"] for t in added]
+        self.by_word &= not any(t["normalized"] for t in added)  # those are looked for in the normalized text
         if self.by_word:
             self.pieces = regex.compile(cuts[0]["pattern"]["Regex"]).findall
             self.model = self.tokenizer.model
@@ -68,7 +71,7 @@ class TextEncoder:
 
     def encode(self, text: str) -> bytes:
         """Ids of a text as little-endian unsigned 32-bit integers."""
-        if not self.by_word:
+        if not self.by_word or any(token in text for token in self.added):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         with suppress(UnicodeEncodeError):
             text.encode("latin-1")  # such a text is in normal form already
