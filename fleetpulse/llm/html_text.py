@@ -22,7 +22,9 @@ from pyspark.sql import types as T
 from fleetpulse.llm.words import text_batches
 
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)>|[^<]+|<""", re.S)
-_HIDDEN_BY = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|$)|style\s*=\s*["']?[^"'>]*(?:display\s*:\s*none|visibility\s*:\s*hidden)""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s/>][^\s/>=]*)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]*))?""")
+_MAY_HIDE = re.compile("hidden|style", re.I)
+_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 _SPACE = re.compile(r"[ \t\n\r\f]+")
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -79,6 +81,16 @@ def _table(rows: list[list[list[str]]]) -> list[str]:
     return ["  ".join(part.ljust(w) for part, w in zip(line, widths, strict=False)).rstrip() for row in rows for line in zip_longest(*row, fillvalue="")]
 
 
+def _hides(attributes: str) -> bool:
+    """Whether an element with these attributes is hidden; of a repeated attribute the first counts."""
+    if not _MAY_HIDE.search(attributes):
+        return False
+    values = {}
+    for name, value in _ATTRIBUTE.findall(attributes):
+        values.setdefault(name.lower(), value)
+    return "hidden" in values or _HIDING_STYLE.search(unescape(values.get("style", ""))) is not None
+
+
 class _Page:
     def __init__(self) -> None:
         self.open: list[tuple[str, _Box | None, bool]] = []  # tag, its box if it is a block, hidden
@@ -107,7 +119,7 @@ class _Page:
             if tag in ("br", "hr") and not self.unseen:
                 self.boxes[-1].text.append("\n") if self.pre else self.boxes[-1].end_line()
             return
-        hidden = tag in UNSEEN or bool(attributes) and _HIDDEN_BY.search(attributes) is not None
+        hidden = tag in UNSEEN or bool(attributes) and _hides(attributes)
         box = None
         if tag in BLOCKS and not (self.unseen or hidden):
             self.end_line()
