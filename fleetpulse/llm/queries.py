@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.llm import exact, fingerprints, html_text, language_model, mixing, near_duplicates, packing, quality, repeated_passages, token_files
+from fleetpulse.llm import exact, fingerprints, html_text, language_model, mixing, near_duplicates, packing, quality, repeated_passages, token_files, web_archives
 from fleetpulse.llm.tokens import ids_crc32, tokenizer_file
 from fleetpulse.session import fresh_run_dir
 
@@ -83,3 +83,12 @@ def order_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per web page: its address and its visible text, as laid out."""
     return html_text.extract_text(_table(spark, data_dir, "pages"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all web pages to archives, find them again by their addresses, and describe each record read."""
+    pages, path = _table(spark, data_dir, "pages"), fresh_run_dir(spark, "web-archives")
+    web_archives.write_index(web_archives.write_archives(pages, f"{path}/archives"), f"{path}/index")
+    read = web_archives.read_captures(web_archives.find_captures(pages, f"{path}/index"), with_payload=False)
+    ids = [F.col(c).cast(pages.schema["page_id"].dataType).alias(c) for c in ("page_id", "refers_to")]
+    return read.select(ids[0], "payload_bytes", "payload_digest", "record_type", ids[1], "url")
