@@ -8,6 +8,7 @@ stock and so wastes little, whatever the lengths are.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetpulse.llm.storage import stored
-from fleetpulse.llm.tokens import encoded_batches, ids_crc32, list_array
+from fleetpulse.llm.tokens import encoded_batches, list_array
 from fleetpulse.llm.words import mix
 
 CAPACITY = 2048
@@ -27,18 +28,21 @@ _NEVER = 1 << 60
 
 
 def token_pieces(
-    docs: DataFrame, tokenizer: str, end_id: int, capacity: int = CAPACITY, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, tokenizer: str, end_id: int, capacity: int = CAPACITY, id_col: str = "doc_id", text_col: str = "text", with_ids: bool = True
 ) -> DataFrame:
     """Each document's token ids, cut into pieces of at most ``capacity``.
 
     The ids of the whole text are followed by ``end_id``; a null or empty text
     has only that. Returns the id, ``piece`` (from 0), ``start`` (the document's
-    ids before the piece), ``length`` and ``ids``. Ids may be null or repeat.
+    ids before the piece), ``length``, ``ids_crc32`` (of the piece's ids as
+    little-endian unsigned 32-bit integers) and, unless ``with_ids`` is off,
+    ``ids``. Ids of documents may be null or repeat.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     schema = T.StructType(
         [T.StructField(id_col, docs.schema[id_col].dataType), T.StructField("piece", T.IntegerType()), T.StructField("start", T.LongType())]
-        + [T.StructField("length", T.LongType()), T.StructField("ids", T.ArrayType(T.IntegerType()))]
+        + [T.StructField("length", T.LongType()), T.StructField("ids_crc32", T.LongType())]
+        + [T.StructField("ids", T.ArrayType(T.IntegerType()))] * with_ids
     )
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -48,7 +52,9 @@ def token_pieces(
             piece = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
             parts = [ids[i][4 * capacity * p : 4 * capacity * (p + 1)] for i, p in zip(owner, piece, strict=True)]
             lengths = np.array([len(x) // 4 for x in parts], np.int64)
-            columns = [rows.column("id").take(pa.array(owner)), piece.astype(np.int32), piece * capacity, lengths, list_array(parts)]
+            checks = np.fromiter(map(zlib.crc32, parts), np.int64, len(parts))
+            columns = [rows.column("id").take(pa.array(owner)), piece.astype(np.int32), piece * capacity, lengths, checks]
+            columns += [list_array(parts)] * with_ids
             yield pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], schema.names)
 
     return rows.mapInArrow(cut, schema)
@@ -135,6 +141,5 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
 def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 0, capacity: int = CAPACITY, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The place of every piece of every document, with a checksum of its token ids instead of the ids."""
-    pieces = token_pieces(docs, tokenizer, end_id, capacity, id_col, text_col)
-    packed = pack(pieces.withColumn("ids_crc32", ids_crc32("ids")).drop("ids"), capacity)
+    packed = pack(token_pieces(docs, tokenizer, end_id, capacity, id_col, text_col, with_ids=False), capacity)
     return packed.select(id_col, "piece", "start", "length", "ids_crc32", "sequence_id", "offset")

@@ -20,8 +20,11 @@ from tokenizers import Tokenizer
 
 from fleetpulse.llm.words import text_batches
 
-#: Entries of each cache of a Python worker; a full cache is emptied.
-CACHE_ENTRIES = 800_000
+#: Memory that a Python worker gives to each of its two caches; a full cache is emptied.
+CACHE_BYTES = 96 << 20
+#: Longer words and parts of words are rarely met again and are not kept.
+CACHED_LENGTH = 100
+_ENTRY_BYTES = 200  # of an entry besides its text and ids
 #: Below this character, folding to lower case gives the same text in Python as in the library.
 _PLAIN_BELOW = "ɐ"
 
@@ -68,6 +71,7 @@ class TextEncoder:
         self.bytes = _byte_characters()
         self.words: dict[bytes, bytes] = {}
         self.parts: dict[str, bytes] = {}
+        self.word_bytes = self.part_bytes = 0
 
     def encode(self, text: str) -> bytes:
         """Ids of a text as little-endian unsigned 32-bit integers."""
@@ -77,13 +81,18 @@ class TextEncoder:
             text.encode("latin-1")  # such a text is in normal form already
             text = text.lower()
         words = text.encode().split()
-        if new := set(words).difference(self.words):
-            if len(self.words) + len(new) > CACHE_ENTRIES:
-                self.words = {}
-                new = set(words)
+        new = set(words).difference(self.words)
+        for word in new:
+            ids = self.words[word] = self._word(word.decode())
+            self.word_bytes += len(word) + len(ids) + _ENTRY_BYTES
+        encoded = b"".join(map(self.words.__getitem__, words))
+        if self.word_bytes > CACHE_BYTES:
+            self.words, self.word_bytes = {}, 0
+        elif max(map(len, new), default=0) > CACHED_LENGTH:
             for word in new:
-                self.words[word] = self._word(word.decode())
-        return b"".join(map(self.words.__getitem__, words))
+                if len(word) > CACHED_LENGTH:
+                    self.word_bytes -= len(word) + len(self.words.pop(word)) + _ENTRY_BYTES
+        return encoded
 
     def _word(self, word: str) -> bytes:
         if not word.isascii():
@@ -100,9 +109,11 @@ class TextEncoder:
         if ids is None:
             spelled = part if part.isascii() and part.isprintable() else part.encode().decode("latin-1").translate(self.bytes)
             ids = array("I", [t.id for t in self.model.tokenize(spelled)]).tobytes()
-            if len(self.parts) >= CACHE_ENTRIES:
-                self.parts = {}
-            self.parts[part] = ids
+            if len(part) <= CACHED_LENGTH:
+                self.part_bytes += len(part) + len(ids) + _ENTRY_BYTES
+                if self.part_bytes > CACHE_BYTES:
+                    self.parts, self.part_bytes = {}, 0
+                self.parts[part] = ids
         return ids
 
 
