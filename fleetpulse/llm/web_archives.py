@@ -37,6 +37,8 @@ from fleetpulse.llm.words import text_batches
 ARCHIVE_BYTES = 1 << 30
 LINES_PER_BLOCK = 3000
 LINES_PER_FILE = 1_000_000
+#: Archived bytes that one task reads.
+BYTES_PER_TASK = 16 << 20
 #: Index files at most; beyond, each holds more lines. Every search reads their table.
 MOST_FILES = 4096
 #: Characters of a key that directories hold.
@@ -270,7 +272,9 @@ def read_captures(captures: DataFrame, with_payload: bool = True) -> DataFrame:
         for batch in batches:
             yield from (_batch(part, schema) for part in _in_parts(_parse(gzip.decompress(data), with_payload) for _, data in _ranges(batch)))
 
-    return captures.repartitionByRange("file", "offset").sortWithinPartitions("file", "offset").mapInArrow(read, schema)
+    captures = stored(captures, "captures-found")
+    tasks = 1 + (captures.agg(F.sum("length")).first()[0] or 0) // BYTES_PER_TASK  # the rows alone tell nothing of the work
+    return captures.repartitionByRange(tasks, "file", "offset").sortWithinPartitions("file", "offset").mapInArrow(read, schema)
 
 
 def _in_parts(records: Iterator[tuple]) -> Iterator[list[tuple]]:
