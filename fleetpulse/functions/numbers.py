@@ -18,6 +18,10 @@ from pyspark.sql import functions as F
 SUM_TYPE = "decimal(28,6)"
 # Values from here on have no exact sum; groups that hold one get a plain average.
 EXACT_BELOW = 1e12
+# Type of ``mean_parts``, for tables that hold it.
+MEAN_PARTS = "struct<exact: decimal(38,6), rough: double, largest: double, n: bigint>"
+# A power of two, so scaling is exact; sums of scaled values never overflow.
+_SCALED = 2.0**-200
 
 
 def exact_sum(c: Column) -> Column:
@@ -51,10 +55,34 @@ def exact_mean(c: Column) -> Column:
     return F.when(F.max(F.abs(c)) < EXACT_BELOW, F.avg(c.try_cast(SUM_TYPE)).cast("double")).otherwise(F.avg(c))
 
 
+def _parts(exact: Column, rough: Column, largest: Column, n: Column) -> Column:
+    return F.struct(exact.alias("exact"), rough.alias("rough"), largest.alias("largest"), n.alias("n"))
+
+
+def mean_parts(c: Column) -> Column:
+    """Aggregate: what the mean of all finite values is taken from, see ``mean_of_parts``.
+
+    An exact sum, a plain one for groups with very large values, the largest
+    value and the count: all of them merge, map-side and in streaming state.
+    """
+    exact = exact_sum(F.when(F.abs(c) < EXACT_BELOW, c))
+    return _parts(exact, F.sum(c * F.lit(_SCALED)), F.max(F.abs(c)).cast("double"), F.count(c))
+
+
+def merged_parts(parts: Column) -> Column:
+    """Aggregate: the parts of several groups as those of one."""
+    return _parts(F.sum(parts["exact"]), F.sum(parts["rough"]), F.max(parts["largest"]), F.sum(parts["n"]))
+
+
+def mean_of_parts(parts: Column, places: int = 2) -> Column:
+    """The mean of the values that went into ``parts``, rounded half up; null for no values."""
+    plain = F.round(F.try_divide(parts["rough"], parts["n"]) / F.lit(_SCALED), places)
+    return F.when(parts["largest"] < EXACT_BELOW, half_up_mean(parts["exact"], parts["n"], places)).otherwise(plain)
+
+
 def rounded_mean(c: Column, places: int = 2) -> Column:
     """Aggregate: the mean of all values, rounded half up; null for no values."""
-    exact = half_up_mean(exact_sum(c), F.count(c), places)
-    return F.when(F.max(F.abs(c)) < EXACT_BELOW, exact).otherwise(F.round(F.avg(c), places))
+    return mean_of_parts(mean_parts(c), places)
 
 
 def half_up_round(c: Column, places: int = 2) -> Column:

@@ -54,6 +54,12 @@ def minute_of_day(c: Column) -> Column:
     return F.substring(c, 1, 2).cast("int") * 60 + F.substring(c, 4, 2).cast("int")
 
 
+def finite_number(c: Column) -> Column:
+    """The text as a double; null unless it is a plain decimal number of finite size."""
+    number = c.try_cast("double")
+    return F.when(~c.rlike(_NO_PLAIN_NUMBER) & (F.abs(number) < float("inf")), number)
+
+
 def duration_minutes(c: Column, strict: bool = False) -> Column:
     """Delivery minutes from text such as ``24``, ``(min) 24`` or ``24 (min)``.
 
@@ -63,10 +69,7 @@ def duration_minutes(c: Column, strict: bool = False) -> Column:
     plain cast, which fails on bad text under ANSI mode.
     """
     text = F.regexp_replace(F.regexp_replace(c, _MINUTES_MARKER, ""), r"^\s+|\s+$", "")
-    if strict:
-        return text.cast("double")
-    number = text.try_cast("double")
-    return F.when(~text.rlike(_NO_PLAIN_NUMBER) & (F.abs(number) < float("inf")), number)
+    return text.cast("double") if strict else finite_number(text)
 
 
 def one_json_object(text: Column, schema: str | StructType, options: dict[str, str] | None = None) -> Column:

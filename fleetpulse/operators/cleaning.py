@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.functions import is_clock_time, normalized_clock
+from fleetpulse.functions import finite_number, is_clock_time, normalized_clock
 from fleetpulse.schema import (
     CATEGORY_DOMAINS,
     CLEAN_COLUMNS,
@@ -106,9 +106,8 @@ def parse_rating(df: DataFrame, strict: bool = False) -> DataFrame:
     Text that is not a finite number becomes null; ``strict=True`` uses the plain
     cast instead, which fails on such text under ANSI mode.
     """
-    rating = F.col("rating").cast("double") if strict else F.col("rating").try_cast("double")
-    finite = ~F.isnan(rating) & (F.abs(rating) < float("inf"))
-    return df.withColumn("rating", F.when(finite, rating))
+    rating = F.col("rating")
+    return df.withColumn("rating", rating.cast("double") if strict else finite_number(rating))
 
 
 def clean_orders(

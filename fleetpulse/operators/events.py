@@ -7,6 +7,8 @@ table and for a stream alike.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -79,10 +81,13 @@ def decoded_struct(value: Column) -> Column:
     return F.when(F.is_valid_utf8(value), one_json_object(value.cast("string"), DECODE_SCHEMA))
 
 
-def is_json_object(value: Column) -> Column:
-    """True iff the message value is valid UTF-8 holding one JSON object."""
-    is_object = F.is_valid_utf8(value) & one_json_object(value.cast("string"), DECODE_SCHEMA).isNotNull()
-    return F.coalesce(is_object, F.lit(False))
+def known(parsed: Column, derive: Callable[[Column], Column]) -> Column:
+    """Generator: what ``derive`` makes of a parsed value, and no row where that is null.
+
+    A filter on the derived column would repeat the parse below it, as would every
+    further use of it; here each value is parsed once.
+    """
+    return F.explode(F.filter(F.transform(F.array(parsed), derive), lambda x: x.isNotNull()))
 
 
 def decode_events(messages: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
@@ -119,9 +124,9 @@ def undecodable_messages(messages: DataFrame) -> DataFrame:
     ``malformed`` when the value is missing or not one JSON object, else
     ``no_duration`` when the duration is missing or unreadable.
     """
-    event = decoded_struct(F.col("value"))
-    duration = duration_minutes(event.getField("Time_taken (min)"))
-    reason = F.when(~is_json_object(F.col("value")), F.lit("malformed")).when(
-        duration.isNull(), F.lit("no_duration")
-    )
-    return messages.select("partition", "offset", reason.alias("reason")).where(F.col("reason").isNotNull())
+
+    def reason(event: Column) -> Column:
+        duration = duration_minutes(event["Time_taken (min)"])
+        return F.when(event.isNull(), F.lit("malformed")).when(duration.isNull(), F.lit("no_duration"))
+
+    return messages.select("partition", "offset", known(decoded_struct(F.col("value")), reason).alias("reason"))

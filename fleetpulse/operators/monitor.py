@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetpulse.functions import exact_sum, half_up_mean
+from fleetpulse.functions import mean_of_parts, mean_parts, rounded_mean
 
 # The monitor's trigger interval; the "orders per minute" figure scales the
 # cumulative total by 60 / this.
@@ -19,11 +19,9 @@ TRIGGER_SECONDS = 10
 
 
 def running_weather_totals(events: DataFrame) -> DataFrame:
-    """Per weather: event count and the exact duration sum (the streaming state)."""
+    """Per weather: event count and the parts of the mean duration (the streaming state)."""
     return events.groupBy("weather").agg(
-        F.count(F.lit(1)).alias("count"),
-        exact_sum(F.col("delivery_time_min")).alias("duration_total"),
-        F.count(F.col("delivery_time_min")).alias("durations"),
+        F.count(F.lit(1)).alias("count"), mean_parts(F.col("delivery_time_min")).alias("durations")
     )
 
 
@@ -32,7 +30,7 @@ def weather_stats(totals: DataFrame) -> DataFrame:
     return totals.select(
         "weather",
         F.col("count").cast("long"),
-        half_up_mean(F.col("duration_total"), F.col("durations")).alias("avg_delivery_min"),
+        mean_of_parts(F.col("durations")).alias("avg_delivery_min"),
     ).orderBy(F.col("weather").asc_nulls_first())
 
 
@@ -65,9 +63,7 @@ def _rollup(state: DataFrame) -> DataFrame:
             )
         ).alias("rows"),
         F.coalesce(F.sum("count"), F.lit(0)).cast("long").alias("total"),
-        half_up_mean(exact_sum(F.col("avg_delivery_min")), F.count(F.col("avg_delivery_min"))).alias(
-            "mean_of_means"
-        ),
+        rounded_mean(F.col("avg_delivery_min")).alias("mean_of_means"),
         F.map_from_entries(
             F.sort_array(F.collect_list(F.when(named, F.struct(F.col("weather"), F.col("count").cast("long")))))
         ).alias("weather_totals"),

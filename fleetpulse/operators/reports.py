@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.functions import exact_mean, exact_sum, half_up_ratio, half_up_round, minute_of_day, rounded_mean
 from fleetpulse.functions.numbers import EXACT_BELOW
+from fleetpulse.operators.quantiles import nearest_rank_quantiles
 from fleetpulse.operators.ranking import top_k
 from fleetpulse.schema import FACTORS
 
@@ -203,12 +204,12 @@ def factor_spread_ranking(factor_summary: DataFrame) -> DataFrame:
     summary, never on order rows.
     """
     level_last = F.col("level").isNull()
-    exact = F.col("avg_min").cast("decimal(20,2)")
+    mean = F.col("avg_min")
     per_factor = factor_summary.groupBy("factor").agg(
         F.count(F.lit(1)).alias("levels"),
-        F.min_by("level", F.struct(-exact, level_last, F.col("level"))).alias("slowest_level"),
-        F.min_by("level", F.struct(exact, level_last, F.col("level"))).alias("fastest_level"),
-        (F.max(exact) - F.min(exact)).alias("_spread"),
+        F.min_by("level", F.struct(-mean, level_last, F.col("level"))).alias("slowest_level"),
+        F.min_by("level", F.struct(mean, level_last, F.col("level"))).alias("fastest_level"),
+        (F.max(mean) - F.min(mean)).alias("_spread"),
     )
     ranked = per_factor.withColumn("spread", half_up_round(F.col("_spread"), 2)).withColumn(
         "rank", F.row_number().over(Window.orderBy(F.col("spread").desc(), F.col("factor").asc())).cast("int")
@@ -225,16 +226,15 @@ def duration_distribution(df: DataFrame, exact: bool = False) -> DataFrame:
     """
     x = F.col(MEASURE)
     if exact:
-        quantiles = [nearest_rank_quantile(MEASURE, q).alias(name) for q, name in zip(QUANTILES, QUANTILE_NAMES)]
+        values = nearest_rank_quantiles(df, MEASURE, QUANTILES).scalar()
     else:
-        sketch = F.percentile_approx(x, list(QUANTILES), SKETCH_ACCURACY)
-        quantiles = [sketch.getItem(i).alias(name) for i, name in enumerate(QUANTILE_NAMES)]
+        values = F.percentile_approx(x, list(QUANTILES), SKETCH_ACCURACY)
     stats = df.agg(
         rounded_mean(x).alias("mean"),
         F.stddev_samp(x).alias("_sd"),
         F.min(x).alias("min"),
         F.max(x).alias("max"),
-        *quantiles,
+        values.alias("_quantiles"),
         F.count(F.lit(1)).alias("total_orders"),
     )
     return stats.select(
@@ -242,20 +242,11 @@ def duration_distribution(df: DataFrame, exact: bool = False) -> DataFrame:
         half_up_round(F.col("_sd"), 2).alias("std_dev"),
         F.col("min").cast("double"),
         F.col("max").cast("double"),
-        *[F.col(n).cast("double") for n in QUANTILE_NAMES],
+        *[F.get("_quantiles", F.lit(i)).cast("double").alias(n) for i, n in enumerate(QUANTILE_NAMES)],
         "total_orders",
     )
 
 
-def nearest_rank_quantile(column: str, q: float) -> Column:
-    """Aggregate: the smallest value of ``column`` with at least ``q * n`` values at or below it.
-
-    Spark's ``percentile_disc`` keeps a value-to-count map per task, so its
-    state is bounded by the number of distinct delivery times, not by rows.
-    """
-    return F.expr(f"percentile_disc({float(q)!r}) WITHIN GROUP (ORDER BY `{column}`)")
-
-
 def with_p90(df: DataFrame, q: float = 0.9, exact: bool = True) -> DataFrame:
     """Attach the ``q`` quantile of delivery time to every row, as column ``p90``.
 
@@ -264,12 +255,10 @@ def with_p90(df: DataFrame, q: float = 0.9, exact: bool = True) -> DataFrame:
     aggregation job whose single value every task then reads, with no join
     against the rows.
     """
-    value = (
-        nearest_rank_quantile(MEASURE, q)
-        if exact
-        else F.percentile_approx(F.col(MEASURE), q, SKETCH_ACCURACY)
-    )
-    threshold = df.agg(value.cast("double").alias("p90"))
+    if exact:
+        threshold = nearest_rank_quantiles(df, MEASURE, [q]).select(F.col("quantiles")[0])
+    else:
+        threshold = df.agg(F.percentile_approx(F.col(MEASURE), q, SKETCH_ACCURACY).cast("double"))
     return df.withColumn("p90", threshold.scalar())
 
 

@@ -14,19 +14,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse.functions import (
+    MEAN_PARTS,
     duration_minutes,
-    exact_sum,
-    half_up_mean,
     half_up_ratio,
+    mean_of_parts,
+    mean_parts,
+    merged_parts,
     one_json_object,
+    rounded_mean,
     utc_seconds_timestamp,
 )
 from fleetpulse.operators import events as ev
 from fleetpulse.operators import monitor as mon
+from fleetpulse.operators.activity import active_by_minute
 from fleetpulse.operators.sequence import late_events
 from fleetpulse.plans import tables
 from fleetpulse.session import fresh_run_dir
 from fleetpulse.sources.monitor_files import read_history, read_snapshot
+from fleetpulse.sources.work_tables import stored
 from fleetpulse.streaming import dedup
 from fleetpulse.streaming.jobs import (
     AVAILABLE_NOW,
@@ -143,30 +148,41 @@ def orders_per_minute_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recent_weighted_mean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Order-weighted mean minutes over sliding 5-minute windows starting every minute."""
+    """Order-weighted mean minutes over sliding 5-minute windows starting every minute.
+
+    The stream keeps one state per minute, so an event updates one and not five;
+    five minutes are put together when read.
+    """
     root = fresh_run_dir(spark, "sliding-mean")
-    windows = (
+    minutes = (
         _timed_events(topic_stream(spark, data_dir))
         .transform(ev.monitor_events)
-        .groupBy(F.window("event_time", "5 minutes", "1 minute").alias("w"))
-        .agg(
-            F.count(F.lit(1)).alias("orders"),
-            exact_sum(F.col("delivery_time_min")).alias("duration_total"),
-        )
-        .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "orders", "duration_total")
-    )
-    run_keyed_aggregate(windows, root, trigger=AVAILABLE_NOW, state_partitions=_state_partitions(spark)).awaitTermination()
-    latest = read_latest_values(
-        spark, root, ["window_start"], "window_start timestamp, window_end timestamp, orders long, duration_total decimal(38,6)"
+        .groupBy(F.window("event_time", "1 minute").alias("w"))
+        .agg(mean_parts(F.col("delivery_time_min")).alias("durations"))
+        .select(F.col("w.start").alias("minute"), "durations")
     )
-    return latest.select(
-        "window_start",
-        "window_end",
-        "orders",
-        half_up_mean(F.col("duration_total"), F.col("orders")).alias("avg_delivery_min"),
+    run_keyed_aggregate(minutes, root, trigger=AVAILABLE_NOW, state_partitions=_state_partitions(spark)).awaitTermination()
+    latest = read_latest_values(spark, root, ["minute"], f"minute timestamp, durations {MEAN_PARTS}")
+    start = F.unix_seconds("minute")
+    windows = latest.select(F.explode(F.sequence(start - 240, start, F.lit(60))).alias("start"), "durations")
+    merged = windows.groupBy("start").agg(merged_parts(F.col("durations")).alias("durations"))
+    return merged.select(
+        F.timestamp_seconds("start").alias("window_start"),
+        F.timestamp_seconds(F.col("start") + 300).alias("window_end"),
+        F.col("durations.n").alias("orders"),
+        mean_of_parts(F.col("durations")).alias("avg_delivery_min"),
     ).orderBy("window_start")
 
 
+def active_deliveries_by_minute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliveries under way at each minute and their mean minutes, every order counted once."""
+    root = fresh_run_dir(spark, "active-deliveries")
+    dedup.run_earliest_copy_log(
+        topic_stream(spark, data_dir), root, trigger=AVAILABLE_NOW, state_partitions=_state_partitions(spark)
+    ).awaitTermination()
+    return active_by_minute(dedup.read_earliest_copies(spark, root)).orderBy("minute")
+
+
 def courier_live_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running order count and mean minutes per courier over the topic."""
     root = fresh_run_dir(spark, "courier-live")
@@ -174,13 +190,11 @@ def courier_live_stats(spark: SparkSession, data_dir: str) -> DataFrame:
         ev.decode_events(topic_stream(spark, data_dir), keep=())
         .transform(ev.monitor_events)
         .groupBy("courier_id")
-        .agg(F.count(F.lit(1)).alias("orders"), exact_sum(F.col("delivery_time_min")).alias("duration_total"))
+        .agg(F.count(F.lit(1)).alias("orders"), mean_parts(F.col("delivery_time_min")).alias("durations"))
     )
     run_keyed_aggregate(per_courier, root, trigger=AVAILABLE_NOW, state_partitions=_state_partitions(spark)).awaitTermination()
-    latest = read_latest_values(spark, root, ["courier_id"], "courier_id string, orders long, duration_total decimal(38,6)")
-    return latest.select(
-        "courier_id", "orders", half_up_mean(F.col("duration_total"), F.col("orders")).alias("avg_delivery_min")
-    )
+    latest = read_latest_values(spark, root, ["courier_id"], f"courier_id string, orders long, durations {MEAN_PARTS}")
+    return latest.select("courier_id", "orders", mean_of_parts(F.col("durations")).alias("avg_delivery_min"))
 
 
 def deduplicated_weather_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -217,36 +231,36 @@ def live_orders_by_order_date(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .where(F.col("delivery_time_min").isNotNull())
         .groupBy("order_date")
-        .agg(F.count(F.lit(1)).alias("orders"), exact_sum(F.col("delivery_time_min")).alias("duration_total"))
+        .agg(F.count(F.lit(1)).alias("orders"), mean_parts(F.col("delivery_time_min")).alias("durations"))
     )
     run_keyed_aggregate(per_date, root, trigger=AVAILABLE_NOW, state_partitions=_state_partitions(spark)).awaitTermination()
-    latest = read_latest_values(spark, root, ["order_date"], "order_date date, orders long, duration_total decimal(38,6)")
+    latest = read_latest_values(spark, root, ["order_date"], f"order_date date, orders long, durations {MEAN_PARTS}")
     return latest.select(
-        "order_date", "orders", half_up_mean(F.col("duration_total"), F.col("orders")).alias("avg_delivery_min")
+        "order_date", "orders", mean_of_parts(F.col("durations")).alias("avg_delivery_min")
     ).orderBy(F.col("order_date").asc_nulls_first())
 
 
 def late_event_audit(spark: SparkSession, data_dir: str, lag_seconds: int = 600) -> DataFrame:
-    """Messages whose event time lags the partition's running maximum by over ``lag_seconds``."""
-    messages = tables.messages(spark, data_dir)
-    timed = messages.select(
-        "partition",
-        "offset",
-        utc_seconds_timestamp(ev.decoded_struct(F.col("value")).getField("event_timestamp")).alias("event_time"),
-    ).where(F.col("event_time").isNotNull())
-    return late_events(timed, lag_seconds)
+    """Messages whose event time lags the partition's running maximum by over ``lag_seconds``.
+
+    The audit goes over the event times twice, so they are read from the messages
+    once and kept as a narrow table in the shared work folder.
+    """
+    event = ev.decoded_struct(F.col("value"))
+    time = ev.known(event, lambda e: utc_seconds_timestamp(e["event_timestamp"]))
+    timed = tables.messages(spark, data_dir).select("partition", "offset", time.alias("event_time"))
+    return late_events(stored(timed, "event-times"), lag_seconds)
 
 
 def batch_live_mean_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live monitor's mean of weather means against the batch mean."""
-    batch_mean = tables.prepared(spark, data_dir).agg(
-        half_up_mean(exact_sum(F.col("delivery_time_min")), F.count("delivery_time_min")).alias("batch_mean")
-    )
+    batch_mean = tables.prepared(spark, data_dir).agg(rounded_mean(F.col("delivery_time_min")).alias("batch_mean"))
     live = mon.snapshot_kpis(read_snapshot(spark, monitor_run(spark, data_dir))).select(
         F.col("current_avg_delivery_min").alias("live_mean")
     )
     # At most one snapshot row: its mean, or null when the monitor wrote none.
     live_value = live.agg(F.max("live_mean").alias("live_mean"))
     both = batch_mean.withColumn("live_mean", live_value.scalar())
-    diff = F.col("live_mean").cast("decimal(20,2)") - F.col("batch_mean").cast("decimal(20,2)")
-    return both.select("batch_mean", "live_mean", half_up_ratio(diff, F.lit(1), 2).alias("difference"))
+    exact = F.col("live_mean").try_cast("decimal(16,2)") - F.col("batch_mean").try_cast("decimal(16,2)")
+    difference = F.coalesce(half_up_ratio(exact, F.lit(1), 2), F.col("live_mean") - F.col("batch_mean"))
+    return both.select("batch_mean", "live_mean", difference.alias("difference"))

@@ -17,11 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetpulse.functions import duration_minutes, exact_sum, half_up_mean, one_json_object, strip_spaces
+from fleetpulse.functions import duration_minutes, one_json_object, rounded_mean, strip_spaces, utc_seconds_timestamp
 from fleetpulse.streaming.jobs import DEFAULT_TRIGGER
 
 # The event fields the choice among copies needs, all read as text.
-_CANDIDATE_SCHEMA = "ID string, Weather_conditions string, `Time_taken (min)` string"
+_CANDIDATE_SCHEMA = "ID string, Weather_conditions string, `Time_taken (min)` string, event_timestamp string"
 
 
 def candidate_events(messages: DataFrame) -> DataFrame:
@@ -45,6 +45,7 @@ def candidate_events(messages: DataFrame) -> DataFrame:
         "off",
         strip_spaces(F.col("_e.Weather_conditions")).alias("weather"),
         duration_minutes(F.col("_e").getField("Time_taken (min)")).alias("minutes"),
+        utc_seconds_timestamp(F.col("_e.event_timestamp")).alias("event_time"),
     )
 
 
@@ -58,7 +59,7 @@ def run_earliest_copy_log(
     """Keep each order's earliest message in JVM state, as an update-mode change log.
 
     The earliest copy is the minimum of ``(timestamp, partition, offset,
-    weather, minutes)`` per order id, a combinable aggregate: copies of a hot
+    weather, minutes, event_time)`` per order id, a combinable aggregate: copies of a hot
     id are reduced map-side before the shuffle. Each micro-batch logs only
     the ids whose earliest copy it changed. Per-weather totals are computed
     when read (``read_stats_from_earliest_copies``): per-trigger cost stays
@@ -71,22 +72,26 @@ def run_earliest_copy_log(
     own_key = F.concat(F.lit("\u0000"), F.col("part").cast("string"), F.lit(":"), F.col("off").cast("string"))
     keyed = events.where(F.col("order_key").isNotNull() | F.col("minutes").isNotNull()).select(
         F.coalesce(F.col("order_key"), own_key).alias("order_key"),
-        F.struct("ts_us", "part", "off", "weather", "minutes").alias("copy"),
+        F.struct("ts_us", "part", "off", "weather", "minutes", "event_time").alias("copy"),
     )
     earliest = keyed.groupBy("order_key").agg(F.min("copy").alias("earliest"))
     return run_keyed_aggregate(earliest, root, checkpoint, trigger, state_partitions)
 
 
-def read_stats_from_earliest_copies(spark: SparkSession, root: str) -> DataFrame:
-    """``(weather, count, avg_delivery_min)`` over the earliest copy of every order."""
+def read_earliest_copies(spark: SparkSession, root: str) -> DataFrame:
+    """``(weather, minutes, event_time)`` of the earliest copy of every order with a readable duration."""
     from fleetpulse.streaming.jobs import read_latest_values
 
     schema = (
-        "order_key string, earliest struct<ts_us: bigint, part: int, off: bigint, weather: string, minutes: double>"
+        "order_key string, earliest struct<ts_us: bigint, part: int, off: bigint, weather: string, minutes: double,"
+        " event_time: timestamp>"
     )
     latest = read_latest_values(spark, root, ["order_key"], schema)
-    counted = latest.select("earliest.weather", "earliest.minutes").where(F.col("minutes").isNotNull())
-    return counted.groupBy("weather").agg(
-        F.count(F.lit(1)).alias("count"),
-        half_up_mean(exact_sum(F.col("minutes")), F.count(F.col("minutes"))).alias("avg_delivery_min"),
+    return latest.select("earliest.weather", "earliest.minutes", "earliest.event_time").where(F.col("minutes").isNotNull())
+
+
+def read_stats_from_earliest_copies(spark: SparkSession, root: str) -> DataFrame:
+    """``(weather, count, avg_delivery_min)`` over the earliest copy of every order."""
+    return read_earliest_copies(spark, root).groupBy("weather").agg(
+        F.count(F.lit(1)).alias("count"), rounded_mean(F.col("minutes")).alias("avg_delivery_min")
     )
