@@ -122,6 +122,19 @@ def flatten_snapshot(snapshot: DataFrame) -> DataFrame:
     )
 
 
+def snapshot_rows(snapshot: DataFrame) -> DataFrame:
+    """The snapshot's ``rows``, each with the figures of the whole document."""
+    whole = snapshot.select(
+        "batch_id",
+        "updated_at",
+        "orders_per_minute",
+        "current_avg_delivery_min",
+        F.col("total_orders_this_batch").alias("total_orders"),
+        F.inline("rows"),
+    )
+    return whole.select(F.col("Weather_conditions").alias("weather"), "count", "avg_delivery_min", *whole.columns[:5])
+
+
 def snapshot_kpis(snapshot: DataFrame) -> DataFrame:
     """The dashboard's headline figures; the total is summed again from ``rows``."""
     total = F.aggregate(F.col("rows"), F.lit(0).cast("long"), lambda acc, r: acc + r["count"])

@@ -8,12 +8,15 @@ weather value is reduced inside each task before anything is shuffled.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetpulse.functions import exact_mean, exact_sum, half_up_ratio, half_up_round, minute_of_day, rounded_mean
+from fleetpulse.functions import exact_mean, exact_sum, finite_number, half_up_ratio, half_up_round, minute_of_day, rounded_mean
 from fleetpulse.functions.numbers import EXACT_BELOW
+from fleetpulse.operators.events import strip_white
 from fleetpulse.operators.quantiles import nearest_rank_quantiles
 from fleetpulse.operators.ranking import top_k
 from fleetpulse.schema import FACTORS
@@ -23,6 +26,9 @@ QUANTILES: tuple[float, ...] = (0.25, 0.5, 0.75, 0.9, 0.95)
 QUANTILE_NAMES: tuple[str, ...] = ("p25", "p50_median", "p75", "p90", "p95")
 # Rank accuracy of the approximate quantile sketch: relative error 1/10000.
 SKETCH_ACCURACY = 10000
+EARTH_RADIUS_KM = 6371
+DISTANCE_BAND_KM = 5
+LAST_BAND_KM = 20
 
 
 def _asc(name: str) -> Column:
@@ -133,6 +139,60 @@ def slowest_couriers_by_traffic(df: DataFrame, k: int = 10, min_orders: int = 5)
     return ranked.select("traffic", "position", "courier_id", "avg_min", "orders")
 
 
+def courier_vs_conditions(df: DataFrame, min_orders: int = 5) -> DataFrame:
+    """Each courier's mean minutes against what is usual under the same conditions.
+
+    The usual time of an order is the mean over all orders with its weather,
+    traffic, vehicle and festival. A ``ratio`` above 1 means slower than usual.
+    Orders are first summed per courier and conditions; only these sums meet the
+    means again, so no order row is joined.
+    """
+    conditions = ["weather", "traffic", "vehicle", "festival"]
+    sums = df.groupBy("courier_id", *conditions).agg(F.sum(MEASURE).alias("minutes"), F.count(F.lit(1)).alias("orders"))
+    usual = sums.groupBy(*[F.col(c).alias(f"_{c}") for c in conditions]).agg((F.sum("minutes") / F.sum("orders")).alias("usual"))
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in conditions])
+    couriers = sums.join(usual, same).groupBy("courier_id").agg(
+        F.sum("orders").alias("orders"),
+        (F.sum("minutes") / F.sum("orders")).alias("avg_min"),
+        (F.sum(F.col("usual") * F.col("orders")) / F.sum("orders")).alias("expected_min"),
+    )
+    return filter_min_orders(couriers, min_orders).withColumn("ratio", F.col("avg_min") / F.col("expected_min"))
+
+
+def _known_degrees(text: Column, most: float) -> Column:
+    degrees = finite_number(strip_white(text))
+    return F.when(F.abs(degrees) <= most, degrees)
+
+
+def distance_km() -> Column:
+    """Great-circle kilometres from restaurant to drop-off; null if a coordinate is missing or impossible.
+
+    The point 0, 0 stands for an unknown place.
+    """
+    places = []
+    for place in ("restaurant", "drop"):
+        lat, lon = _known_degrees(F.col(f"{place}_lat"), 90), _known_degrees(F.col(f"{place}_lon"), 180)
+        known = ~((lat == 0) & (lon == 0))
+        places.append((F.radians(F.when(known, lat)), F.radians(lon)))
+    (lat1, lon1), (lat2, lon2) = places
+    half = F.pow(F.sin((lat2 - lat1) / 2), 2) + F.cos(lat1) * F.cos(lat2) * F.pow(F.sin((lon2 - lon1) / 2), 2)
+    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.when(half > 1, 1.0).otherwise(half)))
+
+
+def duration_by_distance(df: DataFrame) -> DataFrame:
+    """Orders, mean kilometres and mean minutes per band of five kilometres, the last one open-ended.
+
+    ``df`` holds prepared orders with their four coordinates as text. Orders of
+    unknown distance are a band of their own, without bounds.
+    """
+    km = F.col("km")
+    band = F.least(F.floor(km / DISTANCE_BAND_KM) * DISTANCE_BAND_KM, F.lit(LAST_BAND_KM)).cast("int")
+    bands = df.select(MEASURE, distance_km().alias("km")).groupBy(F.when(km.isNotNull(), band).alias("from_km"))
+    return bands.agg(
+        F.count(F.lit(1)).alias("orders"), F.avg("km").alias("avg_km"), rounded_mean(F.col(MEASURE)).alias("avg_min")
+    ).orderBy(_asc("from_km"))
+
+
 def courier_cohort_gap(top: DataFrame, bottom: DataFrame) -> DataFrame:
     """Unweighted mean of ``avg_min`` over the top and over the bottom courier lists."""
 

@@ -197,3 +197,15 @@ def duration_by_hour_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def courier_trend_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and mean minutes per courier and week, for couriers with at least five orders."""
     return reports.courier_trend_by_week(tables.prepared(spark, data_dir))
+
+
+def courier_vs_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Couriers' mean minutes against the usual time under the same conditions."""
+    return reports.courier_vs_conditions(tables.prepared(spark, data_dir))
+
+
+def duration_by_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean minutes and orders by distance between restaurant and drop-off."""
+    places = ("restaurant_lat", "restaurant_lon", "drop_lat", "drop_lon")
+    clean = cleaning.clean_orders(tables.raw_orders(spark, data_dir), ("city", *places))
+    return reports.duration_by_distance(prepare_orders(clean, keep=places))

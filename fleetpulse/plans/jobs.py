@@ -17,6 +17,7 @@ from fleetpulse.functions import duration_minutes
 from fleetpulse.operators import cleaning, reports
 from fleetpulse.operators.events import encode_clean_orders, undecodable_messages
 from fleetpulse.operators.prepare import positive_duration, prepare_orders
+from fleetpulse.operators.refresh import replace_orders
 from fleetpulse.plans import tables
 from fleetpulse.schema import REQUIRED_COLUMNS
 from fleetpulse.session import fresh_run_dir
@@ -67,6 +68,15 @@ def run_cleaning_job(
     return spark.createDataFrame(profile_rows, "column_name string, nulls long")
 
 
+def refresh_clean_table(spark: SparkSession, clean_path: str, arrived: DataFrame, clean_format: str = "parquet") -> None:
+    """Replace the clean orders table by itself with ``arrived`` orders in place of all rows of their ids.
+
+    The earlier table stays readable, and in place if the run fails, until all new
+    files are written.
+    """
+    write_clean_orders(replace_orders(read_clean_orders(spark, clean_path, clean_format), arrived), clean_path, clean_format)
+
+
 def batch_reports(
     prepared: DataFrame, by_factor: DataFrame | None = None, scorecard: DataFrame | None = None
 ) -> dict[str, DataFrame]:

@@ -30,7 +30,8 @@ from fleetpulse.operators.activity import active_by_minute
 from fleetpulse.operators.sequence import late_events
 from fleetpulse.plans import tables
 from fleetpulse.session import fresh_run_dir
-from fleetpulse.sources.monitor_files import read_history, read_snapshot
+from fleetpulse.sources.monitor_files import read_history, read_snapshot, read_snapshot_file, write_snapshot_file
+from fleetpulse.sources.topic import publish_events
 from fleetpulse.sources.work_tables import stored
 from fleetpulse.streaming import dedup
 from fleetpulse.streaming.jobs import (
@@ -101,6 +102,30 @@ def final_history_entry(spark: SparkSession, data_dir: str) -> DataFrame:
     return _latest_history_entry(spark, monitor_run(spark, data_dir))
 
 
+def read_monitor_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The final snapshot kept as one indented JSON document, read back as typed rows."""
+    path = f"{fresh_run_dir(spark, 'snapshot-file')}/latest.json"
+    write_snapshot_file(final_snapshot(spark, data_dir), path)
+    return mon.snapshot_rows(read_snapshot_file(spark, path))
+
+
+def replay_orders_to_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish all clean orders, run the monitor on that topic, and hold its figures against the orders sent.
+
+    ``counted`` falls short of ``sent`` by the orders without a readable delivery
+    time, which the monitor leaves out.
+    """
+    clean, root = tables.clean(spark, data_dir), fresh_run_dir(spark, "replay")
+    publish_events(ev.encode_clean_orders(clean), "parquet", target=f"{root}/topic")
+    replayed = read_order_stream(spark, fmt="parquet", path=f"{root}/topic")
+    run_weather_monitor(replayed, f"{root}/monitor", trigger=AVAILABLE_NOW).awaitTermination()
+    sent = clean.groupBy(ev.strip_white(F.col("weather")).alias("weather")).agg(F.count(F.lit(1)).alias("sent"))
+    counted = mon.flatten_snapshot(read_snapshot(spark, f"{root}/monitor")).withColumnRenamed("weather", "group")
+    return sent.join(counted, F.col("weather").eqNullSafe(F.col("group")), "left").select(
+        "weather", "sent", F.coalesce("count", F.lit(0)).alias("counted"), "avg_delivery_min"
+    )
+
+
 def live_dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total orders, the per-minute estimate and the mean of weather means; zeros before the first message."""
     return mon.kpis_or_zero(read_snapshot(spark, monitor_run(spark, data_dir)))

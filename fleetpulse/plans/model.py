@@ -16,5 +16,5 @@ def delivery_time_model(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF
     The model learns only from orders dated before the cutoff.
     """
     train, test = split_by_date(tables.prepared(spark, data_dir), cutoff)
-    model, rating_fill = fit_delivery_time_model(train)
-    return predict_delivery_minutes(model, rating_fill, test)
+    model, ratings = fit_delivery_time_model(train)
+    return predict_delivery_minutes(model, ratings, test)

@@ -56,12 +56,24 @@ def read_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return slots.orderBy(F.col("batch_id").desc()).limit(1)
 
 
+def write_snapshot_file(snapshot: DataFrame, path: str) -> None:
+    """Keep a one-row snapshot as a single JSON document, indented for readers."""
+    document = F.to_json(F.struct(*SNAPSHOT_SCHEMA.names), {"pretty": "true", "ignoreNullFields": "false"})
+    snapshot.select(document).coalesce(1).write.mode("overwrite").text(path)
+
+
 def read_snapshot_file(spark: SparkSession, path: str) -> DataFrame:
-    """A snapshot kept as one JSON document, on one line or indented; no rows when the file is absent."""
+    """A snapshot kept as one JSON document, on one line or indented; no rows when the file is absent.
+
+    A file that holds anything but one JSON object fails the job.
+    """
     try:
-        return spark.read.schema(SNAPSHOT_SCHEMA).options(multiLine=True, mode="FAILFAST").json(path)
+        files = spark.read.text(path, wholetext=True)
     except AnalysisException:
         return spark.createDataFrame([], SNAPSHOT_SCHEMA)
+    document = one_json_object(F.trim(F.col("value")), SNAPSHOT_SCHEMA, {"mode": "FAILFAST"})
+    failure = F.raise_error(F.lit(f"not one JSON object: {path}")).cast(SNAPSHOT_SCHEMA)
+    return files.select(F.coalesce(document, failure).alias("s")).select("s.*")
 
 
 def history_compacted_path(root: str, upto: int | None = None) -> str:

@@ -14,7 +14,7 @@ from collections.abc import Callable, Mapping
 from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -75,7 +75,7 @@ def read_order_stream(
     return reader.load(path) if path else reader.load()
 
 
-def _start(
+def start_query(
     writer, checkpoint: str, trigger: str, spark: SparkSession | None = None, state_partitions: int | None = None
 ) -> StreamingQuery:
     """Start a query; ``state_partitions`` sets its state partition count on first start.
@@ -127,7 +127,7 @@ def run_weather_monitor(
             state.unpersist()
 
     writer = totals.writeStream.outputMode("complete").foreachBatch(publish)
-    return _start(
+    return start_query(
         writer, checkpoint or f"{root.rstrip('/')}/_checkpoint", trigger, messages.sparkSession, state_partitions
     )
 
@@ -156,7 +156,7 @@ def run_keyed_aggregate(
         changed.write.mode("overwrite").parquet(changes_path(root, batch_id))
 
     writer = aggregated.writeStream.outputMode("update").foreachBatch(publish)
-    return _start(
+    return start_query(
         writer, checkpoint or f"{root.rstrip('/')}/_checkpoint", trigger, aggregated.sparkSession, state_partitions
     )
 
@@ -183,21 +183,33 @@ def _change_log(spark: SparkSession, root: str, keys: list[str]) -> DataFrame |
     return base.unionByName(changes.where(F.col("batch") > newest))
 
 
-def read_latest_values(spark: SparkSession, root: str, keys: list[str], schema: str) -> DataFrame:
-    """The current table of a change log: the newest value of every key.
+def newest(row: Column) -> Column:
+    """Aggregate: of the rows of a key, the one that was logged last."""
+    return F.max_by(row, F.col("batch"))
+
+
+def _folded(log: DataFrame, keys: list[str], pick: Callable[[Column], Column]) -> DataFrame:
+    """One row per key of a log, the one that ``pick`` chooses."""
+    values = [c for c in log.columns if c not in keys and c != "batch"]
+    picked = log.groupBy(*keys).agg(pick(F.struct(*values)).alias("_v"))
+    return picked.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+
+
+def read_latest_values(
+    spark: SparkSession, root: str, keys: list[str], schema: str, pick: Callable[[Column], Column] = newest
+) -> DataFrame:
+    """The current table of a change log: the newest value of every key, or the one that ``pick`` chooses.
 
     Reads the newest compaction (if any) and only the changes logged after it.
     ``schema`` is the DDL of the logged rows, used when nothing was logged.
     """
     log = _change_log(spark, root, keys)
-    if log is None:
-        return spark.createDataFrame([], schema)
-    values = [c for c in log.columns if c not in keys and c != "batch"]
-    newest = F.max_by(F.struct(*values), F.col("batch"))
-    return log.groupBy(*keys).agg(newest.alias("_v")).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+    return spark.createDataFrame([], schema) if log is None else _folded(log, keys, pick)
 
 
-def compact_change_log(spark: SparkSession, root: str, keys: list[str], upto: int) -> str:
+def compact_change_log(
+    spark: SparkSession, root: str, keys: list[str], upto: int, pick: Callable[[Column], Column] = newest
+) -> str:
     """Fold the log up to micro-batch ``upto`` into one table and return its folder.
 
     ``upto`` must be a committed batch id (for example the query's last
@@ -208,12 +220,8 @@ def compact_change_log(spark: SparkSession, root: str, keys: list[str], upto: in
     log = _change_log(spark, root, keys)
     if log is None:
         raise ValueError(f"nothing logged under {root}")
-    log = log.where(F.col("batch") <= upto)
-    values = [c for c in log.columns if c not in keys and c != "batch"]
-    newest = F.max_by(F.struct(*values), F.col("batch"))
-    folded = log.groupBy(*keys).agg(newest.alias("_v")).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
     target = compacted_path(root, upto)
-    folded.write.mode("overwrite").parquet(target)
+    _folded(log.where(F.col("batch") <= upto), keys, pick).write.mode("overwrite").parquet(target)
     return target
 
 
@@ -231,4 +239,4 @@ def run_quarantine(
         .format("parquet")
         .option("path", target)
     )
-    return _start(writer, checkpoint or f"{target.rstrip('/')}_checkpoint", trigger)
+    return start_query(writer, checkpoint or f"{target.rstrip('/')}_checkpoint", trigger)
