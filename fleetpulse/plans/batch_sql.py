@@ -9,7 +9,7 @@ exact decimal sum with integer arithmetic, so ties such as 10.075 round up.
 
 from __future__ import annotations
 
-_TOKENS = (
+MISSING_TOKENS_SQL = (
     "'', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', "
     "'1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null'"
 )
@@ -27,7 +27,7 @@ _REQUIRED = (
 
 
 def _nulled(c: str) -> str:
-    return f"CASE WHEN {c} IN ({_TOKENS}) THEN NULL ELSE {c} END AS {c}"
+    return f"CASE WHEN {c} IN ({MISSING_TOKENS_SQL}) THEN NULL ELSE {c} END AS {c}"
 
 
 def _clock_ok(c: str) -> str:
@@ -293,7 +293,36 @@ COURIER_TREND_BY_WEEK_SQL = (
     "QUALIFY sum(orders) OVER (PARTITION BY courier_id) >= 5 ORDER BY courier_id NULLS FIRST, week_start NULLS FIRST"
 )
 
+COURIER_VS_CONDITIONS_SQL = (
+    f"WITH {PREPARED_CTE}, u AS (SELECT courier_id, delivery_time_min, avg(delivery_time_min) OVER "
+    "(PARTITION BY weather, traffic, vehicle, festival) AS usual FROM prepared) "
+    "SELECT courier_id, count(*) AS orders, avg(delivery_time_min) AS avg_min, avg(usual) AS expected_min, "
+    "avg(delivery_time_min) / avg(usual) AS ratio FROM u GROUP BY courier_id HAVING count(*) >= 5"
+)
+
+
+def _degrees(c: str, most: int) -> str:
+    number = f"TRY_CAST(trim({c}, ' \t\n\r' || chr(160)) AS DOUBLE)"
+    return f"CASE WHEN abs({number}) <= {most} THEN {number} END"
+
+
+DURATION_BY_DISTANCE_SQL = (
+    f"WITH {RAW_CTE}, p AS (SELECT {_DURATION} AS delivery_time_min, "
+    f"{_degrees('restaurant_lat', 90)} AS a1, {_degrees('restaurant_lon', 180)} AS o1, "
+    f"{_degrees('drop_lat', 90)} AS a2, {_degrees('drop_lon', 180)} AS o2 "
+    f"FROM raw WHERE {_COMPLETE} AND {_TIMES_OK} AND {_DURATION} > 0), "
+    "h AS (SELECT delivery_time_min, CASE WHEN NOT (a1 = 0 AND o1 = 0) AND NOT (a2 = 0 AND o2 = 0) THEN "
+    "sin(radians(a2 - a1) / 2) ^ 2 + cos(radians(a1)) * cos(radians(a2)) * sin(radians(o2 - o1) / 2) ^ 2 END AS h FROM p), "
+    "d AS (SELECT delivery_time_min, 2 * 6371 * asin(sqrt(CASE WHEN h > 1 THEN 1 ELSE h END)) AS km FROM h) "
+    "SELECT CAST(CASE WHEN km < 5 THEN 0 WHEN km < 10 THEN 5 WHEN km < 15 THEN 10 WHEN km < 20 THEN 15 "
+    "WHEN km IS NOT NULL THEN 20 END AS INT) AS from_km, count(*) AS orders, avg(km) AS avg_km, "
+    f"{half_up_mean_sql('sum(CAST(delivery_time_min AS DECIMAL(28,6)))', 'count(delivery_time_min)')} AS avg_min "
+    "FROM d GROUP BY 1 ORDER BY 1 NULLS FIRST"
+)
+
 BATCH_REPORT_SQL: dict[str, str] = {
+    "courier_vs_conditions": COURIER_VS_CONDITIONS_SQL,
+    "duration_by_distance": DURATION_BY_DISTANCE_SQL,
     "courier_trend_by_week": COURIER_TREND_BY_WEEK_SQL,
     "pickup_delay_by_traffic": PICKUP_DELAY_BY_TRAFFIC_SQL,
     "duration_by_hour_of_day": DURATION_BY_HOUR_OF_DAY_SQL,

@@ -9,10 +9,10 @@ entry) have no entry here.
 
 from __future__ import annotations
 
-from fleetpulse.plans.batch_sql import PREPARED_CTE, half_up_mean_sql
+from fleetpulse.plans.batch_sql import CLEAN_CTE, PREPARED_CTE, half_up_mean_sql
 
 # One row per message: the value as text when it is one JSON object.
-_TEXT = "CASE WHEN json_valid(decode(value)) AND json_type(decode(value)) = 'OBJECT' THEN decode(value) END"
+MESSAGE_TEXT_SQL = "CASE WHEN json_valid(decode(value)) AND json_type(decode(value)) = 'OBJECT' THEN decode(value) END"
 
 
 def _field(name: str) -> str:
@@ -33,7 +33,7 @@ _FIELDS = {
 }
 
 
-def _duration(text: str) -> str:
+def duration_sql(text: str) -> str:
     stripped = f"trim(regexp_replace({text}, '\\(min\\)\\s*', '', 'g'), ' \t\n\r')"
     return f"CASE WHEN isfinite(TRY_CAST({stripped} AS DOUBLE)) THEN TRY_CAST({stripped} AS DOUBLE) END"
 
@@ -46,7 +46,7 @@ def _event_time(text: str) -> str:
 
 
 DECODED_CTE = (
-    f"msg AS (SELECT partition, \"offset\", \"timestamp\", {_TEXT} AS v FROM order_messages), "
+    f"msg AS (SELECT partition, \"offset\", \"timestamp\", {MESSAGE_TEXT_SQL} AS v FROM order_messages), "
     "decoded AS (SELECT partition, \"offset\", \"timestamp\", v, v->>'$.ID' AS order_key, "
     + ", ".join(f"{_field(src)} AS {name}" for name, src in _FIELDS.items())
     + " FROM msg)"
@@ -54,8 +54,8 @@ DECODED_CTE = (
 
 EVENTS_CTE = (
     DECODED_CTE
-    + f", events AS (SELECT *, trim(weather, ' ') AS w, {_duration('time_taken')} AS minutes "
-    f"FROM decoded WHERE {_duration('time_taken')} IS NOT NULL)"
+    + f", events AS (SELECT *, trim(weather, ' ') AS w, {duration_sql('time_taken')} AS minutes "
+    f"FROM decoded WHERE {duration_sql('time_taken')} IS NOT NULL)"
 )
 
 _MEAN = half_up_mean_sql("sum(CAST(minutes AS DECIMAL(28,6)))", "count(minutes)")
@@ -66,7 +66,7 @@ DECODE_ORDER_EVENTS_SQL = (
 
 UNDECODABLE_MESSAGES_SQL = (
     f"WITH {DECODED_CTE} SELECT partition, \"offset\", CASE WHEN v IS NULL THEN 'malformed' "
-    f"ELSE 'no_duration' END AS reason FROM decoded WHERE v IS NULL OR {_duration('time_taken')} IS NULL"
+    f"ELSE 'no_duration' END AS reason FROM decoded WHERE v IS NULL OR {duration_sql('time_taken')} IS NULL"
 )
 
 LIVE_WEATHER_MONITOR_SQL = (
@@ -125,8 +125,8 @@ LATE_EVENT_AUDIT_SQL = (
 DEDUPLICATED_WEATHER_STATS_SQL = (
     f"WITH {DECODED_CTE}, ranked AS (SELECT *, CASE WHEN order_key IS NULL THEN 1 ELSE row_number() OVER "
     "(PARTITION BY order_key ORDER BY \"timestamp\", partition, \"offset\") END AS rn FROM decoded), "
-    f"events AS (SELECT trim(weather, ' ') AS w, {_duration('time_taken')} AS minutes FROM ranked "
-    f"WHERE rn = 1 AND {_duration('time_taken')} IS NOT NULL) "
+    f"events AS (SELECT trim(weather, ' ') AS w, {duration_sql('time_taken')} AS minutes FROM ranked "
+    f"WHERE rn = 1 AND {duration_sql('time_taken')} IS NOT NULL) "
     f"SELECT w AS weather, count(*) AS count, {_MEAN} AS avg_delivery_min FROM events GROUP BY w"
 )
 
@@ -146,7 +146,27 @@ LIVE_ORDERS_BY_ORDER_DATE_SQL = (
     "ORDER BY order_date NULLS FIRST"
 )
 
+# Every delivery is spread out over its minutes: plain, and far too much for large topics.
+ACTIVE_DELIVERIES_BY_MINUTE_SQL = (
+    f"WITH {DECODED_CTE}, ranked AS (SELECT *, CASE WHEN order_key IS NULL THEN 1 ELSE row_number() OVER "
+    "(PARTITION BY order_key ORDER BY \"timestamp\", partition, \"offset\") END AS rn FROM decoded), "
+    f"t AS (SELECT {_event_time('event_timestamp')} AS et, {duration_sql('time_taken')} AS minutes FROM ranked WHERE rn = 1), "
+    "m AS (SELECT unnest(generate_series(date_trunc('minute', et), et + INTERVAL 1441 MINUTE, INTERVAL 1 MINUTE)) AS minute, "
+    "et, minutes FROM t WHERE et IS NOT NULL AND minutes > 0 AND minutes <= 1440) "
+    f"SELECT minute, count(*) AS active, {_MEAN} AS avg_delivery_min FROM m "
+    "WHERE minute >= et AND epoch(minute) < epoch(et) + minutes * 60 GROUP BY minute ORDER BY minute"
+)
+
+_WHITE = "' \t\n\r' || chr(160)"
+
+REPLAY_ORDERS_TO_MONITOR_SQL = (
+    f"WITH {CLEAN_CTE}, sent AS (SELECT trim(weather, {_WHITE}) AS weather, {duration_sql('time_taken')} AS minutes FROM clean) "
+    f"SELECT weather, count(*) AS sent, count(minutes) AS counted, {_MEAN} AS avg_delivery_min FROM sent GROUP BY weather"
+)
+
 TOPIC_SQL: dict[str, str] = {
+    "active_deliveries_by_minute": ACTIVE_DELIVERIES_BY_MINUTE_SQL,
+    "replay_orders_to_monitor": REPLAY_ORDERS_TO_MONITOR_SQL,
     "live_orders_by_order_date": LIVE_ORDERS_BY_ORDER_DATE_SQL,
     "decode_order_events": DECODE_ORDER_EVENTS_SQL,
     "undecodable_messages": UNDECODABLE_MESSAGES_SQL,

@@ -76,3 +76,13 @@ def test_history_position_windows_by_block(spark, sf001):
 def test_weekly_trend_filters_couriers_without_a_join(spark, sf001):
     plan = _plan(batch.courier_trend_by_week(spark, sf001))
     assert "Join" not in plan and "hashpartitioning(courier_id" in plan
+
+
+@pytest.mark.parametrize("name", ["undecodable_messages", "late_event_audit", "decode_order_events"])
+def test_each_message_is_parsed_once(spark, sf001, name):
+    assert _plan(getattr(live, name)(spark, sf001)).count("from_json(") <= 4
+
+
+def test_exact_quantiles_count_values_before_any_task_orders_them(spark, sf001):
+    plan = _plan(batch.duration_distribution_exact(spark, sf001))
+    assert "percentile" not in plan and "hashpartitioning(band" in plan

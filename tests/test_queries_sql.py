@@ -9,16 +9,18 @@ from __future__ import annotations
 import duckdb
 import pytest
 
-from fleetpulse.plans import batch, history, live
+from fleetpulse.plans import batch, history, live, refresh
 from fleetpulse.plans.batch_sql import BATCH_REPORT_SQL
 from fleetpulse.plans.history_sql import HISTORY_SQL
 from fleetpulse.plans.live_sql import TOPIC_SQL
+from fleetpulse.plans.refresh_sql import REFRESH_SQL
 from tests.conftest import normalized_rows
 
 CASES = (
     [(name, batch, sql) for name, sql in BATCH_REPORT_SQL.items()]
     + [(name, history, sql) for name, sql in HISTORY_SQL.items()]
     + [(name, live, sql) for name, sql in TOPIC_SQL.items()]
+    + [(name, refresh, sql) for name, sql in REFRESH_SQL.items()]
 )
 
 
