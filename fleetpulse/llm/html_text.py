@@ -10,9 +10,9 @@ marks, and table cells stand in columns.
 from __future__ import annotations
 
 import re
+from collections import defaultdict, deque
 from collections.abc import Iterable, Iterator
 from html import unescape
-from itertools import zip_longest
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -22,11 +22,20 @@ from pyspark.sql import types as T
 from fleetpulse.llm.words import text_batches
 
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)>|[^<]+|<""", re.S)
+#: A tag up to the next ``>``, whatever quotes say.
+_PLAIN_TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)([^>]*)>")
+_REST = re.compile("()().*", re.S)
+_TAG_BEGINS = re.compile(r"</?[a-zA-Z]")
 _ATTRIBUTE = re.compile(r"""([^\s/>][^\s/>=]*)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]*))?""")
 _MAY_HIDE = re.compile("hidden|style", re.I)
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 _SPACE = re.compile(r"[ \t\n\r\f]+")
 
+#: Cells longer than this do not widen their column, and no cell is moved further to reach its own.
+MOST_WIDTH = 60
+#: Larger spans count as this, and cells beyond this column do not keep later rows out of it.
+MOST_SPAN = 100
+
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is no markup.
 RAW = frozenset("script style textarea title xmp iframe noembed noframes".split())
@@ -56,10 +65,10 @@ _ENDS = {
 class _Box:
     """An open block: its finished lines, and the text of the line in work."""
 
-    __slots__ = ("tag", "lines", "text", "gap", "rows", "count")
+    __slots__ = ("tag", "attributes", "lines", "text", "gap", "rows", "count")
 
-    def __init__(self, tag: str) -> None:
-        self.tag, self.lines, self.text, self.gap, self.rows, self.count = tag, [], [], False, [], 0
+    def __init__(self, tag: str, attributes: str = "") -> None:
+        self.tag, self.attributes, self.lines, self.text, self.gap, self.rows, self.count = tag, attributes, deque(), [], False, [], 0
 
     def end_line(self) -> None:
         text = _SPACE.sub(" ", "".join(self.text)).strip(" ")
@@ -67,18 +76,58 @@ class _Box:
         if text:
             self.add([text], False)
 
-    def add(self, lines: list[str], spaced: bool) -> None:
+    def add(self, lines: Iterable[str], spaced: bool) -> None:
+        """Take in the lines of an inner block, which is not used any more."""
         if lines:
             if self.lines and (self.gap or spaced):
                 self.lines.append("")
-            self.lines += lines
+            if len(lines) > len(self.lines):  # move the fewer lines, so that deep nesting costs nothing
+                self.lines, lines = deque(lines) if isinstance(lines, list) else lines, self.lines
+                self.lines.extendleft(reversed(lines))
+            else:
+                self.lines.extend(lines)
             self.gap = spaced
 
-
-def _table(rows: list[list[list[str]]]) -> list[str]:
-    """Rows of cells, each a list of lines, in columns of equal width."""
-    widths = [max((len(line) for cell in column for line in cell), default=0) for column in zip_longest(*rows, fillvalue=[])]
-    return ["  ".join(part.ljust(w) for part, w in zip(line, widths, strict=False)).rstrip() for row in rows for line in zip_longest(*row, fillvalue="")]
+    def cell(self) -> tuple[list[str], int, int]:
+        """The lines of a table cell, and how many columns and rows it spans."""
+        spans = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(self.attributes)} if "span" in self.attributes.lower() else {}
+        across, down = (spans.get(name, "") for name in ("colspan", "rowspan"))
+        return list(self.lines), *(min(max(int(n[:9]), 1), MOST_SPAN) if n.isdecimal() else 1 for n in (across, down))
+
+
+def _table(rows: list[list[tuple[list[str], int, int]]]) -> list[str]:
+    """Rows of cells as lines, with the cells of a column below each other."""
+    taken: dict[int, int] = {}  # by column: the first row that no cell from above reaches into
+    widths: dict[int, int] = {}
+    placed = []
+    for r, row in enumerate(rows):
+        column, cells = 0, []
+        for lines, across, down in row:
+            while taken.get(column, 0) > r:
+                column += 1
+            cells.append((column, lines))
+            if across == 1:
+                widths[column] = max(widths.get(column, 0), max((len(x) for x in lines if len(x) <= MOST_WIDTH), default=0))
+            if down > 1:
+                taken |= dict.fromkeys(range(column, min(column + across, MOST_SPAN)), r + down)
+            column += across
+        placed.append(cells)
+    starts, start = {}, 0
+    for column in sorted(widths.keys() | {c for cells in placed for c, _ in cells}):
+        starts[column] = start
+        start += widths[column] + 2 if column in widths else 0
+    out = []
+    for cells in placed:
+        for i in range(max((len(lines) for _, lines in cells), default=0)):
+            line: list[str] = []
+            length = 0
+            for column, lines in cells:
+                if i < len(lines) and lines[i]:
+                    gap = min(max(starts[column] - length, 2 if length else 0), MOST_WIDTH)
+                    line += [" " * gap, lines[i]]
+                    length += gap + len(lines[i])
+            out.append("".join(line))
+    return out
 
 
 def _hides(attributes: str) -> bool:
@@ -94,9 +143,14 @@ def _hides(attributes: str) -> bool:
 class _Page:
     def __init__(self) -> None:
         self.open: list[tuple[str, _Box | None, bool]] = []  # tag, its box if it is a block, hidden
+        self.places: defaultdict[str, list[int]] = defaultdict(list)  # of the open elements, by tag
         self.boxes = [_Box("")]
         self.unseen = self.pre = 0
 
+    def last(self, tags: Iterable[str]) -> int:
+        """Place of the innermost open element with one of these tags, or -1."""
+        return max((self.places[tag][-1] for tag in tags if self.places[tag]), default=-1)
+
     def in_head(self) -> bool:
         """Whether what comes next stands directly in a head."""
         return bool(self.open) and self.open[-1][0] == "head"
@@ -108,13 +162,8 @@ class _Page:
             if tag not in IN_HEAD:
                 self.close(len(self.open) - 1)
         ended, bounds = _ENDS.get(tag, ({"p"}, {"td", "th", "li", "button"}) if tag in BLOCKS else (frozenset(), frozenset()))
-        if ended:
-            for k in range(len(self.open) - 1, -1, -1):
-                if self.open[k][0] in ended:
-                    self.close(k)
-                    break
-                if self.open[k][0] in bounds:
-                    break
+        if ended and (k := self.last(ended)) > self.last(bounds):
+            self.close(k)
         if tag in VOID:
             if tag in ("br", "hr") and not self.unseen:
                 self.boxes[-1].text.append("\n") if self.pre else self.boxes[-1].end_line()
@@ -123,7 +172,8 @@ class _Page:
         box = None
         if tag in BLOCKS and not (self.unseen or hidden):
             self.end_line()
-            self.boxes.append(box := _Box(tag))
+            self.boxes.append(box := _Box(tag, attributes if tag in ("td", "th") else ""))
+        self.places[tag].append(len(self.open))
         self.open.append((tag, box, hidden))
         self.unseen += hidden
         self.pre += tag == "pre"
@@ -136,17 +186,16 @@ class _Page:
         box.end_line()
 
     def end(self, tag: str) -> None:
-        for k in range(len(self.open) - 1, -1, -1):
-            if self.open[k][0] == tag:
-                return self.close(k)
-            if self.open[k][0] in ("td", "th", "table") and tag not in ("table", "tr", "tbody", "thead", "tfoot"):
-                return None  # a stray end tag in a cell leaves the table alone
-        return None
+        k = self.last([tag])
+        # a stray end tag in a cell leaves the table alone
+        if k >= 0 and (tag in ("table", "tr", "tbody", "thead", "tfoot") or k >= self.last(("td", "th", "table"))):
+            self.close(k)
 
     def close(self, k: int) -> None:
         """Close open elements down to the one at ``k``."""
         while len(self.open) > k:
             tag, box, hidden = self.open.pop()
+            self.places[tag].pop()
             if box:
                 self.end_line()
                 self.boxes.pop()
@@ -157,7 +206,7 @@ class _Page:
     def hand_up(self, box: _Box, parent: _Box) -> None:
         lines = box.lines
         if box.tag in ("td", "th") and parent.tag == "tr":
-            parent.rows.append(lines)
+            parent.rows.append(box.cell())
         elif box.rows and box.tag == "tr":
             (parent.rows if parent.tag in ("table", "tbody", "thead", "tfoot") else parent.lines).extend([box.rows] if parent.tag in ("table", "tbody", "thead", "tfoot") else _table([box.rows]))
             parent.add(lines, False)
@@ -167,6 +216,7 @@ class _Page:
         else:
             if box.rows:
                 box.add(_table(box.rows), False)
+                lines = box.lines
             if box.tag == "li":
                 parent.count += 1
                 mark = f"{parent.count}. " if parent.tag == "ol" else "- "
@@ -178,9 +228,12 @@ class _Page:
 
 def visible_text(html: str) -> str:
     """Text of a page as laid out; lines end in ``\\n``, and an empty page gives an empty text."""
-    page, at = _Page(), 0
+    page, at, quotes = _Page(), 0, True
     while at < len(html):
-        token = _TOKEN.match(html, at)
+        token = _TOKEN.match(html, at) if quotes or not _TAG_BEGINS.match(html, at) else _PLAIN_TAG.match(html, at)
+        if (token is None or token[0] == "<") and _TAG_BEGINS.match(html, at):
+            # Some quote is never closed. From here on quotes do not count, or each tag would search the whole page.
+            quotes, token = False, _PLAIN_TAG.match(html, at) or _REST.match(html, at)
         at = token.end()
         tag = token[2]
         if tag:
