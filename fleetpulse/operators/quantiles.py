@@ -37,18 +37,19 @@ def nearest_rank_quantiles(df: DataFrame, column: str, quantiles: Sequence[float
     counts = df.select(value.alias("value")).where("value IS NOT NULL").groupBy("value").agg(F.count(F.lit(1)).alias("n"))
     banded = counts.withColumn("band", _band(F.col("value")))
     parts = [round(q * 1_000_000) for q in quantiles]
-    n = F.sum("n").cast("decimal(20,0)")
-    wanted = F.array(*[F.greatest(F.ceil(n * p / 1_000_000).cast("long"), F.lit(1)) for p in parts])
-    ranks = counts.agg(wanted.alias("ranks")).scalar()
-    holds = [(ranks[i] > F.col("below")) & (ranks[i] <= F.col("below") + F.col("n")) for i in range(len(parts))]
-
-    bands = banded.groupBy("band").agg(F.sum("n").alias("n"))
-    earlier = Window.orderBy("band").rowsBetween(Window.unboundedPreceding, -1)
-    below = bands.withColumn("below", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+    ranks = [F.greatest(F.ceil(F.col("total").cast("decimal(20,0)") * part / 1_000_000).cast("long"), F.lit(1)) for part in parts]
+    holds = [(rank > F.col("below")) & (rank <= F.col("below") + F.col("n")) for rank in ranks]
+
+    in_order = Window.orderBy("band")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    everything = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    bands = banded.groupBy("band").agg(F.sum("n").alias("n")).select(
+        "band", "n", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("below"), F.sum("n").over(everything).alias("total")
+    )
     # At most as many bands as quantiles are left.
-    chosen = below.where(reduce(or_, holds)).select("band", "below")
+    chosen = bands.where(reduce(or_, holds)).select("band", "below", "total")
     inside = Window.partitionBy("band").orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
     placed = banded.join(F.broadcast(chosen), "band").select(
-        "value", "n", (F.col("below") + F.coalesce(F.sum("n").over(inside), F.lit(0))).alias("below")
+        "value", "n", "total", (F.col("below") + F.coalesce(F.sum("n").over(inside), F.lit(0))).alias("below")
     )
     return placed.agg(F.array(*[F.min(F.when(here, F.col("value"))) for here in holds]).alias("quantiles"))
