@@ -36,8 +36,8 @@ SKETCH_ACCURACY = 1000
 class UsualRange:
     """Where values are taken as they are; others count as its nearer border."""
 
-    low: float = 0.0
-    high: float = 0.0
+    low: float = float("-inf")
+    high: float = float("inf")
     middle: float = 0.0
 
     def clip(self, c: Column) -> Column:
@@ -55,13 +55,13 @@ def usual_range(percentiles: list[float] | None) -> UsualRange:
     return UsualRange(2 * low - high, 2 * high - low, middle)
 
 
-def model_features(df: DataFrame, ratings: UsualRange) -> DataFrame:
-    """Categories with null as one level and all unknown texts as another; a missing rating takes the middle one."""
+def model_features(df: DataFrame, rating_fill: float, ratings: UsualRange = UsualRange()) -> DataFrame:
+    """Categories with null as one level and all unknown texts as another; a missing rating takes ``rating_fill``."""
     levels = {
         c: F.when(F.col(c).isNull(), MISSING_LEVEL).when(F.col(c).isin(*LEVELS[c]), F.col(c)).otherwise(OTHER_LEVEL)
         for c in CATEGORIES
     }
-    return df.withColumns(levels | {"rating_value": ratings.clip(F.coalesce(F.col("rating"), F.lit(ratings.middle)))})
+    return df.withColumns(levels | {"rating_value": ratings.clip(F.coalesce(F.col("rating"), F.lit(rating_fill)))})
 
 
 def fit_delivery_time_model(train: DataFrame) -> tuple[PipelineModel, UsualRange]:
@@ -97,12 +97,12 @@ def _fit(train: DataFrame) -> tuple[PipelineModel, UsualRange]:
     )
     regression = LinearRegression(labelCol=LABEL, featuresCol="features", regParam=0.0)
     pipeline = Pipeline(stages=[indexer, encoder, assembler, regression])
-    return pipeline.fit(model_features(train, ratings)), ratings
+    return pipeline.fit(model_features(train, ratings.middle, ratings)), ratings
 
 
 def predict_delivery_minutes(model: PipelineModel, ratings: UsualRange, orders: DataFrame) -> DataFrame:
     """``(order_id, delivery_time_min, predicted_min)`` for every order given."""
-    scored = model.transform(model_features(orders, ratings))
+    scored = model.transform(model_features(orders, ratings.middle, ratings))
     return scored.select("order_id", LABEL, F.col("prediction").cast("double").alias("predicted_min"))
 
 
