@@ -12,13 +12,13 @@ no training row passes through the driver.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse.schema import CATEGORY_DOMAINS
@@ -30,6 +30,7 @@ OTHER_LEVEL = "(other)"
 LEVELS = CATEGORY_DOMAINS | {"city": ("Metro", "Urban", "Semi-Urban"), "vehicle": (*CATEGORY_DOMAINS["vehicle"], "bicycle")}
 LABEL = "delivery_time_min"
 SKETCH_ACCURACY = 1000
+_RANGE = "low double, high double, middle double"
 
 
 @dataclass(frozen=True)
@@ -106,6 +107,17 @@ def predict_delivery_minutes(model: PipelineModel, ratings: UsualRange, orders:
     return scored.select("order_id", LABEL, F.col("prediction").cast("double").alias("predicted_min"))
 
 
+def save_delivery_time_model(model: PipelineModel, ratings: UsualRange, path: str) -> None:
+    """Write the model and its usual range of ratings to two new folders below ``path``."""
+    model.save(f"{path}/pipeline")
+    SparkSession.active().createDataFrame([astuple(ratings)], _RANGE).coalesce(1).write.parquet(f"{path}/ratings")
+
+
+def load_delivery_time_model(spark: SparkSession, path: str) -> tuple[PipelineModel, UsualRange]:
+    """What ``save_delivery_time_model`` wrote."""
+    return PipelineModel.load(f"{path}/pipeline"), UsualRange(*spark.read.schema(_RANGE).parquet(f"{path}/ratings").first())
+
+
 def split_by_date(prepared: DataFrame, cutoff: str) -> tuple[DataFrame, DataFrame]:
     """Orders before ``cutoff`` (yyyy-MM-dd) to learn from, and the rest to predict."""
     boundary = F.lit(cutoff).cast("date")

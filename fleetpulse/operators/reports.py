@@ -164,17 +164,19 @@ def _known_degrees(text: Column, most: float) -> Column:
     return F.when(F.abs(degrees) <= most, degrees)
 
 
-def distance_km() -> Column:
-    """Great-circle kilometres from restaurant to drop-off; null if a coordinate is missing or impossible.
+def known_place(name: str) -> tuple[Column, Column]:
+    """Latitude and longitude in degrees of a place given as text; both null if one is missing or impossible.
 
     The point 0, 0 stands for an unknown place.
     """
-    places = []
-    for place in ("restaurant", "drop"):
-        lat, lon = _known_degrees(F.col(f"{place}_lat"), 90), _known_degrees(F.col(f"{place}_lon"), 180)
-        known = ~((lat == 0) & (lon == 0))
-        places.append((F.radians(F.when(known, lat)), F.radians(lon)))
-    (lat1, lon1), (lat2, lon2) = places
+    lat, lon = _known_degrees(F.col(f"{name}_lat"), 90), _known_degrees(F.col(f"{name}_lon"), 180)
+    known = ~((lat == 0) & (lon == 0))
+    return F.when(known, lat), F.when(known, lon)
+
+
+def great_circle_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
+    """Kilometres between two places given in degrees."""
+    lat1, lon1, lat2, lon2 = map(F.radians, (lat1, lon1, lat2, lon2))
     half = F.pow(F.sin((lat2 - lat1) / 2), 2) + F.cos(lat1) * F.cos(lat2) * F.pow(F.sin((lon2 - lon1) / 2), 2)
     return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.when(half > 1, 1.0).otherwise(half)))
 
@@ -187,7 +189,7 @@ def duration_by_distance(df: DataFrame) -> DataFrame:
     """
     km = F.col("km")
     band = F.least(F.floor(km / DISTANCE_BAND_KM) * DISTANCE_BAND_KM, F.lit(LAST_BAND_KM)).cast("int")
-    bands = df.select(MEASURE, distance_km().alias("km")).groupBy(F.when(km.isNotNull(), band).alias("from_km"))
+    bands = df.select(MEASURE, great_circle_km(*known_place("restaurant"), *known_place("drop")).alias("km")).groupBy(F.when(km.isNotNull(), band).alias("from_km"))
     return bands.agg(
         F.count(F.lit(1)).alias("orders"), F.avg("km").alias("avg_km"), rounded_mean(F.col(MEASURE)).alias("avg_min")
     ).orderBy(_asc("from_km"))

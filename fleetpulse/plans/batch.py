@@ -8,11 +8,13 @@ the columns it needs) followed by one aggregation.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse.functions import duration_minutes
-from fleetpulse.operators import cleaning, reports
+from fleetpulse.operators import cities, cleaning, effects, forecast, reports, shifts
 from fleetpulse.operators.prepare import positive_duration, prepare_orders
 from fleetpulse.plans import tables
 
@@ -204,8 +206,32 @@ def courier_vs_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.courier_vs_conditions(tables.prepared(spark, data_dir))
 
 
+def _prepared_with(spark: SparkSession, data_dir: str, *places: str) -> DataFrame:
+    """Prepared orders with some coordinates of the raw export."""
+    clean = cleaning.clean_orders(tables.raw_orders(spark, data_dir), ("city", *places))
+    return prepare_orders(clean, keep=places)
+
+
 def duration_by_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean minutes and orders by distance between restaurant and drop-off."""
-    places = ("restaurant_lat", "restaurant_lon", "drop_lat", "drop_lon")
-    clean = cleaning.clean_orders(tables.raw_orders(spark, data_dir), ("city", *places))
-    return reports.duration_by_distance(prepare_orders(clean, keep=places))
+    return reports.duration_by_distance(_prepared_with(spark, data_dir, "restaurant_lat", "restaurant_lon", "drop_lat", "drop_lon"))
+
+
+def fill_missing_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every prepared order's city; a missing one is that of the nearest restaurant with a known city."""
+    return cities.fill_missing_cities(_prepared_with(spark, data_dir, "restaurant_lat", "restaurant_lon"))
+
+
+def courier_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Couriers' working shifts: start, end, orders and the minutes spent delivering."""
+    return shifts.courier_shifts(prepare_orders(tables.clean(spark, data_dir), keep=("time_ordered", "time_picked")))
+
+
+def condition_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each level of weather, traffic, vehicle, order type, festival and city adds, other conditions being equal."""
+    return effects.condition_effects(tables.prepared(spark, data_dir))
+
+
+def hourly_order_forecast(spark: SparkSession, data_dir: str, start: date = date(2024, 3, 1), end: date = date(2024, 4, 1)) -> DataFrame:
+    """Expected and actual orders of every hour from ``start`` until ``end``, learned from the weeks before."""
+    return forecast.hourly_order_forecast(tables.clean(spark, data_dir), start, end)

@@ -320,7 +320,37 @@ DURATION_BY_DISTANCE_SQL = (
     "FROM d GROUP BY 1 ORDER BY 1 NULLS FIRST"
 )
 
+COURIER_SHIFTS_SQL = (
+    f"WITH {CLEAN_CTE}, t AS (SELECT courier_id, {_DURATION} AS minutes, "
+    "CAST(order_date AS TIMESTAMP) + CAST(time_ordered AS INTERVAL) AS placed, CAST(time_picked AS INTERVAL) AS clock FROM clean), "
+    "n AS (SELECT courier_id, minutes, placed, unnest([-1, 0, 1]) AS day, clock, row_number() OVER () AS id FROM t WHERE minutes > 0 AND minutes <= 1440), "
+    "p AS (SELECT courier_id, minutes, CAST(date_trunc('day', placed) AS TIMESTAMP) + clock + to_days(CAST(day AS INT)) AS pickup, placed, id FROM n), "
+    "d AS (SELECT courier_id, pickup, pickup + to_seconds(CAST(floor(CAST(minutes AS DECIMAL(28,12)) * 60) AS BIGINT)) AS done FROM p "
+    "QUALIFY row_number() OVER (PARTITION BY id ORDER BY abs(epoch(pickup) - epoch(placed)), pickup DESC) = 1), "
+    "b AS (SELECT *, max(done) OVER (PARTITION BY courier_id ORDER BY pickup, done ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before FROM d), "
+    "s AS (SELECT *, sum(CASE WHEN pickup > before + INTERVAL 120 MINUTE THEN 1 ELSE 0 END) OVER "
+    "(PARTITION BY courier_id ORDER BY pickup, done ROWS UNBOUNDED PRECEDING) AS shift FROM b) "
+    "SELECT courier_id, min(pickup) AS shift_start, max(done) AS shift_end, count(*) AS orders, "
+    "sum(greatest(epoch(done) - epoch(greatest(pickup, coalesce(before, pickup))), 0)) / 60 AS busy_min FROM s GROUP BY courier_id, shift"
+)
+
+FILL_MISSING_CITIES_SQL = (
+    f"WITH {RAW_CTE}, c AS (SELECT order_id, nullif(trim(city, ' '), '') AS city, "
+    f"{_degrees('restaurant_lat', 90)} AS a, {_degrees('restaurant_lon', 180)} AS o "
+    f"FROM raw WHERE {_COMPLETE} AND {_TIMES_OK} AND {_DURATION} > 0), "
+    "r AS (SELECT order_id, city, CASE WHEN NOT (a = 0 AND o = 0) THEN a END AS a, CASE WHEN NOT (a = 0 AND o = 0) THEN o END AS o FROM c), "
+    "v AS (SELECT a, o, city, count(*) AS n FROM r WHERE a IS NOT NULL AND city IS NOT NULL GROUP BY ALL), "
+    "p AS (SELECT a, o, city FROM v QUALIFY row_number() OVER (PARTITION BY a, o ORDER BY n DESC, city) = 1), "
+    "q AS (SELECT DISTINCT a, o FROM r WHERE city IS NULL AND a IS NOT NULL), "
+    "m AS (SELECT q.a, q.o, p.city, sin(radians(p.a - q.a) / 2) ^ 2 + cos(radians(p.a)) * cos(radians(q.a)) * sin(radians(p.o - q.o) / 2) ^ 2 AS h FROM q, p), "
+    "b AS (SELECT a, o, arg_min(city, h) AS city, 2 * 6371 * asin(sqrt(least(min(h), 1))) AS km FROM m GROUP BY a, o) "
+    "SELECT order_id, coalesce(r.city, b.city) AS city, CASE WHEN r.city IS NULL THEN km END AS city_km "
+    "FROM r LEFT JOIN b ON r.a = b.a AND r.o = b.o"
+)
+
 BATCH_REPORT_SQL: dict[str, str] = {
+    "courier_shifts": COURIER_SHIFTS_SQL,
+    "fill_missing_cities": FILL_MISSING_CITIES_SQL,
     "courier_vs_conditions": COURIER_VS_CONDITIONS_SQL,
     "duration_by_distance": DURATION_BY_DISTANCE_SQL,
     "courier_trend_by_week": COURIER_TREND_BY_WEEK_SQL,
