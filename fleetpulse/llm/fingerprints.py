@@ -5,7 +5,8 @@ occurred before. Every component of the fingerprint picks minimal runs by a hash
 its own (the smallest and the largest value, which is the smallest of the reversed
 hash), puts them in the order in which the text has them, and hashes the pair.
 Moving a passage changes that order, so likeness falls with edits that a
-set of runs would not notice. All of it is built from column functions.
+set of runs would not notice. Very long words count as runs of characters, so text
+without spaces has a fingerprint too. All of it is built from column functions.
 """
 
 from __future__ import annotations
@@ -17,7 +18,9 @@ from fleetpulse.llm.storage import stored
 from fleetpulse.operators.sequence import previous_row
 
 #: Pairs of runs in a fingerprint.
-PAIRS = 16
+PAIRS = 32
+#: Words longer than this, as in text without spaces, count as their runs of so many characters.
+LONG_WORD, CHARACTERS = 40, 8
 #: Low bits of a key that hold the place of a run; no text has more words.
 _PLACE = (1 << 30) - 1
 
@@ -27,13 +30,20 @@ def _let(value: Column, body) -> Column:
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
+def _units(words: Column) -> Column:
+    """The words, with every long one replaced by its overlapping runs of characters."""
+    spell = lambda characters: F.transform(characters, lambda _, i: F.array_join(F.slice(characters, i + 1, CHARACTERS), ""))
+    cut = F.transform(words, lambda word: F.when(F.length(word) > LONG_WORD, _let(F.split(word, ""), spell)).otherwise(F.array(word)))
+    return F.when(F.exists(words, lambda word: F.length(word) > LONG_WORD), F.flatten(cut)).otherwise(words)
+
+
 def _sorted_runs(text: Column) -> Column:
     """A key for every run, sorted: its hash above, its place below. The last word stands alone."""
 
     def keys(words: Column) -> Column:
         return F.transform(words, lambda word, i: F.xxhash64(word, F.get(words, i + 1)).bitwiseAND(~_PLACE).bitwiseOR(i.cast("long")))
 
-    return F.sort_array(_let(F.split(text, r"[\x20\x09-\x0D]+"), keys))
+    return F.sort_array(_let(_let(F.split(text, r"[\x20\x09-\x0D]+"), _units), keys))
 
 
 def _repeated_runs(runs: Column) -> Column:

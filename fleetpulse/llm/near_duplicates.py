@@ -14,7 +14,7 @@ that no link between them is missed.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -102,29 +102,36 @@ def probability_jaccard(x: tuple[np.ndarray, np.ndarray], y: tuple[np.ndarray, n
     return round(float(shares.sum()), 12)  # a similarity on the threshold must not fall below it
 
 
-@F.arrow_udf(T.DoubleType())
-def _similarity(left: pa.Array, right: pa.Array) -> pa.Array:
-    """Jaccard similarity of two texts' shingles."""
-    out, done = [], 0
-    for texts in text_batches(left):
-        sides = []
-        for side in (texts, right.slice(done, len(texts))):
-            owner, hashes, *_ = shingles(side)
-            sides.append((hashes, np.searchsorted(owner, np.arange(len(texts) + 1))))
-        (a, at), (b, bt) = sides
-        for k in range(len(texts)):
-            x, y = a[at[k] : at[k + 1]], b[bt[k] : bt[k + 1]]
-            out.append(probability_jaccard((x, np.ones(len(x))), (y, np.ones(len(y)))))
-        done += len(texts)
-    return pa.array(out, pa.float64())
-
-
-def _sketched(texts: DataFrame) -> DataFrame:
+def _weights(counts: np.ndarray, weighted: bool) -> np.ndarray:
+    return counts.astype(float) if weighted else np.ones(len(counts))
+
+
+def _similarity(weighted: bool) -> Callable[..., Column]:
+    """Function of two text columns: the probability Jaccard similarity of their shingles."""
+
+    @F.arrow_udf(T.DoubleType())
+    def similarity(left: pa.Array, right: pa.Array) -> pa.Array:
+        out, done = [], 0
+        for texts in text_batches(left):
+            sides = []
+            for side in (texts, right.slice(done, len(texts))):
+                owner, hashes, counts, *_ = shingles(side)
+                sides.append((hashes, _weights(counts, weighted), np.searchsorted(owner, np.arange(len(texts) + 1))))
+            for k in range(len(texts)):
+                x, y = ((hashes[at[k] : at[k + 1]], weights[at[k] : at[k + 1]]) for hashes, weights, at in sides)
+                out.append(probability_jaccard(x, y))
+            done += len(texts)
+        return pa.array(out, pa.float64())
+
+    return similarity
+
+
+def _sketched(texts: DataFrame, weighted: bool) -> DataFrame:
     """``a`` and the sketch of its text: the low bits of 64 registers in one integer, then their second bits.
 
     The bits come from a hash of the shingle and the register, so that two shingles which meet in many
     registers agree by chance in each of them anew. ``few`` has all shingles of a text with fewer than
-    ``SKETCH_SHINGLES``, and is null for others.
+    ``SKETCH_SHINGLES``, and is null for others and where shingles have weights.
     """
     place = np.arange(SKETCH_REGISTERS, dtype=np.uint64) * _STEP
 
@@ -132,14 +139,14 @@ def _sketched(texts: DataFrame) -> DataFrame:
         for batch in batches:
             for start in range(0, len(batch), SKETCH_TEXTS):
                 part = batch.slice(start, SKETCH_TEXTS)
-                owner, hashes, *_ = shingles(part.column("text"))
-                marks = signatures(owner, hashes, np.ones(len(owner)), len(part), SKETCH_REGISTERS)
+                owner, hashes, counts, *_ = shingles(part.column("text"))
+                marks = signatures(owner, hashes, _weights(counts, weighted), len(part), SKETCH_REGISTERS)
                 marks = mix(marks + place).reshape(-1, 64)
                 bits = [((marks >> np.uint64(k) & np.uint64(1)) << np.arange(64, dtype=np.uint64)).sum(axis=1, dtype=np.uint64) for k in (0, 1)]
                 sizes = np.bincount(owner, minlength=len(part))
                 ends = np.append(0, np.cumsum(sizes)).astype(np.int32)
                 few = pa.ListArray.from_arrays(pa.array(ends), pa.array(hashes.view(np.int64)))
-                few = pc.if_else(pa.array(sizes < SKETCH_SHINGLES), few, pa.scalar(None, few.type))
+                few = pc.if_else(pa.array((sizes < SKETCH_SHINGLES) & (not weighted)), few, pa.scalar(None, few.type))
                 sketches = _lists(np.stack(bits, axis=1).reshape(len(part), -1))
                 yield pa.RecordBatch.from_arrays([part.column("a"), sketches, few], ["a", "sketch", "few"])
 
@@ -168,15 +175,15 @@ def _lists(values: np.ndarray) -> pa.Array:
     return pa.FixedSizeListArray.from_arrays(pa.array(values.view(np.int64).ravel()), values.shape[1]).cast(pa.list_(pa.int64()))
 
 
-def _sign(rows: DataFrame) -> DataFrame:
+def _sign(rows: DataFrame, weighted: bool) -> DataFrame:
     """``row``, two hashes of the word sequence, and one hash per band of the signature."""
 
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = 0
             for texts in text_batches(batch.column("text")):
-                owner, hashes, _, one, two = shingles(texts)
-                marks = signatures(owner, hashes, np.ones(len(owner)), len(texts)).reshape(-1, BANDS, ROWS)
+                owner, hashes, counts, one, two = shingles(texts)
+                marks = signatures(owner, hashes, _weights(counts, weighted), len(texts)).reshape(-1, BANDS, ROWS)
                 bands = np.arange(BANDS, dtype=np.uint64) * np.ones((len(texts), 1), np.uint64)
                 for k in range(ROWS):
                     bands = mix(bands * _STEP + marks[:, :, k])
@@ -187,9 +194,9 @@ def _sign(rows: DataFrame) -> DataFrame:
     return rows.select("row", "text").mapInArrow(sign, "row long, one long, two long, bands array<long>")
 
 
-def _classes(rows: DataFrame, similarity: float) -> DataFrame:
+def _classes(rows: DataFrame, similarity: float, weighted: bool) -> DataFrame:
     """``row``, ``root`` (equal for rows of one class) and ``n_links`` of every row."""
-    signed = stored(_sign(rows), "signatures")
+    signed = stored(_sign(rows, weighted), "signatures")
     # equal word sequences are one document from here on
     copies = signed.groupBy("one", "two").agg(F.min("row").alias("copy_of"), F.min_by("bands", "row").alias("bands"))
     keys = copies.select(F.col("copy_of").alias("a"), F.explode("bands").alias("key"))
@@ -198,10 +205,10 @@ def _classes(rows: DataFrame, similarity: float) -> DataFrame:
     buckets = keys.groupBy("key").agg(*met).where("first != last")
     members = stored(keys.join(buckets, "key"), "bands")
     pairs = members.select("a", F.explode(F.array("first", "last", "any")).alias("b")).where("a != b")
-    links = _verified(pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")), rows, similarity)
+    links = _verified(pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")), rows, similarity, weighted)
     roots = stored(connected(links), "roots").withColumnRenamed("node", "copy_of")
 
-    more = _verified(_apart(members, roots, rows, similarity), rows, similarity)
+    more = _verified(_apart(members, roots, rows, similarity, weighted), rows, similarity, weighted)
     joined = connected(_by_root(more, roots)).toDF("root", "joined_root")
     roots = copies.select("copy_of").join(roots, "copy_of", "left").withColumn("root", F.coalesce("root", "copy_of"))
     roots = roots.join(joined, "root", "left").select("copy_of", F.coalesce("joined_root", "root").alias("root"))
@@ -211,20 +218,26 @@ def _classes(rows: DataFrame, similarity: float) -> DataFrame:
     return signed.select("row", "one", "two").join(groups, ["one", "two"]).select("row", "root", F.coalesce("n_links", F.lit(0)).alias("n_links"))
 
 
-def _apart(members: DataFrame, roots: DataFrame, rows: DataFrame, similarity: float) -> DataFrame:
+def _apart(members: DataFrame, roots: DataFrame, rows: DataFrame, similarity: float, weighted: bool) -> DataFrame:
     """Pairs of a band that are in different classes, have not met yet, and whose sketches are alike.
 
-    The sketches, or all shingles of short texts, are compared inside the join, so only pairs worth reading leave it.
+    Only members outside a band's largest class look for others, so no pair within that class is formed. The
+    sketches, or all shingles of short texts, are compared inside the join, so only pairs worth reading leave it.
     """
     placed = members.join(roots.withColumnRenamed("copy_of", "a"), "a", "left").withColumn("root", F.coalesce("root", "a"))
-    mixed = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("key")
-    open_ends = stored(placed.join(mixed, "key").where("a not in (first, last, any)").select("key", "a", "root"), "apart")
+    placed = placed.where("a not in (first, last, any)").select("key", "a", "root")
+    sizes = placed.groupBy("key", "root").agg(F.count(F.lit(1)).alias("n"))
+    mixed = sizes.groupBy("key").agg(F.max(F.struct("n", "root"))["root"].alias("largest"), F.count(F.lit(1)).alias("classes"))
+    open_ends = stored(placed.join(mixed.where("classes > 1").drop("classes"), "key"), "apart")
     texts = rows.select(F.col("row").alias("a"), "text").join(open_ends.select("a").distinct(), "a")
-    left = open_ends.join(stored(_sketched(texts), "sketches"), "a")
-    right = left.select("key", F.col("a").alias("b"), F.col("root").alias("root_b"), F.col("sketch").alias("sketch_b"), F.col("few").alias("few_b"))
+    right = open_ends.join(stored(_sketched(texts, weighted), "sketches"), "a")
+    left = right.where("root != largest").drop("largest")
+    right = right.withColumnsRenamed({c: f"{c}_b" for c in ("a", "root", "sketch", "few")}).withColumn("settled", F.col("root_b") == F.col("largest")).drop("largest")
     short = F.col("few").isNotNull() & F.col("few_b").isNotNull()
     alike = F.when(short, _share(F.col("few"), F.col("few_b"), similarity)).otherwise(_unlike(F.col("sketch"), F.col("sketch_b")) <= _most_unlike(similarity))
-    return left.join(right, (left["key"] == right["key"]) & (F.col("a") > F.col("b")) & (F.col("root") != F.col("root_b")) & alike).select("a", "b")
+    once = F.col("settled") | (F.col("a") > F.col("a_b"))
+    pairs = left.join(right, (left["key"] == right["key"]) & (F.col("root") != F.col("root_b")) & once & alike)
+    return pairs.select(F.greatest("a", "a_b").alias("a"), F.least("a", "a_b").alias("b"))
 
 
 def _by_root(links: DataFrame, roots: DataFrame) -> DataFrame:
@@ -235,11 +248,11 @@ def _by_root(links: DataFrame, roots: DataFrame) -> DataFrame:
     return links.select("a", "b")
 
 
-def _verified(pairs: DataFrame, rows: DataFrame, similarity: float) -> DataFrame:
+def _verified(pairs: DataFrame, rows: DataFrame, similarity: float, weighted: bool) -> DataFrame:
     """The distinct pairs whose whole texts are similar enough."""
     texts = rows.select("row", "text")
     compared = pairs.distinct().join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-    return stored(compared.where(_similarity("text_a", "text_b") >= similarity).select("a", "b"), "links")
+    return stored(compared.where(_similarity(weighted)("text_a", "text_b") >= similarity).select("a", "b"), "links")
 
 
 def _rows(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -248,29 +261,30 @@ def _rows(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return stored(named.withColumnsRenamed({f"in{docs.columns.index(id_col)}": "id", f"in{docs.columns.index(text_col)}": "text"}), "documents")
 
 
-def mark_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = SIMILARITY) -> DataFrame:
+def mark_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = SIMILARITY, weighted: bool = False) -> DataFrame:
     """The class of near-duplicates of every row: ``(id, class_id, class_size, n_links, kept)``.
 
     Two texts are linked when their sets of five-word shingles have a Jaccard
-    similarity of at least ``similarity``; classes are the connected components, and
+    similarity of at least ``similarity``; with ``weighted``, a shingle counts as often
+    as the text repeats it (probability Jaccard similarity). Classes are the connected components, and
     texts with equal words belong together. ``class_id`` is the smallest id of the
     class, ``kept`` is true on one row of each class, which has that id, and
     ``n_links`` counts the verified links to other texts. Texts without words, null
     ones included, form one class. Null ids come last; repeated ids are kept apart.
     """
     rows = _rows(docs.select(id_col, text_col), id_col, text_col)
-    return _verdict(rows, similarity).select(F.col("id").alias(id_col), "class_id", "class_size", "n_links", "kept")
+    return _verdict(rows, similarity, weighted).select(F.col("id").alias(id_col), "class_id", "class_size", "n_links", "kept")
 
 
-def _verdict(rows: DataFrame, similarity: float) -> DataFrame:
-    classes = stored(_classes(rows, similarity).join(rows.select("row", "id"), "row"), "classes")
+def _verdict(rows: DataFrame, similarity: float, weighted: bool) -> DataFrame:
+    classes = stored(_classes(rows, similarity, weighted).join(rows.select("row", "id"), "row"), "classes")
     place = F.struct(F.col("id").isNull().alias("last"), "id", "row")
     first = classes.groupBy("root").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("class_size"))
     return classes.join(first, "root").withColumn("class_id", F.col("first.id")).withColumn("kept", F.col("row") == F.col("first.row"))
 
 
-def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = SIMILARITY) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = SIMILARITY, weighted: bool = False) -> DataFrame:
     """The rows of ``docs`` that ``mark_near_duplicates`` keeps, with the same columns."""
     rows = _rows(docs, id_col, text_col)
-    kept = rows.join(_verdict(rows, similarity).where("kept").select("row"), "row", "left_semi").drop("row")
+    kept = rows.join(_verdict(rows, similarity, weighted).where("kept").select("row"), "row", "left_semi").drop("row")
     return kept.toDF(*docs.columns)
