@@ -34,8 +34,9 @@ SIMILARITY = 0.8
 BANDS, ROWS = 24, 5
 #: Texts that share a band but not a class are told apart by a longer signature, of which two bits per register are kept.
 SKETCH_REGISTERS, SKETCH_TEXTS = 1024, 256
-#: Two texts with fewer shingles than this are compared by all of them, not by sketches.
-SKETCH_SHINGLES = 40
+#: Two texts with fewer shingles than this are also compared by all of them, so that only true links leave the band.
+#: Sketches of a handful of shingles say little: below the second bound they are not asked.
+ALL_SHINGLES, SKETCH_SHINGLES = 512, 40
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -131,7 +132,7 @@ def _sketched(texts: DataFrame, weighted: bool) -> DataFrame:
 
     The bits come from a hash of the shingle and the register, so that two shingles which meet in many
     registers agree by chance in each of them anew. ``few`` has all shingles of a text with fewer than
-    ``SKETCH_SHINGLES``, and is null for others and where shingles have weights.
+    ``ALL_SHINGLES``, and is null for others and where shingles have weights.
     """
     place = np.arange(SKETCH_REGISTERS, dtype=np.uint64) * _STEP
 
@@ -146,7 +147,7 @@ def _sketched(texts: DataFrame, weighted: bool) -> DataFrame:
                 sizes = np.bincount(owner, minlength=len(part))
                 ends = np.append(0, np.cumsum(sizes)).astype(np.int32)
                 few = pa.ListArray.from_arrays(pa.array(ends), pa.array(hashes.view(np.int64)))
-                few = pc.if_else(pa.array((sizes < SKETCH_SHINGLES) & (not weighted)), few, pa.scalar(None, few.type))
+                few = pc.if_else(pa.array((sizes < ALL_SHINGLES) & (not weighted)), few, pa.scalar(None, few.type))
                 sketches = _lists(np.stack(bits, axis=1).reshape(len(part), -1))
                 yield pa.RecordBatch.from_arrays([part.column("a"), sketches, few], ["a", "sketch", "few"])
 
@@ -222,7 +223,7 @@ def _apart(members: DataFrame, roots: DataFrame, rows: DataFrame, similarity: fl
     """Pairs of a band that are in different classes, have not met yet, and whose sketches are alike.
 
     Only members outside a band's largest class look for others, so no pair within that class is formed. The
-    sketches, or all shingles of short texts, are compared inside the join, so only pairs worth reading leave it.
+    sketches, and all shingles of all but long texts, are compared inside the join, so only pairs worth reading leave it.
     """
     placed = members.join(roots.withColumnRenamed("copy_of", "a"), "a", "left").withColumn("root", F.coalesce("root", "a"))
     placed = placed.where("a not in (first, last, any)").select("key", "a", "root")
@@ -234,7 +235,9 @@ def _apart(members: DataFrame, roots: DataFrame, rows: DataFrame, similarity: fl
     left = right.where("root != largest").drop("largest")
     right = right.withColumnsRenamed({c: f"{c}_b" for c in ("a", "root", "sketch", "few")}).withColumn("settled", F.col("root_b") == F.col("largest")).drop("largest")
     short = F.col("few").isNotNull() & F.col("few_b").isNotNull()
-    alike = F.when(short, _share(F.col("few"), F.col("few_b"), similarity)).otherwise(_unlike(F.col("sketch"), F.col("sketch_b")) <= _most_unlike(similarity))
+    handful = F.least(F.size("few"), F.size("few_b")) < SKETCH_SHINGLES
+    near = _unlike(F.col("sketch"), F.col("sketch_b")) <= _most_unlike(similarity)
+    alike = F.when(short, (handful | near) & _share(F.col("few"), F.col("few_b"), similarity)).otherwise(near)
     once = F.col("settled") | (F.col("a") > F.col("a_b"))
     pairs = left.join(right, (left["key"] == right["key"]) & (F.col("root") != F.col("root_b")) & once & alike)
     return pairs.select(F.greatest("a", "a_b").alias("a"), F.least("a", "a_b").alias("b"))
