@@ -4,11 +4,15 @@
     python -m fleetpulse reports CLEAN OUTPUT --work WORK_DIR [--format csv]
     python -m fleetpulse publish CLEAN --bootstrap HOST:PORT [--topic NAME] [--format csv]
     python -m fleetpulse monitor ROOT --bootstrap HOST:PORT [--topic NAME] [--trigger "10 seconds"]
+    python -m fleetpulse land    ROOT --bootstrap HOST:PORT [--topic NAME] [--trigger "10 seconds"]
+    python -m fleetpulse refresh CLEAN ROOT [--format csv]
     python -m fleetpulse query NAME DATA_DIR [--out PATH]
 
 Every job reads and writes the paths it is given; the session comes from the
 environment (master, executors and ``spark.checkpoint.dir`` as configured by
-``spark-submit``).
+``spark-submit``). ``monitor`` and ``land`` also read the topic from a folder of
+message files: give ``--messages PATH`` instead of ``--bootstrap``. With
+``--trigger available-now`` they stop once they have read what is there.
 """
 
 from __future__ import annotations
@@ -16,7 +20,10 @@ from __future__ import annotations
 import argparse
 import sys
 
+from pyspark.sql import DataFrame, SparkSession
+
 from fleetpulse.session import build_session
+from fleetpulse.streaming.jobs import read_order_stream, run_weather_monitor
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -41,12 +48,20 @@ def _parser() -> argparse.ArgumentParser:
     publish.add_argument("--topic", default="delivery-orders")
     publish.add_argument("--format", default="parquet", help="format of the clean table")
 
-    monitor = sub.add_parser("monitor", help="run the live weather monitor")
-    monitor.add_argument("root")
-    monitor.add_argument("--bootstrap", required=True)
-    monitor.add_argument("--topic", default="delivery-orders")
-    monitor.add_argument("--trigger", default="10 seconds")
-    monitor.add_argument("--max-messages", type=int, default=5_000_000, help="most messages that one micro-batch takes")
+    for name, does in (("monitor", "run the live weather monitor"), ("land", "land the order topic as an order table")):
+        stream = sub.add_parser(name, help=does)
+        stream.add_argument("root")
+        source = stream.add_mutually_exclusive_group(required=True)
+        source.add_argument("--bootstrap")
+        source.add_argument("--messages", help="folder of Parquet message files to read instead of Kafka")
+        stream.add_argument("--topic", default="delivery-orders")
+        stream.add_argument("--trigger", default="10 seconds")
+        stream.add_argument("--max-messages", type=int, default=5_000_000, help="most messages that one micro-batch takes from Kafka")
+
+    refresh = sub.add_parser("refresh", help="replace orders of the clean table by those that have landed")
+    refresh.add_argument("clean")
+    refresh.add_argument("root", help="folder that the land command writes")
+    refresh.add_argument("--format", default="parquet", help="format of the clean table")
 
     query = sub.add_parser("query", help="run one named query over a data folder")
     query.add_argument("name")
@@ -55,11 +70,19 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _messages(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """The order topic as a stream, from Kafka or from a folder of message files."""
+    if args.messages:
+        return read_order_stream(spark, "parquet", path=args.messages)
+    source = {"kafka.bootstrap.servers": args.bootstrap, "subscribe": args.topic}
+    return read_order_stream(spark, "kafka", source | {"maxOffsetsPerTrigger": str(args.max_messages)})
+
+
 def _named_queries() -> dict:
-    from fleetpulse.plans import batch, history, jobs, live, model
+    from fleetpulse.plans import batch, history, jobs, live, model, refresh
 
     found = {}
-    for module in (batch, history, live, model):
+    for module in (batch, history, live, model, refresh):
         for name in dir(module):
             fn = getattr(module, name)
             if callable(fn) and not name.startswith("_") and getattr(fn, "__module__", "") == module.__name__:
@@ -88,11 +111,16 @@ def main(argv: list[str] | None = None) -> int:
 
         publish_clean_orders(spark, args.clean, "kafka", {"kafka.bootstrap.servers": args.bootstrap}, topic=args.topic, clean_format=args.format)
     elif args.command == "monitor":
-        from fleetpulse.streaming.jobs import read_order_stream, run_weather_monitor
+        run_weather_monitor(_messages(spark, args), args.root, trigger=args.trigger).awaitTermination()
+    elif args.command == "land":
+        from fleetpulse.streaming.landing import run_order_landing
+
+        run_order_landing(_messages(spark, args), args.root, trigger=args.trigger).awaitTermination()
+    elif args.command == "refresh":
+        from fleetpulse.plans.jobs import refresh_clean_table
+        from fleetpulse.streaming.landing import read_landed_orders
 
-        source = {"kafka.bootstrap.servers": args.bootstrap, "subscribe": args.topic}
-        messages = read_order_stream(spark, "kafka", source | {"maxOffsetsPerTrigger": str(args.max_messages)})
-        run_weather_monitor(messages, args.root, trigger=args.trigger).awaitTermination()
+        refresh_clean_table(spark, args.clean, read_landed_orders(spark, args.root), args.format)
     elif args.command == "query":
         queries = _named_queries()
         if args.name not in queries:
