@@ -16,7 +16,8 @@ def replace_orders(clean: DataFrame, arrived: DataFrame) -> DataFrame:
     All other rows stay as they are, repeats included. ``arrived`` has one row per
     order id, so a second refresh with the same orders changes nothing.
     """
-    kept = clean.join(arrived.select("order_id"), "order_id", "left_anti")
+    # Ids alone look small enough to broadcast, but then every task would hold all of them.
+    kept = clean.join(arrived.select("order_id").hint("merge"), "order_id", "left_anti")
     return kept.select(*CLEAN_COLUMNS).unionByName(arrived.select(*CLEAN_COLUMNS))
 
 

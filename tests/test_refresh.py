@@ -84,6 +84,15 @@ def test_refresh_replaces_all_rows_of_an_order_and_changes_nothing_twice(spark,
         assert sorted((r.order_id, r.time_taken) for r in read_clean_orders(spark, path).collect()) == expected
 
 
+def test_refresh_holds_no_task_to_all_arrived_ids(spark, tmp_path):
+    for name in ("clean", "arrived"):
+        write_clean_orders(_orders(spark, ("a", "1", None), ("b", "2", None)), str(tmp_path / name))
+    clean, arrived = (read_clean_orders(spark, str(tmp_path / name)) for name in ("clean", "arrived"))
+    refreshed = replace_orders(clean, arrived)
+    assert refreshed.count() == 2
+    assert "Broadcast" not in refreshed._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_failed_refresh_leaves_the_old_table(spark, tmp_path):
     path = str(tmp_path / "orders")
     write_clean_orders(_orders(spark, ("a", "1", None), ("b", "2", None)), path)
