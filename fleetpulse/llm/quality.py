@@ -2,9 +2,13 @@
 
 A Bradley-Terry model gives every document a score such that the difference of
 two scores is the log-odds that the first is the better one. The score is
-linear in features of the text; its weights come from pairs of a good and a bad
+linear in features of the text; its weights come from all pairs of a good and a bad
 labelled document, by logistic loss on the difference of their features. A
 quantile of the labelled documents' scores then divides good from bad.
+
+The pairs are never listed. Documents of one kind whose scores lie close together
+count as equally strong, so the loss of all pairs follows from sums over narrow
+ranges of scores, which Spark's tasks add up anew for each step of the fit.
 """
 
 from __future__ import annotations
@@ -19,12 +23,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fleetpulse.llm.storage import stored
 from fleetpulse.llm.words import split_words, text_batches
 
-#: Labelled documents that the model is fitted on, at most: those first in a seeded order.
-LABELLED_DOCUMENTS = 20_000
-#: Preference pairs drawn from them.
-PAIRS = 60_000
+#: Width of the ranges of scores; each takes its mean score, so that deviations within it cancel out.
+RANGE = 1 / 16
 #: Score of a document on the border between good and bad.
 BORDER = 0.3
 
@@ -64,42 +67,108 @@ class PreferenceModel:
         return 1 / (1 + np.exp(-np.clip(log_odds, -500, 500)))
 
 
-def fit_preferences(x: np.ndarray, good: np.ndarray, pairs: int = PAIRS, penalty: float = 1e-3, seed: int = 0) -> PreferenceModel:
-    """Fit the weights on random pairs of a good and a bad row of ``x``.
+def _features_of(batch: pa.RecordBatch | pa.Table) -> np.ndarray:
+    return np.concatenate([np.zeros(0), *[np.asarray(c.flatten()) for c in pa.table(batch).column("x").chunks]]).reshape(-1, FEATURES)
+
+
+def _summed(keys: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order, and the sum of each one's rows."""
+    order = np.argsort(keys, kind="stable")
+    found, first = np.unique(keys[order], return_index=True)
+    return found, np.add.reduceat(rows[order], first)
+
+
+def _range_sums(labelled: DataFrame, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per kind and range of scores: its key (odd for good documents), and its documents, total score and total features."""
+
+    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, sums = np.zeros(0, np.int64), np.zeros((0, FEATURES + 2))
+        for batch in batches:
+            if batch.num_rows:
+                x = _features_of(batch)
+                scores = x @ weights
+                rows = np.column_stack([np.ones(len(x)), scores, x])
+                keys, sums = _summed(np.append(keys, _keys(scores, batch.column("label"))), np.concatenate([sums, rows]))
+        yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(list(sums), pa.list_(pa.float64()))], ["key", "sums"])
+
+    found = labelled.mapInArrow(add_up, "key long, sums array<double>").toArrow()
+    rows = np.array(found.column("sums").combine_chunks().flatten()).reshape(-1, FEATURES + 2)
+    return _summed(found.column("key").to_numpy(), rows) if len(rows) else (np.zeros(0, np.int64), rows)
+
+
+def _keys(scores: np.ndarray, labels: pa.Array) -> np.ndarray:
+    return 2 * np.floor(scores / RANGE).astype(np.int64) + labels.to_numpy(zero_copy_only=False)
+
+
+def _weighted_squares(labelled: DataFrame, weights: np.ndarray, keys: np.ndarray, influence: np.ndarray) -> np.ndarray:
+    """Sum of all documents' outer products of features, each times the influence of its kind and range."""
+
+    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((FEATURES, FEATURES))
+        for batch in batches:
+            x = _features_of(batch)
+            at = np.searchsorted(keys, _keys(x @ weights, batch.column("label")))
+            total += (x * influence[np.minimum(at, len(keys) - 1)][:, None]).T @ x
+        yield pa.RecordBatch.from_arrays([pa.array([total.ravel()], pa.list_(pa.float64()))], ["squares"])
+
+    found = labelled.mapInArrow(add_up, "squares array<double>").toArrow().column("squares").combine_chunks()
+    return np.array(found.flatten()).reshape(-1, FEATURES, FEATURES).sum(axis=0)
+
+
+def _border(labelled: DataFrame, weights: np.ndarray, bad: int) -> float:
+    """The score between the lowest ``bad`` documents and the others, to a thousandth where they lie closer."""
+
+    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array(_features_of(batch) @ weights)], ["score"])
+
+    scores = labelled.mapInArrow(score, "score double").groupBy(F.floor(F.col("score") * 1000).alias("step"))
+    steps = scores.agg(F.count(F.lit(1)).alias("n"), F.min("score").alias("low"), F.max("score").alias("high")).orderBy("step").toArrow()
+    n, low, high = (steps.column(c).to_numpy() for c in ("n", "low", "high"))
+    below = np.cumsum(n)
+    at = int(np.searchsorted(below, bad))  # holds the highest of the lowest
+    if below[at] == bad:
+        return float(high[at] + low[at + 1]) / 2
+    return float(high[at] - (high[at] - low[at]) * (below[at] - bad) / n[at])
+
+
+def fit_preferences(labelled: DataFrame, penalty: float = 1e-3) -> PreferenceModel:
+    """Fit the weights on all pairs of a good and a bad document.
 
-    The border is the quantile of all scores that matches the share of bad rows.
-    Without rows of both kinds nothing can be preferred: every document then
+    ``labelled`` holds ``label``, 1 for good and 0 for bad, and the features ``x``; it is
+    read several times. The border is the quantile of all scores that matches the share of bad
+    documents. Without documents of both kinds nothing can be preferred: every document then
     scores just above the border.
     """
-    better, worse = np.flatnonzero(good), np.flatnonzero(~good)
-    if not len(better) or not len(worse):
-        return PreferenceModel(np.zeros(x.shape[1]), -1e-9)
-    rng = np.random.default_rng(seed)
-    difference = x[rng.choice(better, pairs)] - x[rng.choice(worse, pairs)]
-    weights = np.zeros(x.shape[1])
+    weights = np.zeros(FEATURES)
     for _ in range(30):  # Newton's method on a convex loss
-        p = 1 / (1 + np.exp(difference @ weights))
-        slope = difference.T @ p / pairs - penalty * weights
-        curve = (difference * (p * (1 - p))[:, None]).T @ difference / pairs + penalty * np.eye(x.shape[1])
+        keys, sums = _range_sums(labelled, weights)
+        good = keys % 2 == 1
+        if good.all() or not good.any():
+            return PreferenceModel(np.zeros(FEATURES), -1e-9)
+        n, strength, x = sums[:, 0], sums[:, 1] / sums[:, 0], sums[:, 2:]
+        pairs = n[good].sum() * n[~good].sum()
+        p = 1 / (1 + np.exp(np.clip(strength[good][:, None] - strength[~good], -500, 500)))  # that the bad one is preferred
+        slope = ((p @ n[~good]) @ x[good] - (n[good] @ p) @ x[~good]) / pairs - penalty * weights
+        doubt, influence = p * (1 - p), np.zeros(len(keys))
+        influence[good], influence[~good] = doubt @ n[~good], n[good] @ doubt
+        both = x[good].T @ doubt @ x[~good]
+        curve = (_weighted_squares(labelled, weights, keys, influence) - both - both.T) / pairs + penalty * np.eye(FEATURES)
         step = np.linalg.solve(curve, slope)
-        weights += step
-        if np.abs(step).max() < 1e-6:
+        weights = weights + step
+        if np.abs(step).max() < 1e-4:
             break
-    return PreferenceModel(weights, float(np.quantile(x @ weights, len(worse) / len(x))))
+    weights = np.round(weights, 9)  # so that the order in which tasks' sums arrive does not show
+    return PreferenceModel(weights, round(_border(labelled, weights, int(n[~good].sum())), 9))
 
 
-def learn_quality(
-    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality", most: int = LABELLED_DOCUMENTS
-) -> PreferenceModel:
-    """Fit the model on whole texts of at most ``most`` documents labelled 0 or 1.
+def learn_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality") -> PreferenceModel:
+    """Fit the model on the whole texts of all documents labelled 0 or 1.
 
-    Which ones is decided by a seeded order, so that reruns agree. Null labels and
-    labels of unknown documents are left out.
+    Null labels and labels of unknown documents are left out.
     """
     known = labels.where(F.col(id_col).isNotNull() & F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
-    chosen = known.orderBy(F.xxhash64("id"), "id", "label").limit(most)  # bounded, so it can be broadcast
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(chosen), "id")
-    schema = T.StructType([T.StructField("id", docs.schema[id_col].dataType), T.StructField("label", T.IntegerType()), T.StructField("x", T.ArrayType(T.DoubleType()))])
+    schema = T.StructType([T.StructField("id", docs.schema[id_col].dataType), T.StructField("x", T.ArrayType(T.DoubleType()))])
 
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -107,11 +176,11 @@ def learn_quality(
             if x:
                 values = np.concatenate(x)
                 lists = pa.FixedSizeListArray.from_arrays(pa.array(values.ravel()), FEATURES).cast(pa.list_(pa.float64()))
-                yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("label"), lists], schema.names)
+                yield pa.RecordBatch.from_arrays([batch.column("id"), lists], schema.names)
 
-    table = rows.select("id", "label", "text").mapInArrow(describe, schema).orderBy("id", "label").toArrow()
-    x = np.array(table.column("x").combine_chunks().flatten()).reshape(-1, FEATURES)
-    return fit_preferences(x, table.column("label").to_numpy() == 1)
+    # described before the join, which then moves no texts
+    described = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(describe, schema)
+    return fit_preferences(stored(described.join(known, "id").select("label", "x"), "quality-features"))
 
 
 def score_quality(docs: DataFrame, model: PreferenceModel, text_col: str = "text", score_col: str = "score") -> DataFrame:

@@ -134,6 +134,19 @@ def test_quality_on_held_out_texts(spark):
     assert quality.keep_good(table, table.select("doc_id", "quality").limit(0)).count() == 401
 
 
+def test_quality_weighs_all_pairs_of_labelled_texts(spark):
+    rng = np.random.default_rng(2)
+    texts = [" ".join(f"w{k}" + "$" * int(k % 7 == 0) for k in rng.integers(0, 99, rng.integers(5, 60))) for _ in range(120)]
+    good = np.array([text.count("$") < 4 + rng.integers(0, 6) for text in texts])
+    table = spark.createDataFrame([(i, t, int(g)) for i, (t, g) in enumerate(zip(texts, good))], "doc_id long, text string, quality int")
+    model = quality.learn_quality(table, table.select("doc_id", "quality"))
+    x = quality.features(pa.array(texts))
+    pairs = (x[good][:, None] - x[~good]).reshape(-1, x.shape[1])
+    slope = pairs.T @ (1 / (1 + np.exp(pairs @ model.weights))) / len(pairs) - 1e-3 * model.weights
+    assert np.abs(slope).max() < 3e-5  # the loss of all pairs is at its least
+    assert model.border == pytest.approx(np.quantile(x @ model.weights, (~good).mean()), abs=0.01)
+
+
 def test_language_model_counts_and_beats_single_words(spark):
     rng = np.random.default_rng(2)
     tongues = [[f"{t}{k}" for k in range(60)] for t in "abc"]
