@@ -2,9 +2,9 @@
 
 Positions become points in space, and space is divided into cubes, each eight times
 as wide as those of the next level. Every position without a city descends through
-the levels at once: it keeps the cubes that may hold its nearest place, going by
-the farthest corner of the nearest cube, and only their parts are looked at next.
-So no position meets more than its surroundings, and no distance is too far.
+the levels: each cube names one of its places, and the nearest of these is as far as
+the position has to reach. Only cubes within reach are kept, and only their parts are
+looked at next. So no position meets more than its surroundings, and no distance is too far.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ LEVELS = 6
 BROADCAST_LEVELS = 2
 _AXES = ("x", "y", "z")
 _WIDTH = 2.0 * (EARTH_RADIUS_KM + 1)
+_STEPS = 2**20
 
 
 def _with_point(positions: DataFrame) -> DataFrame:
@@ -37,14 +38,28 @@ def _cube(level: int) -> list[Column]:
     return [F.floor(F.col(axis) / (_WIDTH / 8**level)).alias(f"{axis}{level}") for axis in _AXES]
 
 
-def _squares(level: int, farthest: bool) -> Column:
-    """Squared distance from the point to the farthest or to the nearest spot of the cube."""
+def _spot(level: int) -> Column:
+    """Where in its cube the point is, as one number: a millionth of the width exact on each axis."""
+    steps = [F.floor((F.col(axis) / width - F.floor(F.col(axis) / width)) * _STEPS) for width in [_WIDTH / 8**level] for axis in _AXES]
+    return reduce(lambda packed, step: packed * _STEPS + step, steps)
+
+
+def _distance_to_cube(level: int) -> Column:
+    """Distance from the point to the nearest spot of the cube."""
     width, sides = _WIDTH / 8**level, []
     for axis in _AXES:
         low = F.col(f"{axis}{level}") * width - F.col(axis)
-        high = low + width
-        sides.append(F.greatest(F.abs(low), F.abs(high)) if farthest else F.greatest(low, -high, F.lit(0.0)))
-    return reduce(add, [side * side for side in sides])
+        sides.append(F.greatest(low, -(low + width), F.lit(0.0)))
+    return F.sqrt(reduce(add, [side * side for side in sides]))
+
+
+def _distance_to_spot(level: int) -> Column:
+    """Distance from the point to the place that the cube names, rounded up."""
+    width, sides = _WIDTH / 8**level, []
+    for axis, shift in zip(_AXES, (40, 20, 0)):
+        step = F.shiftright("spot", shift).bitwiseAND(F.lit(_STEPS - 1))
+        sides.append((F.col(f"{axis}{level}") + step / _STEPS) * width - F.col(axis))
+    return F.sqrt(reduce(add, [side * side for side in sides])) + 2 * width / _STEPS
 
 
 def nearest_places(positions: DataFrame, places: DataFrame) -> DataFrame:
@@ -53,17 +68,18 @@ def nearest_places(positions: DataFrame, places: DataFrame) -> DataFrame:
     ``places`` holds ``lat``, ``lon`` and ``city``, each position once.
     """
     places = stored(_with_point(places), "places")
-    left = _with_point(positions)
+    left = _with_point(positions).withColumn("reach", F.lit(_WIDTH * 2))
     for level in range(1, LEVELS + 1):
-        cubes = places.select(*_cube(level)).distinct()
+        cubes = places.groupBy(*_cube(level)).agg(F.min(_spot(level)).alias("spot"))
         above = [f"{axis}{level - 1}" for axis in _AXES]
         if level == 1:
             left = left.crossJoin(F.broadcast(cubes))  # at most 512 cubes
         else:
             parts = cubes.withColumns({name: F.floor(F.col(f"{axis}{level}") / 8) for axis, name in zip(_AXES, above)})
             left = left.join(F.broadcast(parts) if level <= BROADCAST_LEVELS else parts, above).drop(*above)
-        bound = F.min(_squares(level, farthest=True)).over(Window.partitionBy("lat", "lon"))
-        left = left.withColumn("bound", bound).where(_squares(level, farthest=False) <= F.col("bound")).drop("bound")
+        left = left.where(_distance_to_cube(level) <= F.col("reach"))  # few are left to compare with each other
+        nearest = F.min(_distance_to_spot(level)).over(Window.partitionBy("lat", "lon"))
+        left = left.withColumn("reach", F.least("reach", nearest)).drop("spot").where(_distance_to_cube(level) <= F.col("reach"))
     found = places.select(F.col("lat").alias("place_lat"), F.col("lon").alias("place_lon"), "city", *_cube(LEVELS))
     km = great_circle_km(F.col("lat"), F.col("lon"), F.col("place_lat"), F.col("place_lon"))
     near = left.join(found, [f"{axis}{LEVELS}" for axis in _AXES]).select("lat", "lon", F.struct(km.alias("km"), "city").alias("place"))

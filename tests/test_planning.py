@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetpulse.functions import utc_seconds_timestamp
-from fleetpulse.operators.cities import fill_missing_cities
+from fleetpulse.operators.cities import fill_missing_cities, nearest_places
 from fleetpulse.operators.effects import CONDITIONS, condition_effects
 from fleetpulse.operators.forecast import hourly_order_forecast
 from fleetpulse.operators.model import fit_delivery_time_model, save_delivery_time_model
@@ -108,6 +108,24 @@ def test_cities_come_from_the_nearest_place_however_far(spark):
     assert {r.city for r in fill_missing_cities(df.where("city is null")).collect()} == {None}
 
 
+def test_few_cubes_are_compared_for_a_position_among_many_places(spark):
+    grid = [(10 + i / 100, 20 + j / 100) for i in range(60) for j in range(60)]
+    places = spark.createDataFrame([(lat, lon, f"{lat:.2f} {lon:.2f}") for lat, lon in grid], "lat double, lon double, city string")
+    wanted = [(lat + 0.002, lon - 0.003) for lat, lon in grid[::40]]
+    near = nearest_places(spark.createDataFrame(wanted, "lat double, lon double"), places)
+    assert {(r.lat, r.lon): r.city for r in near.collect()} == {p: f"{lat:.2f} {lon:.2f}" for p, (lat, lon) in zip(wanted, grid[::40])}
+
+    def compared(plan) -> int:
+        """The most rows that any join of the plan hands on."""
+        name = plan.nodeName()
+        inner = [plan.executedPlan()] if name == "AdaptiveSparkPlan" else [plan.plan()] if name.endswith("QueryStage") else []
+        children = [plan.children().apply(i) for i in range(plan.children().size())]
+        own = plan.metrics().apply("numOutputRows").value() if "Join" in name else 0
+        return max([own, *map(compared, inner + children)])
+
+    assert 0 < compared(near._jdf.queryExecution().executedPlan()) < 100 * len(wanted)
+
+
 def test_estimates_resume_after_a_stop(spark, tmp_path):
     schema = ", ".join(f"{c} string" for c in CONDITIONS) + ", rating double, delivery_time_min double"
     train = spark.createDataFrame([("Fog" if i % 2 else "Sunny", "Low", "scooter", "Meal", "No", "Urban", 4.5, 20.0 + 10 * (i % 2)) for i in range(40)], schema)
