@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetpulse.operators.refresh import order_changes, replace_orders
+from fleetpulse.plans import jobs
 from fleetpulse.plans.jobs import refresh_clean_table
 from fleetpulse.schema import CLEAN_SCHEMA, MESSAGE_SCHEMA
 from fleetpulse.sources.orders import read_clean_orders, write_clean_orders
@@ -93,6 +94,18 @@ def test_refresh_holds_no_task_to_all_arrived_ids(spark, tmp_path):
     assert "Broadcast" not in refreshed._jdf.queryExecution().executedPlan().toString()
 
 
+def test_reports_follow_a_refresh_that_broadcasts_no_ids(spark, tmp_path, monkeypatch):
+    plans, path = [], str(tmp_path / "orders")
+    write = lambda df, *rest: (plans.append(df._jdf.queryExecution().executedPlan().toString()), write_clean_orders(df, *rest))
+    write_clean_orders(_orders(spark, ("a", "1", "Metro"), ("b", "3", None)), path)
+    write_clean_orders(_orders(spark, ("a", "9", None)), str(tmp_path / "arrived"))
+    monkeypatch.setattr(jobs, "write_clean_orders", write)
+    refresh_clean_table(spark, path, read_clean_orders(spark, str(tmp_path / "arrived")))
+    jobs.run_batch_reports(spark, path, str(tmp_path / "reports"), str(tmp_path))
+    assert len(plans) == 1 and "Broadcast" not in plans[0]
+    assert spark.read.parquet(str(tmp_path / "prepared")).count() == 2
+
+
 def test_a_failed_refresh_leaves_the_old_table(spark, tmp_path):
     path = str(tmp_path / "orders")
     write_clean_orders(_orders(spark, ("a", "1", None), ("b", "2", None)), path)
