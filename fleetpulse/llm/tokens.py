@@ -7,7 +7,7 @@ import os
 import unicodedata
 import zlib
 from array import array
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from contextlib import suppress
 from functools import lru_cache
 
@@ -20,7 +20,7 @@ from tokenizers import Tokenizer
 
 from fleetpulse.llm.words import text_batches
 
-#: Memory that a Python worker gives to each of its two caches; a full cache is emptied.
+#: Memory that a Python worker gives to each half of its cache of words.
 CACHE_BYTES = 96 << 20
 #: Longer words and parts of words are rarely met again and are not kept.
 CACHED_LENGTH = 100
@@ -41,6 +41,30 @@ def _byte_characters() -> dict[int, str]:
     return {b: chr(b) for b in shown} | {b: chr(256 + i) for i, b in enumerate(hidden)}
 
 
+class WordCache(dict):
+    """Ids of words, which ``find`` gives when a word is first looked up.
+
+    A full cache becomes the older half and a new one is begun, into which words
+    that are met again are taken over. So frequent words stay, however many rare
+    ones come between.
+    """
+
+    def __init__(self, find: Callable[[bytes], bytes]) -> None:
+        self.find, self.older, self.used = find, {}, 0
+
+    def __missing__(self, word: bytes) -> bytes:
+        ids = self.older.get(word)
+        if ids is None:
+            ids = self.find(word)
+        if len(word) <= CACHED_LENGTH:
+            self.used += len(word) + len(ids) + _ENTRY_BYTES
+            if self.used > CACHE_BYTES:
+                self.older, self.used = dict(self), 0
+                self.clear()
+            self[word] = ids
+        return ids
+
+
 class TextEncoder:
     """Encodes texts as the library does when it adds no special tokens; a string that spells one gives its id.
 
@@ -61,6 +85,7 @@ class TextEncoder:
             and [c["type"] for c in cuts] == ["Split", "ByteLevel"]
             and (cuts[0]["behavior"], cuts[0]["invert"]) == ("Removed", True)
             and not cuts[1]["add_prefix_space"]
+            and "(?" not in cuts[0]["pattern"]["Regex"]  # without look-around, a piece by itself is cut no further
         )
         added = spec.get("added_tokens") or []
         self.added = [t["content"] for t in added]
@@ -69,9 +94,7 @@ class TextEncoder:
             self.pieces = regex.compile(cuts[0]["pattern"]["Regex"]).findall
             self.model = self.tokenizer.model
         self.bytes = _byte_characters()
-        self.words: dict[bytes, bytes] = {}
-        self.parts: dict[str, bytes] = {}
-        self.word_bytes = self.part_bytes = 0
+        self.words = WordCache(self._word)
 
     def encode(self, text: str) -> bytes:
         """Ids of a text as little-endian unsigned 32-bit integers."""
@@ -80,41 +103,23 @@ class TextEncoder:
         with suppress(UnicodeEncodeError):
             text.encode("latin-1")  # such a text is in normal form already
             text = text.lower()
-        words = text.encode().split()
-        new = set(words).difference(self.words)
-        for word in new:
-            ids = self.words[word] = self._word(word.decode())
-            self.word_bytes += len(word) + len(ids) + _ENTRY_BYTES
-        encoded = b"".join(map(self.words.__getitem__, words))
-        if self.word_bytes > CACHE_BYTES:
-            self.words, self.word_bytes = {}, 0
-        elif max(map(len, new), default=0) > CACHED_LENGTH:
-            for word in new:
-                if len(word) > CACHED_LENGTH:
-                    self.word_bytes -= len(word) + len(self.words.pop(word)) + _ENTRY_BYTES
-        return encoded
-
-    def _word(self, word: str) -> bytes:
-        if not word.isascii():
-            if max(word) >= _PLAIN_BELOW:
-                return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-            word = unicodedata.normalize("NFC", word)
-        word = word.lower()
-        if word.isalpha():  # letters alone are one piece
-            return self._part(word)
-        return b"".join(map(self._part, self.pieces(word)))
-
-    def _part(self, part: str) -> bytes:
-        ids = self.parts.get(part)
-        if ids is None:
-            spelled = part if part.isascii() and part.isprintable() else part.encode().decode("latin-1").translate(self.bytes)
-            ids = array("I", [t.id for t in self.model.tokenize(spelled)]).tobytes()
-            if len(part) <= CACHED_LENGTH:
-                self.part_bytes += len(part) + len(ids) + _ENTRY_BYTES
-                if self.part_bytes > CACHE_BYTES:
-                    self.parts, self.part_bytes = {}, 0
-                self.parts[part] = ids
-        return ids
+        return b"".join(map(self.words.__getitem__, text.encode().split()))
+
+    def _word(self, word: bytes) -> bytes:
+        text = word.decode()
+        if not text.isascii():
+            if max(text) >= _PLAIN_BELOW:
+                return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+            text = unicodedata.normalize("NFC", text)
+        text = text.lower()
+        pieces = [text] if text.isalpha() else self.pieces(text)  # letters alone are one piece
+        if len(pieces) == 1:
+            return self._piece(pieces[0])
+        return b"".join([self.words[piece.encode()] for piece in pieces])
+
+    def _piece(self, piece: str) -> bytes:
+        spelled = piece if piece.isascii() and piece.isprintable() else piece.encode().decode("latin-1").translate(self.bytes)
+        return array("I", [t.id for t in self.model.tokenize(spelled)]).tobytes()
 
 
 @lru_cache(maxsize=4)

@@ -17,7 +17,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from fleetpulse.llm import exact, fingerprints, html_text, language_model, mixing, near_duplicates, packing, quality, repeated_passages, token_files
+from fleetpulse.llm import exact, fingerprints, html_text, language_model, mixing, near_duplicates, packing, quality, repeated_passages, token_files, tokens
 from fleetpulse.llm.blocks import in_blocks
 from fleetpulse.llm.components import connected
 from fleetpulse.llm.tokens import TextEncoder, ids_crc32, tokenizer_file
@@ -84,6 +84,18 @@ def test_encoder_gives_the_ids_of_the_library(rows):
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
 
 
+def test_frequent_words_stay_in_a_full_cache(monkeypatch):
+    monkeypatch.setattr(tokens, "CACHE_BYTES", 3000)
+    encoder, found = TextEncoder(tokenizer_file()), []
+    find = encoder.words.find
+    encoder.words.find = lambda word: found.append(word) or find(word)
+    text = " ".join(f"often rare{chr(97 + i // 26)}{chr(97 + i % 26)}, {'long' * 30}" for i in range(200))
+    ids = np.frombuffer(encoder.encode(text), "<u4").tolist()
+    assert ids == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    assert found.count(b"often") == 1 and found.count(b",") == 1
+    assert len(encoder.words) + len(encoder.words.older) < 30
+
+
 def test_token_files_round_trip(spark, docs, rows, tmp_path):
     token_files.write_token_files(docs, str(tmp_path / "t"), tokenizer_file(), end_id=2)
     read = token_files.with_starts(token_files.read_token_files(spark, str(tmp_path / "t"))).orderBy("doc_id").collect()
