fill_missing_cities: read the orders once and gather places once for all cube levels

Symptom: The query parsed the order export four times and scanned the table of places seven times for one result.
Evidence: With 1.8 million orders it read 17,862,900 rows and took 156 CPU seconds; one of the repeated parsing stages took half of them.
Fix: Located orders are stored once, apart by whether their city is known, and the cubes of each level are gathered from those of the next smaller level instead of from all places.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2513 -> 1011 s, shuffle 4.51 -> 4.53 GB, spill 0.00 -> 0.00 GB, read 3.84 -> 1.16 GB, longest task 125 -> 35 s, peak JVM execution memory of a task 436 -> 403 MB; at 6 GB of input CPU 12412 -> 4362 s, shuffle 27.90 -> 28.00 GB, spill 0.00 -> 0.00 GB, read 22.40 -> 6.92 GB, longest task 183 -> 48 s, peak JVM execution memory of a task 671 -> 738 MB; with hot keys, at 1 GB of input CPU 2345 -> 994 s, shuffle 4.55 -> 4.57 GB, spill 0.00 -> 0.00 GB, read 3.84 -> 1.17 GB, longest task 106 -> 32 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -25,6 +25,8 @@ BROADCAST_LEVELS = 2
 _AXES = ("x", "y", "z")
 _WIDTH = 2.0 * (EARTH_RADIUS_KM + 1)
 _STEPS = 2**20
+#: Where a spot holds each axis.
+_SHIFTS = {"x": 40, "y": 20, "z": 0}
 
 
 def _with_point(positions: DataFrame) -> DataFrame:
@@ -44,6 +46,27 @@ def _spot(level: int) -> Column:
     return reduce(lambda packed, step: packed * _STEPS + step, steps)
 
 
+def _step(shift: int) -> Column:
+    """One axis of a spot."""
+    return F.shiftright("spot", shift).bitwiseAND(F.lit(_STEPS - 1))
+
+
+def _cubes(places: DataFrame) -> dict[int, DataFrame]:
+    """The cubes of every level that hold places, each with the spot of one of them.
+
+    The places are gathered into the smallest cubes, and the cubes of each level into
+    those of the level above. All levels share these steps, so Spark runs each once.
+    """
+    cubes = {LEVELS: places.groupBy(*[f"{axis}{LEVELS}" for axis in _AXES]).agg(F.min("spot").alias("spot"))}
+    for level in range(LEVELS, 1, -1):
+        part = {axis: F.col(f"{axis}{level}") for axis in _AXES}
+        steps = [F.shiftright(part[axis].bitwiseAND(F.lit(7)) * _STEPS + _step(shift), 3) for axis, shift in _SHIFTS.items()]
+        spot = reduce(lambda packed, step: packed * _STEPS + step, steps)
+        above = [F.shiftright(part[axis], 3).alias(f"{axis}{level - 1}") for axis in _AXES]
+        cubes[level - 1] = cubes[level].groupBy(*above).agg(F.min(spot).alias("spot"))
+    return cubes
+
+
 def _distance_to_cube(level: int) -> Column:
     """Distance from the point to the nearest spot of the cube."""
     width, sides = _WIDTH / 8**level, []
@@ -56,9 +79,8 @@ def _distance_to_cube(level: int) -> Column:
 def _distance_to_spot(level: int) -> Column:
     """Distance from the point to the place that the cube names, rounded up."""
     width, sides = _WIDTH / 8**level, []
-    for axis, shift in zip(_AXES, (40, 20, 0)):
-        step = F.shiftright("spot", shift).bitwiseAND(F.lit(_STEPS - 1))
-        sides.append((F.col(f"{axis}{level}") + step / _STEPS) * width - F.col(axis))
+    for axis, shift in _SHIFTS.items():
+        sides.append((F.col(f"{axis}{level}") + _step(shift) / _STEPS) * width - F.col(axis))
     return F.sqrt(reduce(add, [side * side for side in sides])) + 2 * width / _STEPS
 
 
@@ -67,22 +89,24 @@ def nearest_places(positions: DataFrame, places: DataFrame) -> DataFrame:
 
     ``places`` holds ``lat``, ``lon`` and ``city``, each position once.
     """
-    places = stored(_with_point(places), "places")
+    smallest = [f"{axis}{LEVELS}" for axis in _AXES]
+    places = stored(_with_point(places).select("lat", "lon", "city", *_cube(LEVELS), _spot(LEVELS).alias("spot")), "places")
+    # Columns of a file may be null as far as Spark knows; then each level would filter them in its own way, and share no step.
+    cubes = _cubes(places.withColumns({name: F.coalesce(name, F.lit(0)) for name in smallest}))
     left = _with_point(positions).withColumn("reach", F.lit(_WIDTH * 2))
     for level in range(1, LEVELS + 1):
-        cubes = places.groupBy(*_cube(level)).agg(F.min(_spot(level)).alias("spot"))
         above = [f"{axis}{level - 1}" for axis in _AXES]
         if level == 1:
-            left = left.crossJoin(F.broadcast(cubes))  # at most 512 cubes
+            left = left.crossJoin(F.broadcast(cubes[level]))  # at most 512 cubes
         else:
-            parts = cubes.withColumns({name: F.floor(F.col(f"{axis}{level}") / 8) for axis, name in zip(_AXES, above)})
+            parts = cubes[level].withColumns({name: F.shiftright(f"{axis}{level}", 3) for axis, name in zip(_AXES, above)})
             left = left.join(F.broadcast(parts) if level <= BROADCAST_LEVELS else parts, above).drop(*above)
         left = left.where(_distance_to_cube(level) <= F.col("reach"))  # few are left to compare with each other
         nearest = F.min(_distance_to_spot(level)).over(Window.partitionBy("lat", "lon"))
         left = left.withColumn("reach", F.least("reach", nearest)).drop("spot").where(_distance_to_cube(level) <= F.col("reach"))
-    found = places.select(F.col("lat").alias("place_lat"), F.col("lon").alias("place_lon"), "city", *_cube(LEVELS))
+    found = places.select(F.col("lat").alias("place_lat"), F.col("lon").alias("place_lon"), "city", *smallest)
     km = great_circle_km(F.col("lat"), F.col("lon"), F.col("place_lat"), F.col("place_lon"))
-    near = left.join(found, [f"{axis}{LEVELS}" for axis in _AXES]).select("lat", "lon", F.struct(km.alias("km"), "city").alias("place"))
+    near = left.join(found, smallest).select("lat", "lon", F.struct(km.alias("km"), "city").alias("place"))
     return near.groupBy("lat", "lon").agg(F.min("place").alias("place")).select("lat", "lon", "place.city", "place.km")
 
 
@@ -94,11 +118,13 @@ def fill_missing_cities(orders: DataFrame) -> DataFrame:
     neither a city nor a usable position keep null in both columns.
     """
     lat, lon = known_place("restaurant")
-    rows = orders.select("order_id", F.nullif("city", F.lit("")).alias("city"), lat.alias("lat"), lon.alias("lon"))
+    city = F.nullif("city", F.lit(""))
+    # Apart by whether the city is known, so that each step below reads only its own orders.
+    rows = stored(orders.select("order_id", city.alias("city"), lat.alias("lat"), lon.alias("lon"), city.isNotNull().alias("known")), "located-orders", "known")
+    known, missing = rows.where("known"), rows.where("NOT known")
     located = F.col("lat").isNotNull() & F.col("lon").isNotNull()
-    votes = rows.where(located & F.col("city").isNotNull()).groupBy("lat", "lon", "city").agg(F.count(F.lit(1)).alias("n"))
+    votes = known.where(located).groupBy("lat", "lon", "city").agg(F.count(F.lit(1)).alias("n"))
     places = votes.groupBy("lat", "lon").agg(F.min(F.struct(-F.col("n"), "city")).alias("first")).select("lat", "lon", "first.city")
-    missing = rows.where("city is null")
     filled = nearest_places(missing.where(located).select("lat", "lon").distinct(), places)
-    answers = missing.drop("city").join(filled, ["lat", "lon"], "left").select("order_id", "city", F.col("km").alias("city_km"))
-    return rows.where("city is not null").select("order_id", "city", F.lit(None).cast("double").alias("city_km")).unionByName(answers)
+    answers = missing.select("order_id", "lat", "lon").join(filled, ["lat", "lon"], "left").select("order_id", "city", F.col("km").alias("city_km"))
+    return known.select("order_id", "city", F.lit(None).cast("double").alias("city_km")).unionByName(answers)

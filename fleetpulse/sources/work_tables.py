@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame
 from fleetpulse.session import fresh_run_dir
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
+def stored(df: DataFrame, purpose: str, *apart_by: str) -> DataFrame:
     """Write ``df`` once as Parquet in the shared work folder and read it back.
 
     Later steps read the files, so a lost executor costs only its own tasks, a
-    step that two branches need runs once, and both see the same rows.
+    step that two branches need runs once, and both see the same rows. Rows that differ
+    in ``apart_by`` lie in folders of their own; a filter on these columns reads no others.
     """
     spark = df.sparkSession
     path = fresh_run_dir(spark, purpose)
-    df.write.option("compression", "zstd").parquet(path)
+    df.write.option("compression", "zstd").partitionBy(*apart_by).parquet(path)
     return spark.read.schema(df.schema).parquet(path)

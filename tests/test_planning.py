@@ -155,3 +155,31 @@ def test_live_estimates_beat_the_median(spark, sf001):
     error = lambda guess: sum(abs(guess(r) - r.delivery_time_min) for r in rows) / len(rows)
     assert len(rows) > 100
     assert error(lambda r: r.predicted_min) <= 0.8 * error(lambda r: usual)
+
+
+def _scans(plan) -> list[str]:
+    """Each file scan of a plan that ran, without those below a step that is used again."""
+    name = plan.nodeName()
+    if name == "ReusedExchange":
+        return []
+    inner = [plan.executedPlan()] if name == "AdaptiveSparkPlan" else [plan.plan()] if name.endswith("QueryStage") else []
+    children = [plan.children().apply(i) for i in range(plan.children().size())]
+    return [name] * name.startswith("Scan parquet") + [scan for p in inner + children for scan in _scans(p)]
+
+
+def test_places_are_gathered_once_for_all_levels_of_cubes(spark):
+    places = spark.createDataFrame([(10 + i / 7, 20 + i / 9, str(i)) for i in range(90)], "lat double, lon double, city string")
+    near = nearest_places(spark.createDataFrame([(11.0, 21.0), (-3.0, 170.0)], "lat double, lon double"), places)
+    assert len(near.collect()) == 2
+    assert len(_scans(near._jdf.queryExecution().executedPlan())) == 2  # for the cubes, and for the places in the last of them
+
+
+def test_orders_are_read_once_to_fill_in_cities(spark, tmp_path):
+    rows = [("a", "Metro", "10", "10"), ("a", "Metro", "10", "10"), ("b", None, "10", "11"), ("b", None, "10", "11"), ("c", "", None, "1"), (None, "Urban", "x", None), (None, None, "0", "0")]
+    df = spark.createDataFrame(rows, "order_id string, city string, restaurant_lat string, restaurant_lon string")
+    df.write.parquet(str(tmp_path / "orders"))
+    filled = fill_missing_cities(spark.read.parquet(str(tmp_path / "orders")))
+    assert not [f for f in filled.inputFiles() if str(tmp_path / "orders") in f]
+    found = sorted(((r.order_id or "", r.city, r.city_km and round(r.city_km)) for r in filled.collect()), key=str)
+    assert found == [("", "Urban", None), ("", None, None), ("a", "Metro", None), ("a", "Metro", None), ("b", "Metro", 110), ("b", "Metro", 110), ("c", None, None)]
+    assert fill_missing_cities(df.limit(0)).collect() == []
