@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse.functions import missing_to_null
@@ -99,11 +100,22 @@ def write_clean_orders(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     CSV output keeps text exactly: no trimming, quotes escaped by doubling,
     ISO dates. Parquet is the default because later scans prune columns.
     """
-    if df.isEmpty():  # without rows no partition would be replaced
-        writer, path = df.write.mode("overwrite"), f"{path.rstrip('/')}/{_CONTENT}=orders"
-    else:
-        whole = df.withColumn(_CONTENT, F.lit("orders"))
-        writer = whole.write.mode("overwrite").partitionBy(_CONTENT).option("partitionOverwriteMode", "dynamic")
+    whole, before = df.withColumn(_CONTENT, F.lit("orders")), _files(df, path, fmt)
+    writer = whole.write.mode("overwrite").partitionBy(_CONTENT).option("partitionOverwriteMode", "dynamic")
+    _save_clean_orders(writer, path, fmt)
+    if _files(df, path, fmt) == before:  # without rows no partition was replaced
+        _save_clean_orders(df.limit(0).write.mode("overwrite"), f"{path.rstrip('/')}/{_CONTENT}=orders", fmt)
+
+
+def _files(df: DataFrame, path: str, fmt: str) -> set[str]:
+    """The files of a table with the columns of ``df``; every write gives its files new names."""
+    try:
+        return set(df.sparkSession.read.schema(df.schema).format(fmt).load(path).inputFiles())
+    except AnalysisException:  # no table yet
+        return set()
+
+
+def _save_clean_orders(writer: DataFrameWriter, path: str, fmt: str) -> None:
     if fmt == "csv":
         (
             writer.option("header", True)

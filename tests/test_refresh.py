@@ -106,6 +106,25 @@ def test_reports_follow_a_refresh_that_broadcasts_no_ids(spark, tmp_path, monkey
     assert spark.read.parquet(str(tmp_path / "prepared")).count() == 2
 
 
+def test_a_table_is_computed_once_to_be_written(spark, tmp_path):
+    path, seen = str(tmp_path / "orders"), spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda text: seen.add(1) or text).asNondeterministic()
+    orders = _orders(spark, *[(f"n{i}", "5", None) for i in range(20)]).withColumn("order_id", counted("order_id"))
+    write_clean_orders(orders.repartition(3, "order_id"), path)
+    assert read_clean_orders(spark, path).count() == seen.value == 20
+
+
+def test_a_table_without_rows_replaces_the_old_one(spark, tmp_path):
+    path = str(tmp_path / "orders")
+    for start in (0, 1):
+        orders = _orders(spark, ("a", "1", None)).where("order_id = 'b'")
+        write_clean_orders(orders, path)
+        assert read_clean_orders(spark, path).collect() == []
+        write_clean_orders(_orders(spark, ("a", "1", None)), path)
+    refresh_clean_table(spark, path, orders)
+    assert read_clean_orders(spark, path).count() == 1
+
+
 def test_a_failed_refresh_leaves_the_old_table(spark, tmp_path):
     path = str(tmp_path / "orders")
     write_clean_orders(_orders(spark, ("a", "1", None), ("b", "2", None)), path)
