@@ -136,12 +136,15 @@ def run_batch_reports(
     prepared = spark.read.parquet(f"{work}/prepared")
     reports.duration_by_factor(prepared).write.mode("overwrite").parquet(f"{work}/by_factor")
     reports.courier_scorecard(prepared).write.mode("overwrite").parquet(f"{work}/scorecard")
-    folders = batch_reports(
-        prepared, spark.read.parquet(f"{work}/by_factor"), spark.read.parquet(f"{work}/scorecard")
-    )
+    folders = batch_reports(prepared, read_factor_levels(spark, work), spark.read.parquet(f"{work}/scorecard"))
     return write_reports(folders, output_root, report_format)
 
 
+def read_factor_levels(spark: SparkSession, work_dir: str) -> DataFrame:
+    """The key-factor summary that ``run_batch_reports`` wrote to ``work_dir``."""
+    return spark.read.parquet(f"{work_dir.rstrip('/')}/by_factor")
+
+
 def delivery_batch_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the cleaning and batch jobs end to end; list the report folders written.
 

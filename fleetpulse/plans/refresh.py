@@ -8,7 +8,7 @@ from fleetpulse.operators.prepare import prepare_orders
 from fleetpulse.operators.refresh import compare_factor_levels, order_changes
 from fleetpulse.operators.reports import duration_by_factor
 from fleetpulse.plans import tables
-from fleetpulse.plans.jobs import refresh_clean_table, run_batch_reports, run_cleaning_job
+from fleetpulse.plans.jobs import read_factor_levels, refresh_clean_table, run_batch_reports, run_cleaning_job
 from fleetpulse.plans.live import topic_stream
 from fleetpulse.session import fresh_run_dir
 from fleetpulse.sources.orders import read_clean_orders, write_clean_orders
@@ -47,8 +47,8 @@ def clean_order_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_batch_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the topic, refresh the clean table, rewrite all reports, and compare factor levels before and after."""
     path, run = _clean_table(spark, data_dir), fresh_run_dir(spark, "refreshed-reports")
-    by_factor = lambda: duration_by_factor(prepare_orders(read_clean_orders(spark, path)))
-    before = stored(by_factor(), "factor-levels")
+    before = stored(duration_by_factor(prepare_orders(read_clean_orders(spark, path))), "factor-levels")
     refresh_clean_table(spark, path, ingest_order_topic(spark, data_dir))
     run_batch_reports(spark, path, f"{run}/reports", run)
-    return compare_factor_levels(before, by_factor()).orderBy("factor", "level")
+    after = read_factor_levels(spark, run)  # the reports are cut from the same levels
+    return compare_factor_levels(before, after).orderBy("factor", "level")

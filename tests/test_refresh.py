@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetpulse.operators.refresh import order_changes, replace_orders
-from fleetpulse.plans import jobs
+from fleetpulse.plans import jobs, refresh
 from fleetpulse.plans.jobs import refresh_clean_table
 from fleetpulse.schema import CLEAN_SCHEMA, MESSAGE_SCHEMA
 from fleetpulse.sources.orders import read_clean_orders, write_clean_orders
@@ -125,6 +125,12 @@ def test_a_table_without_rows_replaces_the_old_one(spark, tmp_path):
     assert read_clean_orders(spark, path).count() == 1
 
 
+def test_levels_after_a_refresh_are_those_of_its_reports(spark, sf0001):
+    compared = refresh.refresh_batch_reports(spark, sf0001)
+    assert compared.count() > 0
+    assert not [f for f in compared.inputFiles() if "/clean-orders/" in f]
+
+
 def test_a_failed_refresh_leaves_the_old_table(spark, tmp_path):
     path = str(tmp_path / "orders")
     write_clean_orders(_orders(spark, ("a", "1", None), ("b", "2", None)), path)
